@@ -67,8 +67,8 @@ def record_text(line: ColumnOrName) -> Column:
     return F.regexp_replace(_col(line), r"\r\z", "")
 
 
-def record_cells(record: ColumnOrName) -> Column:
-    """The cells of one CSV record: unquoted, inner quotes undoubled, then stripped."""
+def record_cells(record: ColumnOrName, strip: bool = True) -> Column:
+    """The cells of one CSV record: unquoted, inner quotes undoubled, then (by default) stripped."""
     raw_cells = F.regexp_extract_all(F.concat(F.lit(","), _col(record)), F.lit(CELL), 1)
 
     def unquote(cell: Column) -> Column:
@@ -78,6 +78,8 @@ def record_cells(record: ColumnOrName) -> Column:
             cell.rlike(QUOTED_CELL), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
         ).otherwise(cell)
 
+    if not strip:
+        return F.transform(raw_cells, unquote)
     return F.transform(raw_cells, lambda cell: F.regexp_replace(unquote(cell), STRIP_EDGES, ""))
 
 

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from fundflow.functions.clean import local_date, offset_timestamp
 
-ROWS = F.count(F.lit(1))
+
+def row_count():
+    """Row count aggregate."""
+    return F.count(F.lit(1))
 
 
 def _not_nan(c: str):
@@ -32,19 +35,19 @@ def fund_donation_summary(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Per non-null fund_id: rows, distinct donors and currencies, created_at span, and has_record."""
     funded = fact.where(F.col("fund_id").isNotNull())
     totals = funded.groupBy("fund_id").agg(
-        ROWS.alias("donations"),
+        row_count().alias("donations"),
         F.min("created_at").alias("first_created_at"),
         F.max("created_at").alias("last_created_at"),
     )
     donors = (
         funded.where(F.col("profile_url").isNotNull())
         .select("fund_id", "profile_url").distinct()
-        .groupBy("fund_id").agg(ROWS.alias("donors"))
+        .groupBy("fund_id").agg(row_count().alias("donors"))
     )
     currencies = (
         funded.where(F.col("currencycode").isNotNull())
         .select("fund_id", "currencycode").distinct()
-        .groupBy("fund_id").agg(ROWS.alias("currencies"))
+        .groupBy("fund_id").agg(row_count().alias("currencies"))
     )
     summary = (
         totals.join(donors, "fund_id", "left")
@@ -67,10 +70,10 @@ def repeat_donors(fact: DataFrame) -> DataFrame:
     funds = (
         donors.where(F.col("fund_id").isNotNull())
         .select("profile_url", "fund_id").distinct()
-        .groupBy("profile_url").agg(ROWS.alias("funds"))
+        .groupBy("profile_url").agg(row_count().alias("funds"))
         .where(F.col("funds") >= 2)
     )
-    rows = donors.groupBy("profile_url").agg(ROWS.alias("donations"))
+    rows = donors.groupBy("profile_url").agg(row_count().alias("donations"))
     return funds.join(rows, "profile_url").select("profile_url", "funds", "donations")
 
 
@@ -82,7 +85,7 @@ def currency_mix_per_fund(fact: DataFrame) -> DataFrame:
     )
     return (
         pairs.groupBy("fund_id")
-        .agg(ROWS.alias("currencies"), F.array_sort(F.collect_list("currencycode")).alias("_codes"))
+        .agg(row_count().alias("currencies"), F.array_sort(F.collect_list("currencycode")).alias("_codes"))
         .where(F.col("currencies") >= 2)
         .select("fund_id", "currencies", F.array_join("_codes", ",").alias("codes"))
     )
@@ -113,7 +116,7 @@ def fund_currency_totals(fact: DataFrame) -> DataFrame:
         fact.where(F.col("fund_id").isNotNull())
         .groupBy("fund_id", "currencycode")
         .agg(
-            ROWS.alias("donations"),
+            row_count().alias("donations"),
             F.count_if(amounted).alias("amounted"),
             F.coalesce(F.sum(F.when(amounted, F.col("amount"))), F.lit(0.0)).alias("amount_total"),
             F.max(F.when(amounted, F.col("amount"))).alias("amount_max"),
@@ -125,12 +128,12 @@ def donations_per_day(fact: DataFrame) -> DataFrame:
     """Per UTC donation_date: rows, distinct non-null fund_ids, rows with a real amount."""
     dated = fact.where(F.col("donation_date").isNotNull())
     totals = dated.groupBy("donation_date").agg(
-        ROWS.alias("donations"), F.count_if(_not_nan("amount")).alias("with_amount")
+        row_count().alias("donations"), F.count_if(_not_nan("amount")).alias("with_amount")
     )
     funds = (
         dated.where(F.col("fund_id").isNotNull())
         .select("donation_date", "fund_id").distinct()
-        .groupBy("donation_date").agg(ROWS.alias("funds"))
+        .groupBy("donation_date").agg(row_count().alias("funds"))
     )
     return totals.join(funds, "donation_date", "left").select(
         "donation_date",
@@ -147,14 +150,14 @@ def donations_per_local_day(raw_donations: DataFrame, tz: str = "UTC") -> DataFr
         raw_donations.select(local_date(ts, tz).alias("local_date"))
         .where(F.col("local_date").isNotNull())
         .groupBy("local_date")
-        .agg(ROWS.alias("donations"))
+        .agg(row_count().alias("donations"))
     )
 
 
 def donations_per_currency(fact: DataFrame) -> DataFrame:
     """Per currency code (NULL its own group): rows, anonymous rows, offline rows."""
     return fact.groupBy("currencycode").agg(
-        ROWS.alias("donations"),
+        row_count().alias("donations"),
         F.count_if(F.col("is_anonymous")).alias("anonymous"),
         F.count_if(F.col("is_offline")).alias("offline"),
     )
@@ -166,7 +169,7 @@ def top_funds_by_donations(fact: DataFrame, dim: DataFrame, k: int = 10) -> Data
     Counts are aggregated first (one row per fund), then a global top-k is
     taken, which Spark runs as a per-partition top-k and a final merge.
     """
-    counts = fact.where(F.col("fund_id").isNotNull()).groupBy("fund_id").agg(ROWS.alias("donations"))
+    counts = fact.where(F.col("fund_id").isNotNull()).groupBy("fund_id").agg(row_count().alias("donations"))
     top = counts.orderBy(F.col("donations").desc(), F.col("fund_id").asc()).limit(k)
     ranked = top.withColumn(
         "rank",
@@ -184,7 +187,7 @@ def donations_before_fundraiser_created(fact: DataFrame) -> DataFrame:
         & (F.col("donation_date") < F.col("fundraiser_date_created"))
     )
     return early.groupBy("fund_id").agg(
-        ROWS.alias("early"), F.min("donation_date").alias("first_date")
+        row_count().alias("early"), F.min("donation_date").alias("first_date")
     )
 
 
@@ -214,7 +217,7 @@ def orphan_funds(fact: DataFrame, dim: DataFrame) -> DataFrame:
         fact.where(F.col("fund_id").isNotNull())
         .groupBy("fund_id")
         .agg(
-            ROWS.alias("donations"),
+            row_count().alias("donations"),
             F.min("created_at").alias("first_created_at"),
             F.max("created_at").alias("last_created_at"),
         )
@@ -225,8 +228,8 @@ def orphan_funds(fact: DataFrame, dim: DataFrame) -> DataFrame:
 def repeated_donation_ids(fact: DataFrame) -> DataFrame:
     """donation_ids on several fact rows: rows, and distinct whole rows (NULL = NULL, NaN = NaN)."""
     ided = fact.where(F.col("donation_id").isNotNull())
-    rows = ided.groupBy("donation_id").agg(ROWS.alias("rows")).where(F.col("rows") > 1)
-    distinct_rows = ided.distinct().groupBy("donation_id").agg(ROWS.alias("distinct_rows"))
+    rows = ided.groupBy("donation_id").agg(row_count().alias("rows")).where(F.col("rows") > 1)
+    distinct_rows = ided.distinct().groupBy("donation_id").agg(row_count().alias("distinct_rows"))
     return rows.join(distinct_rows, "donation_id").select("donation_id", "rows", "distinct_rows")
 
 

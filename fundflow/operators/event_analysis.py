@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS = F.count(F.lit(1))
+
+def row_count():
+    """Row count aggregate."""
+    return F.count(F.lit(1))
 
 
 def _known_ids(dim: DataFrame) -> DataFrame:
@@ -22,7 +25,7 @@ def repeated_event_ids_in_files(raw_ids: DataFrame) -> DataFrame:
     """(source_file, fund_id) pairs extracted more than once, with their number of rows."""
     return (
         raw_ids.groupBy("source_file", "fund_id")
-        .agg(ROWS.alias("occurrences"))
+        .agg(row_count().alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
 
@@ -39,7 +42,7 @@ def fundraisers_without_event(dim: DataFrame, membership: DataFrame) -> DataFram
     members = membership.select("fund_id").distinct().withColumn("_member", F.lit(True))
     flagged = dim.select("fund_id").join(members, "fund_id", "left")
     return flagged.agg(
-        ROWS.alias("fundraisers"),
+        row_count().alias("fundraisers"),
         F.count_if(F.col("_member").isNotNull()).alias("in_events"),
     ).select(
         "fundraisers", "in_events", (F.col("fundraisers") - F.col("in_events")).alias("not_in_events")
@@ -72,7 +75,7 @@ def event_overlap_pairs(membership: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_set("event_id")).alias("_events"))
         .where(F.size("_events") >= 2)
         .groupBy("_events")
-        .agg(ROWS.alias("_weight"))
+        .agg(row_count().alias("_weight"))
     )
     pairs = sets.select(
         F.explode(
@@ -87,7 +90,7 @@ def event_overlap_pairs(membership: DataFrame) -> DataFrame:
     shared = pairs.groupBy(
         F.col("_p.event_a").alias("event_a"), F.col("_p.event_b").alias("event_b")
     ).agg(F.sum("_weight").cast("bigint").alias("shared"))
-    sizes = membership.groupBy("event_id").agg(ROWS.alias("_n"))
+    sizes = membership.groupBy("event_id").agg(row_count().alias("_n"))
     return (
         shared.join(sizes.withColumnRenamed("event_id", "event_a").withColumnRenamed("_n", "funds_a"), "event_a")
         .join(sizes.withColumnRenamed("event_id", "event_b").withColumnRenamed("_n", "funds_b"), "event_b")
@@ -99,7 +102,7 @@ def event_summary(membership: DataFrame, dim: DataFrame, fact: DataFrame) -> Dat
     """Per event: files, member fundraisers, members with a record, members in several files, donations."""
     known = _known_ids(dim).withColumn("_known", F.lit(True))
     per_fund_donations = (
-        fact.where(F.col("fund_id").isNotNull()).groupBy("fund_id").agg(ROWS.alias("_donations"))
+        fact.where(F.col("fund_id").isNotNull()).groupBy("fund_id").agg(row_count().alias("_donations"))
     )
     members = (
         membership.select("event_id", "fund_id", F.split("source_files", ";").alias("_files"))
@@ -107,7 +110,7 @@ def event_summary(membership: DataFrame, dim: DataFrame, fact: DataFrame) -> Dat
         .join(per_fund_donations, "fund_id", "left")
     )
     per_event = members.groupBy("event_id").agg(
-        ROWS.alias("funds"),
+        row_count().alias("funds"),
         F.count_if(F.col("_known").isNotNull()).alias("funds_with_record"),
         F.count_if(F.size("_files") > 1).alias("multi_file_funds"),
         F.coalesce(F.sum("_donations"), F.lit(0)).cast("bigint").alias("donations"),
@@ -116,7 +119,7 @@ def event_summary(membership: DataFrame, dim: DataFrame, fact: DataFrame) -> Dat
         membership.select("event_id", F.explode(F.split("source_files", ";")).alias("_file"))
         .distinct()
         .groupBy("event_id")
-        .agg(ROWS.alias("files"))
+        .agg(row_count().alias("files"))
     )
     return per_event.join(files, "event_id").select(
         "event_id", "files", "funds", "funds_with_record", "multi_file_funds", "donations"
@@ -128,7 +131,7 @@ def event_monthly_donations(membership: DataFrame, fact: DataFrame) -> DataFrame
     per_fund_month = (
         fact.where(F.col("fund_id").isNotNull() & F.col("donation_date").isNotNull())
         .groupBy("fund_id", F.trunc("donation_date", "month").alias("month"))
-        .agg(ROWS.alias("_n"))
+        .agg(row_count().alias("_n"))
     )
     return (
         membership.select("event_id", "fund_id")

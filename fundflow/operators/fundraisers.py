@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from fundflow.functions.clean import clean_fund_id
 from fundflow.schemas import FUNDRAISER_COLUMNS
 
-ROWS = F.count(F.lit(1))
+
+def row_count():
+    """Row count aggregate."""
+    return F.count(F.lit(1))
 
 
 def raw_fundraiser_versions(raw_fundraisers: DataFrame) -> DataFrame:
@@ -20,10 +23,10 @@ def raw_fundraiser_versions(raw_fundraisers: DataFrame) -> DataFrame:
     keyed = raw_fundraisers.select(
         clean_fund_id("fund_id").alias("_id"), *[F.col(c) for c in FUNDRAISER_COLUMNS]
     ).where(F.col("_id").isNotNull())
-    lines = keyed.groupBy("_id").agg(ROWS.alias("lines")).where(F.col("lines") > 1)
-    distinct_lines = keyed.distinct().groupBy("_id").agg(ROWS.alias("distinct_lines"))
+    lines = keyed.groupBy("_id").agg(row_count().alias("lines")).where(F.col("lines") > 1)
+    distinct_lines = keyed.distinct().groupBy("_id").agg(row_count().alias("distinct_lines"))
     spellings = (
-        keyed.select("_id", "fund_id").distinct().groupBy("_id").agg(ROWS.alias("spellings"))
+        keyed.select("_id", "fund_id").distinct().groupBy("_id").agg(row_count().alias("spellings"))
     )
     return (
         lines.join(distinct_lines, "_id")
@@ -43,7 +46,7 @@ def fundraiser_length_mismatch(text: DataFrame) -> DataFrame:
 def fundraisers_by_tag_state(dim: DataFrame) -> DataFrame:
     """Dimension rows per (tag, state), NULL forming its own group, with rows that have a real goal."""
     return dim.groupBy("tag", "state").agg(
-        ROWS.alias("fundraisers"),
+        row_count().alias("fundraisers"),
         F.count_if(F.col("goal").isNotNull() & ~F.isnan("goal")).alias("with_goal"),
     )
 
@@ -64,7 +67,7 @@ def fund_id_spellings(raw_donations: DataFrame, raw_fundraisers: DataFrame) -> D
     return (
         per_spelling.groupBy("fund_id")
         .agg(
-            ROWS.alias("spellings"),
+            row_count().alias("spellings"),
             F.sum("_d").cast("bigint").alias("donation_rows"),
             F.sum("_f").cast("bigint").alias("fundraiser_rows"),
         )

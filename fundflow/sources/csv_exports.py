@@ -60,7 +60,8 @@ def read_export_with_quarantine(
     ``quarantine`` has ``source_file``, ``split_offset`` (byte offset of the
     file split that holds the record; always 0 with ``multi_line``, where a
     file is never split), ``record_no`` (the data record's position within
-    that split, from 1, header not counted) and ``record`` (the raw text that
+    that split, from 1, header not counted), ``first_cell`` (the record's
+    first cell as far as it could be parsed) and ``record`` (the raw text that
     could not be bound to the schema).
     """
     schema = T.StructType(all_strings(columns).fields + [T.StructField(CORRUPT, T.StringType())])
@@ -80,15 +81,17 @@ def read_export_with_quarantine(
     # Row ids grow in reading order within a split, so a record's position is
     # its id minus the smallest id of its split.
     firsts = scanned.groupBy("source_file", "split_offset").agg(F.min("_seq").alias("_first"))
-    # The first data column is kept in the scan: Spark rejects raw-CSV
-    # queries whose only data column is the corrupt-record column.
+    # The first data cell stays in the output: it helps locate the record,
+    # and Spark rejects raw-CSV queries whose only data column is the
+    # corrupt-record column.
     bad = scanned.where(F.col(CORRUPT).isNotNull()).select(
-        "source_file", "split_offset", "_seq", CORRUPT, columns[0]
+        "source_file", "split_offset", "_seq", CORRUPT, F.col(columns[0]).alias("first_cell")
     )
     quarantine = bad.join(firsts, ["source_file", "split_offset"]).select(
         "source_file",
         "split_offset",
         (F.col("_seq") - F.col("_first") + 1).alias("record_no"),
+        "first_cell",
         F.col(CORRUPT).alias("record"),
     )
     return rows, quarantine
