@@ -81,10 +81,12 @@ def read_export_with_quarantine(
     # Row ids grow in reading order within a split, so a record's position is
     # its id minus the smallest id of its split.
     firsts = scanned.groupBy("source_file", "split_offset").agg(F.min("_seq").alias("_first"))
-    # The first data cell stays in the output: it helps locate the record,
-    # and Spark rejects raw-CSV queries whose only data column is the
-    # corrupt-record column.
-    bad = scanned.where(F.col(CORRUPT).isNotNull()).select(
+    # Spark rejects raw-CSV scans whose only data column is the corrupt-record
+    # column, which column pruning would otherwise leave.  A condition on the
+    # first data cell (always true, but not foldable) keeps that column in the
+    # scan; the cell also helps locate the record.
+    reads_first_cell = F.length(F.coalesce(F.col(columns[0]), F.lit(""))) >= 0
+    bad = scanned.where(F.col(CORRUPT).isNotNull() & reads_first_cell).select(
         "source_file", "split_offset", "_seq", CORRUPT, F.col(columns[0]).alias("first_cell")
     )
     quarantine = bad.join(firsts, ["source_file", "split_offset"]).select(

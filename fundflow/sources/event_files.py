@@ -33,17 +33,27 @@ def decoded_file_name(path_or_name: Column) -> Column:
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Top-level files of ``folder``: file_name, path, size_bytes, modified_at (content is not read)."""
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "false")
-        .load(folder)
-        .select(
-            decoded_file_name(F.col("path")).alias("file_name"),
-            F.col("path"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("modified_at"),
-        )
+    """Top-level files of ``folder``: file_name, path, size_bytes, modified_at (content is not read).
+
+    Spark's scans skip zero-byte files, so the file list comes from the
+    source's file index (``inputFiles``) and the scanned sizes and times are
+    joined onto it; an empty file gets size 0 and no modification time.
+    """
+    source = spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(folder)
+    files = spark.createDataFrame([(p,) for p in source.inputFiles()], "path string").select(
+        decoded_file_name(F.col("path")).alias("file_name"), "path"
+    )
+    scanned = source.select(
+        decoded_file_name(F.col("path")).alias("file_name"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+    )
+    # Names are unique within one folder; the two path spellings may differ.
+    return files.join(scanned, "file_name", "left").select(
+        "file_name",
+        "path",
+        F.coalesce(F.col("size_bytes"), F.lit(0)).cast("bigint").alias("size_bytes"),
+        F.col("modified_at"),
     )
 
 
