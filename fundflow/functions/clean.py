@@ -22,6 +22,11 @@ OFFSET_TIMESTAMP = (
     r"\A([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[T ]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
     r"([+-])([0-9]{2}):?([0-9]{2})?\z"
 )
+# The common shape of OFFSET_TIMESTAMP (two-digit fields), rewritten to
+# 'YYYY-MM-DD HH:MM:SS+HH:MM' with one replacement.
+TWO_DIGIT_TIMESTAMP = (
+    r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})([+-][0-9]{2})(?::?([0-9]{2}))?\z"
+)
 NAN_TOKEN = r"(?i)\Anan\z"
 
 
@@ -98,6 +103,10 @@ def offset_timestamp(c: ColumnOrName) -> Column:
     impossible date or time is NULL.
     """
     c = _col(c)
+    # Fast path: one match and one rewrite; a missing offset minute group is
+    # empty, so '+05' becomes '+05:' and gets its '00' appended.
+    canonical = F.regexp_replace(c, TWO_DIGIT_TIMESTAMP, "$1 $2$3:$4")
+    canonical = F.when(canonical.endswith(":"), F.concat(canonical, F.lit("00"))).otherwise(canonical)
 
     def part(i: int) -> Column:
         return F.regexp_extract(c, OFFSET_TIMESTAMP, i)
@@ -111,7 +120,11 @@ def offset_timestamp(c: ColumnOrName) -> Column:
         two(4), F.lit(":"), two(5), F.lit(":"), two(6),
         part(7), part(8), F.lit(":"), F.when(minutes == "", F.lit("00")).otherwise(minutes),
     )
-    return F.when(c.rlike(OFFSET_TIMESTAMP), text.try_cast("timestamp")).cast("timestamp")
+    return (
+        F.when(c.rlike(TWO_DIGIT_TIMESTAMP), canonical.try_cast("timestamp"))
+        .when(c.rlike(OFFSET_TIMESTAMP), text.try_cast("timestamp"))
+        .cast("timestamp")
+    )
 
 
 def local_date(ts: ColumnOrName, tz: str = "UTC") -> Column:

@@ -125,21 +125,19 @@ def fund_currency_totals(fact: DataFrame) -> DataFrame:
 
 
 def donations_per_day(fact: DataFrame) -> DataFrame:
-    """Per UTC donation_date: rows, distinct non-null fund_ids, rows with a real amount."""
-    dated = fact.where(F.col("donation_date").isNotNull())
-    totals = dated.groupBy("donation_date").agg(
-        row_count().alias("donations"), F.count_if(_not_nan("amount")).alias("with_amount")
-    )
-    funds = (
-        dated.where(F.col("fund_id").isNotNull())
-        .select("donation_date", "fund_id").distinct()
-        .groupBy("donation_date").agg(row_count().alias("funds"))
-    )
-    return totals.join(funds, "donation_date", "left").select(
-        "donation_date",
-        "donations",
-        F.coalesce("funds", F.lit(0)).cast("bigint").alias("funds"),
-        "with_amount",
+    """Per UTC donation_date: rows, distinct non-null fund_ids, rows with a real amount.
+
+    One aggregation: Spark plans the distinct count in two phases, first over
+    (day, fund_id) pairs combined map-side, so no day's rows meet in one task.
+    """
+    return (
+        fact.where(F.col("donation_date").isNotNull())
+        .groupBy("donation_date")
+        .agg(
+            row_count().alias("donations"),
+            F.count_distinct("fund_id").alias("funds"),
+            F.count_if(_not_nan("amount")).alias("with_amount"),
+        )
     )
 
 

@@ -68,7 +68,7 @@ def manifest_stage(spark: SparkSession, inputs: RawInputs, root: str, run_id: st
     out = layout.table_location(root, LOGS, run_id, "input_manifest")
     write_json_rows(rows, out)
     layout.commit(spark, root, MANIFEST, run_id)
-    return spark.read.json(out)
+    return spark.read.schema(rows.schema).json(out)
 
 
 def raw_event_ids_table(spark: SparkSession, event_folder: str, path: str) -> DataFrame:

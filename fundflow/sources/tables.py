@@ -10,6 +10,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A table stored as one small file with one row group is read by a single
+    task, and every narrow step after it (all the regex-heavy cleaning) would
+    run on one core.  Such scans are redistributed round-robin over the
+    default parallelism.  Large inputs already have many splits and are left
+    as they are, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``; a missing table is an error."""
-    return spark.read.parquet(table_path(folder, name))
+    return spread(spark.read.parquet(table_path(folder, name)))
