@@ -417,3 +417,96 @@ UNION ALL SELECT 'fundraiser_ids_with_duplicates',
   (SELECT count(*) FROM (SELECT fund_id FROM unreduced_dim GROUP BY fund_id HAVING count(*) > 1))
 UNION ALL SELECT 'duplicate_event_memberships',
   (SELECT count(*) FROM (SELECT event_id, fund_id FROM unreduced_links GROUP BY ALL HAVING count(*) > 1))"""
+
+
+# --- Profiles and rejections, generated from the column lists -------------------
+
+def _real(c: str) -> str:
+    return f"({c} IS NOT NULL AND {c} <> '' AND lower({c}) <> 'nan')"
+
+
+def _q(c: str) -> str:
+    return f'"{c}"'
+
+
+_RAW_COLUMNS = {
+    "donations": [
+        "__index_0", "donation_id", "amount", "is_offline", "is_anonymous", "created_at", "name",
+        "profile_url", "verified", "currencycode", "fund_id", "checkout_id", "date_created",
+    ],
+    "fundraisers": [
+        "__index_0", "fund_id", "title", "tag", "description", "date_created", "organizer_name",
+        "organizer_city", "N_donors", "progress", "goal", "url", "city", "state", "length",
+    ],
+}
+
+RAW_NULL_TOKEN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS cells, "
+    f"count(*) FILTER (WHERE {_q(c)} IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE {_q(c)} = '') AS empties, "
+    f"count(*) FILTER (WHERE lower({_q(c)}) = 'nan') AS nan_tokens, "
+    f"count(*) FILTER (WHERE regexp_full_match({_q(c)}, ' +')) AS spaces_only FROM {t}"
+    for t, cols in _RAW_COLUMNS.items()
+    for c in cols
+)
+
+_CURATED_COLUMNS = {
+    "fact_donations": [
+        "donation_id", "fund_id", "amount", "created_at", "donation_date", "fundraiser_date_created",
+        "is_offline", "is_anonymous", "verified", "currencycode", "profile_url", "name", "checkout_id",
+    ],
+    "dim_fundraisers": ["fund_id", "date_created", "n_donors", "progress", "goal", "tag", "organizer_city", "city", "state"],
+    "fundraiser_text": ["fund_id", "title", "description", "length", "url", "organizer_name"],
+    "event_membership": ["event_id", "event_name", "fund_id", "source_files"],
+}
+
+CURATED_NULL_PROFILE_SQL = _with(FACT_DONATIONS_CTE, KEPT_FUNDRAISERS_CTE, RAW_EVENT_IDS_CTE) + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM {t}"
+    for t, cols in _CURATED_COLUMNS.items()
+    for c in cols
+)
+
+# (cleaned column, raw source column, cleaning rule) per table.
+_FACT_RULES = [
+    ("donation_id", "donation_id", _text), ("fund_id", "fund_id", _fund_id), ("amount", "amount", _double),
+    ("created_at", "created_at", _ts), ("donation_date", "created_at", _ts),
+    ("fundraiser_date_created", "date_created", _date10), ("is_offline", "is_offline", _bool),
+    ("is_anonymous", "is_anonymous", _bool), ("verified", "verified", _bool),
+    ("currencycode", "currencycode", _text), ("profile_url", "profile_url", _text), ("name", "name", _text),
+    ("checkout_id", "checkout_id", _text),
+]
+_DIM_RULES = [
+    ("date_created", "date_created", _date10), ("n_donors", "N_donors", _whole), ("progress", "progress", _double),
+    ("goal", "goal", _double), ("tag", "tag", _text), ("organizer_city", "organizer_city", _text),
+    ("city", "city", _text), ("state", "state", _text),
+]
+_TEXT_RULES = [
+    ("title", "title", _text), ("description", "description", _text), ("length", "length", _whole),
+    ("url", "url", _text), ("organizer_name", "organizer_name", _text),
+]
+
+
+def _rejection_rows(table: str, source: str, rules) -> list[str]:
+    return [
+        f"SELECT '{table}' AS table_name, '{name}' AS column_name, "
+        f"count(*) FILTER (WHERE {_real(raw)} AND ({rule(raw)}) IS NULL) AS rejected FROM {source}"
+        for name, raw, rule in rules
+    ]
+
+
+CLEANING_REJECTIONS_SQL = _with(KEPT_FUNDRAISERS_CTE) + "\nUNION ALL\n".join(
+    _rejection_rows("fact_donations", "donations", _FACT_RULES)
+    + _rejection_rows("dim_fundraisers", "kept_fundraisers", _DIM_RULES)
+    + _rejection_rows("fundraiser_text", "kept_fundraisers", _TEXT_RULES)
+)
+
+_REJECTABLE = [
+    ("fund_id", _fund_id), ("amount", _double), ("created_at", _ts), ("date_created", _date10),
+    ("is_offline", _bool), ("is_anonymous", _bool), ("verified", _bool),
+]
+
+REJECTED_VALUES_SQL = "SELECT column_name, raw_value, count(*) AS rows FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS raw_value FROM donations WHERE {_real(c)} AND ({rule(c)}) IS NULL"
+    for c, rule in _REJECTABLE
+) + "\n) GROUP BY column_name, raw_value"

@@ -29,9 +29,16 @@ def test_no_python_evaluation(spark, name):
         assert node not in text, (name, node)
 
 
-def test_fact_table_has_no_shuffle(spark):
+def test_fact_cleaning_adds_no_shuffle(spark):
+    from fundflow.operators import curate
+
+    raw = spark.read.parquet(f"{table_folder('sf0.001')}/donations.parquet")
+    assert "Exchange" not in plan(curate.fact_donations(raw))
+
+
+def test_small_scans_are_spread_round_robin_only(spark):
     text = plan(tq.fact_donations(spark, table_folder("sf0.001")))
-    assert "Exchange" not in text
+    assert "hashpartitioning" not in text and "rangepartitioning" not in text
 
 
 def test_keep_first_aggregates_before_the_shuffle(spark):

@@ -62,6 +62,10 @@ PAIRS = {
     "event_summary": (tq.event_summary, ref.EVENT_SUMMARY_SQL),
     "event_monthly_donations": (tq.event_monthly_donations, ref.EVENT_MONTHLY_DONATIONS_SQL),
     "checks_on_unreduced_tables": (tq.checks_on_unreduced_tables, ref.CHECKS_ON_UNREDUCED_TABLES_SQL),
+    "raw_null_token_profile": (tq.raw_null_token_profile, ref.RAW_NULL_TOKEN_PROFILE_SQL),
+    "curated_null_profile": (tq.curated_null_profile, ref.CURATED_NULL_PROFILE_SQL),
+    "cleaning_rejections": (tq.cleaning_rejections, ref.CLEANING_REJECTIONS_SQL),
+    "rejected_values": (tq.rejected_values, ref.REJECTED_VALUES_SQL),
 }
 
 
@@ -78,6 +82,9 @@ TIED_IDS_SQL = ref.KEPT_FUNDRAISERS_CTE.join(["WITH ", """
 SELECT clean_id FROM (SELECT DISTINCT * EXCLUDE (rn, idx) FROM firsts) GROUP BY clean_id HAVING count(*) > 1
 """])
 KEEP_FIRST = {"dim_fundraisers", "fundraiser_text", "kept_fundraiser_lines"}
+# Counts over kept lines: a tied id may count either line, so these are
+# compared only where no id is tied.
+TIE_SENSITIVE = {"cleaning_rejections", "curated_null_profile"}
 
 
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
@@ -91,4 +98,6 @@ def test_query_matches_reference_sql(spark, name, table_set):
         tied = {r[0] for r in duckdb_rows(folder, TIED_IDS_SQL)}
         actual = [r for r in actual if r[0] not in tied]
         expected = [r for r in expected if r[0] not in tied]
+    if name in TIE_SENSITIVE and duckdb_rows(folder, TIED_IDS_SQL):
+        pytest.skip("a fundraiser id is tied between distinct lines")
     assert_same_rows(actual, expected, f"{name} on {table_set}")
