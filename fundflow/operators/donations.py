@@ -8,6 +8,8 @@ distinct (group, value) pairs, which Spark also combines map-side.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -239,10 +241,11 @@ def late_donation_lines(raw_donations: DataFrame, max_lag_seconds: int = 86_400)
     computed without sending the table through one task:
 
     1. lines are reduced to one row per index value (its latest time) and
-       grouped into buckets of ``BUCKET_WIDTH`` consecutive index values;
+       grouped into buckets of consecutive index values; the bucket width is
+       about the square root of the largest index, so both the rows per
+       bucket and the number of buckets stay near the square root;
     2. a window partitioned by bucket and ordered by index gives the latest
-       time of strictly smaller indexes inside the bucket (at most
-       ``BUCKET_WIDTH`` rows per partition);
+       time of strictly smaller indexes inside the bucket;
     3. a window over the one-row-per-bucket maxima carries the latest time
        of all earlier buckets;
     4. each line is joined to the greater of the two and kept when late.
@@ -254,9 +257,11 @@ def late_donation_lines(raw_donations: DataFrame, max_lag_seconds: int = 86_400)
         idx_text.cast("decimal(38,0)").alias("_idx"),
         offset_timestamp("created_at").alias("created_at"),
     )
+    largest = lines.agg(F.max("_idx")).first()[0]
+    width = max(MIN_BUCKET_WIDTH, math.isqrt(int(largest or 0)) + 1)
     secs = F.unix_seconds(F.col("created_at"))
     lines = lines.withColumn("_secs", secs).withColumn(
-        "_bucket", F.floor(F.col("_idx") / F.lit(BUCKET_WIDTH)).cast("decimal(38,0)")
+        "_bucket", F.floor(F.col("_idx") / F.lit(width)).cast("decimal(38,0)")
     )
     # Latest time per index value, then per bucket.
     per_index = lines.groupBy("_bucket", "_idx").agg(F.max("_secs").alias("_idx_max"))
@@ -288,5 +293,5 @@ def late_donation_lines(raw_donations: DataFrame, max_lag_seconds: int = 86_400)
     )
 
 
-# Index range per bucket for the running maximum of late_donation_lines.
-BUCKET_WIDTH = 100_000
+# Smallest index range per bucket for the running maximum of late_donation_lines.
+MIN_BUCKET_WIDTH = 1_000

@@ -66,9 +66,11 @@ def event_overlap_pairs(membership: DataFrame) -> DataFrame:
     """Pairs of events sharing fundraisers: shared fund count and each event's membership count.
 
     Fundraisers are first reduced to their distinct sorted event sets with a
-    weight (how many fundraisers have exactly that set).  Pairs are expanded
-    once per distinct set and weighted, so the work grows with the number of
-    distinct event combinations, not with the number of fundraisers.
+    weight (how many fundraisers have exactly that set), so the work grows
+    with the number of distinct event combinations, not with the number of
+    fundraisers.  Each set is then exploded into one row per member event and
+    redistributed before that row emits its pairs with the later events of
+    the set, so even a very large set is expanded across many tasks.
     """
     sets = (
         membership.groupBy("fund_id")
@@ -77,19 +79,17 @@ def event_overlap_pairs(membership: DataFrame) -> DataFrame:
         .groupBy("_events")
         .agg(row_count().alias("_weight"))
     )
-    pairs = sets.select(
-        F.explode(
-            F.expr(
-                "flatten(transform(sequence(0, size(_events) - 2), i -> "
-                "transform(sequence(i + 1, size(_events) - 1), j -> "
-                "named_struct('event_a', _events[i], 'event_b', _events[j]))))"
-            )
-        ).alias("_p"),
+    firsts = (
+        sets.select("_events", "_weight", F.posexplode("_events").alias("_pos", "event_a"))
+        .where(F.col("_pos") < F.size("_events") - 1)
+        .repartition("event_a", "_pos")
+    )
+    pairs = firsts.select(
+        "event_a",
         "_weight",
+        F.explode(F.slice("_events", F.col("_pos") + 2, F.size("_events"))).alias("event_b"),
     )
-    shared = pairs.groupBy(
-        F.col("_p.event_a").alias("event_a"), F.col("_p.event_b").alias("event_b")
-    ).agg(F.sum("_weight").cast("bigint").alias("shared"))
+    shared = pairs.groupBy("event_a", "event_b").agg(F.sum("_weight").cast("bigint").alias("shared"))
     sizes = membership.groupBy("event_id").agg(row_count().alias("_n"))
     return (
         shared.join(sizes.withColumnRenamed("event_id", "event_a").withColumnRenamed("_n", "funds_a"), "event_a")
