@@ -93,21 +93,36 @@ def currency_mix_per_fund(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_donors_per_fund(fact: DataFrame, relative_error: float = 0.05) -> DataFrame:
-    """HyperLogLog++ estimate of distinct donors per fund_id.
-
-    ``approx_count_distinct`` keeps a fixed-size sketch per group and merges
-    sketches map-side, so no donor set is ever materialized.  The requested
-    error is the sketch's relative standard deviation; it is set to a fifth of
-    ``relative_error`` (2^14 registers for 5%), so an estimate leaves the
-    ``relative_error`` band only five standard deviations out, and small
-    groups are counted almost exactly by the sketch's linear-counting range.
+def approx_distinct_donors_per_fund(
+    fact: DataFrame, relative_error: float = 0.05, exact_below: int = 1_000
+) -> DataFrame:
+    """Distinct donors per fund_id, estimated within ``relative_error`` for every row.
+
+    Each fundraiser gets a HyperLogLog++ sketch (``approx_count_distinct``):
+    fixed size per group, merged map-side, so no donor set is materialized.
+    The sketch's relative standard deviation is set to a fifth of
+    ``relative_error`` (2^14 registers for 5%), which keeps large groups
+    within the bound by a wide margin.  Small groups are where a sketch can
+    miss by one donor (one register collision), which is already more than 5%
+    of a handful, so groups the sketch puts below ``exact_below`` are counted
+    exactly: their distinct (fund, donor) pairs are deduplicated (combined
+    map-side) and counted.  That exact pass only touches small fundraisers,
+    whose rows are few by definition.
     """
     rsd = max(relative_error / 5.0, 0.005)
-    return (
-        fact.where(F.col("fund_id").isNotNull() & F.col("profile_url").isNotNull())
+    donors = fact.where(F.col("fund_id").isNotNull() & F.col("profile_url").isNotNull()).select(
+        "fund_id", "profile_url"
+    )
+    sketched = donors.groupBy("fund_id").agg(F.approx_count_distinct("profile_url", rsd).alias("_estimate"))
+    small = sketched.where(F.col("_estimate") < exact_below).select("fund_id")
+    exact = (
+        donors.join(small, "fund_id", "left_semi")
+        .distinct()
         .groupBy("fund_id")
-        .agg(F.approx_count_distinct("profile_url", rsd).cast("double").alias("donors_estimate"))
+        .agg(row_count().alias("_exact"))
+    )
+    return sketched.join(exact, "fund_id", "left").select(
+        "fund_id", F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double").alias("donors_estimate")
     )
 
 
