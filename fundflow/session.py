@@ -3,13 +3,14 @@
 Jobs set only what their results depend on: UTC as the session time zone (so
 timestamps render the same everywhere) and microsecond Parquet timestamps
 (Spark's default is the legacy INT96).  Intermediate data that must outlive a
-task goes to the folder the cluster names in ``spark.checkpoint.dir``.
+task goes to the checkpoint folder the cluster names in
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -22,24 +23,19 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The session's checkpoint folder.
 
-    Read from ``spark.checkpoint.dir``.  Only when the session names none (a
-    local test session) is a fresh local folder created and set.
+    Spark sets it from ``spark.checkpoint.dir``.  Only when the session has
+    none (a local test session) is a fresh local folder created and set.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if configured:
-        return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="fundflow-checkpoint-")
-    spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return os.path.join(local)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not current:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="fundflow-checkpoint-"))
+        current = sc.getCheckpointDir()
+    return current.rstrip("/")
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the checkpoint root for one run of a job."""
-    import uuid
-
+    """A fresh folder name under the checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
