@@ -71,27 +71,33 @@ class Inputs:
 
 
 def fact_donations(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed, cleaned donation facts, every raw line kept."""
     return Inputs(spark, folder).fact
 
 
 def dim_fundraisers(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per cleaned fundraiser id from its first export line."""
     return Inputs(spark, folder).dim
 
 
 def fundraiser_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Long text of the same kept line, same key set as the dimension."""
     return Inputs(spark, folder).text
 
 
 def event_membership(spark: SparkSession, folder: str) -> DataFrame:
+    """Event to fundraiser links with the files listing them, ordered."""
     return events.event_membership(Inputs(spark, folder).raw_ids)
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The eleven quality counts over the curated tables."""
     i = Inputs(spark, folder)
     return quality.validation_checks(i.fact, i.dim, i.text, i.membership)
 
 
 def donation_funds_without_fundraiser(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct donated-to ids without a fundraiser record."""
     i = Inputs(spark, folder)
     return quality.orphan_fund_ids(i.fact, i.dim).agg(F.count(F.lit(1)).alias("orphan_funds"))
 
@@ -100,49 +106,60 @@ def donation_funds_without_fundraiser(spark: SparkSession, folder: str) -> DataF
 
 
 def event_file_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict and loose verdicts for every folder file."""
     return events.event_file_selection(Inputs(spark, folder).event_folder)
 
 
 def event_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Event id and display name per strict file."""
     return events.event_names(Inputs(spark, folder).event_folder)
 
 
 def raw_event_fund_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids extracted from each strict event file, repeats kept."""
     return Inputs(spark, folder).raw_ids
 
 
 def event_line_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Dropped event records per file and reason."""
     return events.event_line_rejections(Inputs(spark, folder).event_lines)
 
 
 def repeated_event_ids_in_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids listed more than once in one event file."""
     return event_analysis.repeated_event_ids_in_files(Inputs(spark, folder).raw_ids)
 
 
 def event_members_without_fundraiser(spark: SparkSession, folder: str) -> DataFrame:
+    """Memberships whose fundraiser has no record."""
     i = Inputs(spark, folder)
     return event_analysis.event_members_without_fundraiser(i.membership, i.dim)
 
 
 def fundraisers_without_event(spark: SparkSession, folder: str) -> DataFrame:
+    """Dimension rows linked or not linked to events."""
     i = Inputs(spark, folder)
     return event_analysis.fundraisers_without_event(i.dim, i.membership)
 
 
 def funds_in_multiple_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Fundraisers linked to two or more events."""
     return event_analysis.funds_in_multiple_events(Inputs(spark, folder).membership)
 
 
 def event_overlap_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Shared fundraisers per pair of events."""
     return event_analysis.event_overlap_pairs(Inputs(spark, folder).membership)
 
 
 def event_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, members, members with records and donations per event."""
     i = Inputs(spark, folder)
     return event_analysis.event_summary(i.membership, i.dim, i.fact)
 
 
 def event_monthly_donations(spark: SparkSession, folder: str) -> DataFrame:
+    """Donations per event and UTC month."""
     i = Inputs(spark, folder)
     return event_analysis.event_monthly_donations(i.membership, i.fact)
 
@@ -151,17 +168,20 @@ def event_monthly_donations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def checks_on_unreduced_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Duplicate and missing-key checks on unreduced tables."""
     i = Inputs(spark, folder)
     links = i.raw_ids.select(event_id_from_file_name("source_file").alias("event_id"), "fund_id")
     return quality.unreduced_checks(i.raw_fundraisers, links)
 
 
 def dim_text_key_parity(spark: SparkSession, folder: str) -> DataFrame:
+    """Key-set comparison of dimension and text tables."""
     i = Inputs(spark, folder)
     return quality.key_parity(i.dim, i.text)
 
 
 def curated_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts per curated column."""
     i = Inputs(spark, folder)
     return quality.null_profile(
         {
@@ -174,20 +194,24 @@ def curated_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_null_token_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, empty, nan and blank cells per raw column."""
     i = Inputs(spark, folder)
     return quality.raw_token_profile({"donations": i.raw_donations, "fundraisers": i.raw_fundraisers})
 
 
 def cleaning_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Real raw text that cleaning turned into NULL, per column."""
     i = Inputs(spark, folder)
     return quality.cleaning_rejections(i.raw_donations, i.raw_fundraisers)
 
 
 def rejected_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct rejected raw donation texts with counts."""
     return quality.rejected_values(Inputs(spark, folder).raw_donations)
 
 
 def exact_repeated_donation_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Surplus exactly repeated donation lines."""
     return quality.exact_repeats(Inputs(spark, folder).raw_donations)
 
 
@@ -195,22 +219,27 @@ def exact_repeated_donation_lines(spark: SparkSession, folder: str) -> DataFrame
 
 
 def kept_fundraiser_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Which export line keep-first kept per repeated fundraiser."""
     return curate.kept_fundraiser_lines(Inputs(spark, folder).raw_fundraisers)
 
 
 def raw_fundraiser_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, distinct lines and id spellings per repeated fundraiser."""
     return fundraisers.raw_fundraiser_versions(Inputs(spark, folder).raw_fundraisers)
 
 
 def fundraiser_length_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported length versus kept description length."""
     return fundraisers.fundraiser_length_mismatch(Inputs(spark, folder).text)
 
 
 def fundraisers_by_tag_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Dimension rows per category and state."""
     return fundraisers.fundraisers_by_tag_state(Inputs(spark, folder).dim)
 
 
 def fund_id_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned ids written several ways across both exports."""
     i = Inputs(spark, folder)
     return fundraisers.fund_id_spellings(i.raw_donations, i.raw_fundraisers)
 
@@ -219,64 +248,79 @@ def fund_id_spellings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def anonymous_donations_with_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Anonymous donations still carrying names or links."""
     return donations.anonymous_donations_with_names(Inputs(spark, folder).fact)
 
 
 def fund_donation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, donors, currencies and time span per fundraiser id."""
     i = Inputs(spark, folder)
     return donations.fund_donation_summary(i.fact, i.dim)
 
 
 def repeat_donors(spark: SparkSession, folder: str) -> DataFrame:
+    """Donor profiles giving to several fundraisers."""
     return donations.repeat_donors(Inputs(spark, folder).fact)
 
 
 def late_donation_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines more than a day earlier than an earlier-exported line."""
     return donations.late_donation_lines(Inputs(spark, folder).raw_donations)
 
 
 def currency_mix_per_fund(spark: SparkSession, folder: str) -> DataFrame:
+    """Fundraisers receiving several currency codes."""
     return donations.currency_mix_per_fund(Inputs(spark, folder).fact)
 
 
 def approx_distinct_donors_per_fund(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of donors per fundraiser."""
     return donations.approx_distinct_donors_per_fund(Inputs(spark, folder).fact)
 
 
 def fund_currency_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Amounts per fundraiser and currency, never converted."""
     return donations.fund_currency_totals(Inputs(spark, folder).fact)
 
 
 def donations_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Donations, funds and amounted rows per UTC day."""
     return donations.donations_per_day(Inputs(spark, folder).fact)
 
 
 def donations_per_local_day(spark: SparkSession, folder: str, tz: str = "America/Chicago") -> DataFrame:
+    """Donations per calendar day in a chosen time zone."""
     return donations.donations_per_local_day(Inputs(spark, folder).raw_donations, tz)
 
 
 def donations_per_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Donations, anonymous and offline rows per currency."""
     return donations.donations_per_currency(Inputs(spark, folder).fact)
 
 
 def top_funds_by_donations(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten fundraisers with most donation rows."""
     i = Inputs(spark, folder)
     return donations.top_funds_by_donations(i.fact, i.dim)
 
 
 def donations_before_fundraiser_created(spark: SparkSession, folder: str) -> DataFrame:
+    """Fundraisers with donations dated before creation."""
     return donations.donations_before_fundraiser_created(Inputs(spark, folder).fact)
 
 
 def donations_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """Every donation with its fundraiser's attributes."""
     i = Inputs(spark, folder)
     return donations.donations_enriched(i.fact, i.dim)
 
 
 def orphan_funds(spark: SparkSession, folder: str) -> DataFrame:
+    """Each orphan fundraiser id with its donation count and time range."""
     i = Inputs(spark, folder)
     return donations.orphan_funds(i.fact, i.dim)
 
 
 def repeated_donation_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated donation ids, exact repeats versus conflicts."""
     return donations.repeated_donation_ids(Inputs(spark, folder).fact)
