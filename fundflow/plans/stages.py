@@ -26,7 +26,7 @@ from fundflow.plans import layout
 from fundflow.schemas import CURATED_TABLES, DONATION_COLUMNS, FUNDRAISER_COLUMNS
 from fundflow.session import prepare
 from fundflow.sources import manifest
-from fundflow.sources.csv_exports import read_export
+from fundflow.sources.csv_exports import read_export, read_export_with_quarantine
 from fundflow.sources.event_files import list_folder, read_event_lines
 
 RAW = "raw"
@@ -96,22 +96,31 @@ def read_raw_event_ids(spark: SparkSession, path: str) -> DataFrame:
 EXPORT_COLUMNS = {"donations": DONATION_COLUMNS, "fundraisers": FUNDRAISER_COLUMNS}
 
 
-def ingest_export(spark: SparkSession, name: str, csv_path: str, root: str, run_id: str) -> int:
+def ingest_export(
+    spark: SparkSession, name: str, csv_path: str, root: str, run_id: str, *, lenient: bool = False
+) -> int:
     """Copy one CSV export (``donations`` or ``fundraisers``) to all-string Parquet; returns its rows.
 
-    A missing file or an unparseable record fails the job.
+    A missing file fails the job.  An unparseable or ragged record fails it
+    too, unless ``lenient``: then such records go to a ``<name>_quarantine``
+    table (file, split offset, record number, raw text) and the rest is kept.
     """
     prepare(spark)
-    return write_parquet(
-        read_export(spark, csv_path, EXPORT_COLUMNS[name]), layout.table_location(root, RAW, run_id, name)
-    )
+    target = layout.table_location(root, RAW, run_id, name)
+    if not lenient:
+        return write_parquet(read_export(spark, csv_path, EXPORT_COLUMNS[name]), target)
+    rows, quarantine = read_export_with_quarantine(spark, csv_path, EXPORT_COLUMNS[name])
+    write_parquet(quarantine, layout.table_location(root, RAW, run_id, f"{name}_quarantine"))
+    return write_parquet(rows, target)
 
 
-def raw_stage(spark: SparkSession, inputs: RawInputs, root: str, run_id: str) -> DataFrame:
+def raw_stage(
+    spark: SparkSession, inputs: RawInputs, root: str, run_id: str, *, lenient: bool = False
+) -> DataFrame:
     """Convert both exports and the strict event files to raw Parquet; returns the row-count log."""
     prepare(spark)
     counts = [
-        (name, name, ingest_export(spark, name, path, root, run_id))
+        (name, name, ingest_export(spark, name, path, root, run_id, lenient=lenient))
         for name, path in (("donations", inputs.donations_csv), ("fundraisers", inputs.fundraisers_csv))
     ]
     per_file = raw_event_ids_table(

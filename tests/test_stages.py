@@ -101,3 +101,27 @@ def test_uncommitted_run_is_never_read(spark, scratch):
     partial = layout.new_run_id()
     stages.ingest_export(spark, "donations", inputs.donations_csv, root, partial)  # stopped before commit
     assert layout.latest_run(spark, root, stages.RAW) == done
+
+
+def test_lenient_raw_ingest_quarantines_ragged_records(spark, scratch):
+    folder = f"{scratch}/in"
+    os.makedirs(folder)
+    with open(f"{folder}/donations.csv", "w", encoding="utf-8") as f:
+        # Made-up rows for the test: the second data line lacks its last cell.
+        f.write(DONATIONS_CSV + "3,1004,5.0,False,False,2019-09-03T10:00:00-05:00,B,,true,USD,8,12\n")
+    root, run = f"{scratch}/out", layout.new_run_id()
+    with pytest.raises(Exception):
+        stages.ingest_export(spark, "donations", f"{folder}/donations.csv", root, run)
+    rows = stages.ingest_export(spark, "donations", f"{folder}/donations.csv", root, layout.new_run_id(), lenient=True)
+    assert rows == 3
+
+
+def test_command_line_runs_all_stages(spark, scratch):
+    from fundflow.__main__ import main
+
+    inputs = make_inputs(f"{scratch}/in")
+    root = f"{scratch}/out"
+    main(["all", "--donations", inputs.donations_csv, "--fundraisers", inputs.fundraisers_csv,
+          "--events", inputs.event_folder, "--root", root])
+    main(["validate", "--root", root])
+    assert layout.latest_run(spark, root, stages.REPORTS) > layout.latest_run(spark, root, stages.CURATED)
