@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from fundflow.functions.clean import clean_fund_id, is_real_text
 from fundflow.operators.curate import dim_columns, fact_columns, keep_first, text_columns
-from fundflow.schemas import DONATION_COLUMNS, FUNDRAISER_COLUMNS
 
 # Names of the eleven validation checks, in report order.
 CHECK_NAMES = [
@@ -270,5 +269,3 @@ def exact_repeats(raw: DataFrame) -> DataFrame:
         .select("lines", "distinct_lines", (F.col("lines") - F.col("distinct_lines")).alias("surplus_lines"))
     )
 
-
-RAW_COLUMNS = {"donations": DONATION_COLUMNS, "fundraisers": FUNDRAISER_COLUMNS}

@@ -9,6 +9,8 @@ Timestamps are returned as UTC wall-clock ``TIMESTAMP`` values.
 
 from __future__ import annotations
 
+from fundflow.schemas import CURATED_SCHEMAS, DONATION_COLUMNS, FUNDRAISER_COLUMNS
+
 # --- Cleaning rules as DuckDB expressions over a column name -----------------
 
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
@@ -429,16 +431,7 @@ def _q(c: str) -> str:
     return f'"{c}"'
 
 
-_RAW_COLUMNS = {
-    "donations": [
-        "__index_0", "donation_id", "amount", "is_offline", "is_anonymous", "created_at", "name",
-        "profile_url", "verified", "currencycode", "fund_id", "checkout_id", "date_created",
-    ],
-    "fundraisers": [
-        "__index_0", "fund_id", "title", "tag", "description", "date_created", "organizer_name",
-        "organizer_city", "N_donors", "progress", "goal", "url", "city", "state", "length",
-    ],
-}
+_RAW_COLUMNS = {"donations": DONATION_COLUMNS, "fundraisers": FUNDRAISER_COLUMNS}
 
 RAW_NULL_TOKEN_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS cells, "
@@ -450,15 +443,7 @@ RAW_NULL_TOKEN_PROFILE_SQL = "\nUNION ALL\n".join(
     for c in cols
 )
 
-_CURATED_COLUMNS = {
-    "fact_donations": [
-        "donation_id", "fund_id", "amount", "created_at", "donation_date", "fundraiser_date_created",
-        "is_offline", "is_anonymous", "verified", "currencycode", "profile_url", "name", "checkout_id",
-    ],
-    "dim_fundraisers": ["fund_id", "date_created", "n_donors", "progress", "goal", "tag", "organizer_city", "city", "state"],
-    "fundraiser_text": ["fund_id", "title", "description", "length", "url", "organizer_name"],
-    "event_membership": ["event_id", "event_name", "fund_id", "source_files"],
-}
+_CURATED_COLUMNS = {name: schema.fieldNames() for name, schema in CURATED_SCHEMAS.items()}
 
 CURATED_NULL_PROFILE_SQL = _with(FACT_DONATIONS_CTE, KEPT_FUNDRAISERS_CTE, RAW_EVENT_IDS_CTE) + "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
