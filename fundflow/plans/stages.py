@@ -213,3 +213,14 @@ def full_rebuild(spark: SparkSession, inputs: RawInputs, root: str, run_id: str
     raw_stage(spark, inputs, root, run_id)
     curated_stage_from_raw_run(spark, root, run_id, raw_run=run_id)
     return validation_stage(spark, root, run_id, curated_run=run_id)
+
+
+def read_curated(spark: SparkSession, root: str, run_id: str | None = None) -> dict[str, DataFrame]:
+    """The four curated tables of the newest committed curated run (or ``run_id``), by name.
+
+    Analyses in ``fundflow.operators`` take these DataFrames directly, so in
+    production they run over the materialized curated layer instead of
+    re-deriving it from the raw exports.
+    """
+    run_id = run_id or layout.latest_run(spark, root, CURATED)
+    return {name: spark.read.parquet(layout.table_location(root, CURATED, run_id, name)) for name in CURATED_TABLES}

@@ -59,6 +59,9 @@ def test_full_rebuild_outputs_and_rerun(spark, scratch):
     run2 = layout.latest_run(spark, root, stages.CURATED)
     assert second == first and run2 > run1
 
+    assert {n: df.count() for n, df in stages.read_curated(spark, root).items()} == {
+        "fact_donations": 3, "dim_fundraisers": 2, "fundraiser_text": 2, "event_membership": 2
+    }
     text = spark.read.parquet(layout.table_location(root, stages.CURATED, run2, "fundraiser_text"))
     kept = {r.fund_id: (r.title, r.description, r.length) for r in text.collect()}
     assert kept["7"] == ("Older", "short", 5)  # index 4 sorts before index 5
