@@ -310,3 +310,38 @@ def late_donation_lines(raw_donations: DataFrame, max_lag_seconds: int = 86_400)
 
 # Smallest index range per bucket for the running maximum of late_donation_lines.
 MIN_BUCKET_WIDTH = 1_000
+
+
+def fundraiser_reconciliation(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Compare each fundraiser's exported totals with what its donation lines show.
+
+    One row per dimension fund_id: the exported ``n_donors`` against
+    ``donors_seen`` (distinct non-null profile_url among its donations), and
+    the exported ``progress`` against ``donated`` (the sum of real amounts).
+    Amounts are never converted, so ``donated`` is given only when all of the
+    fundraiser's coded donations share one currency (``currency``); with
+    several currencies both are NULL.  ``progress_gap`` is progress minus
+    donated.  Donation lines are aggregated per fundraiser before the join.
+    """
+    real = F.col("amount").isNotNull() & ~F.isnan("amount")
+    funded = fact.where(F.col("fund_id").isNotNull())
+    per_fund = funded.groupBy("fund_id").agg(
+        row_count().alias("donations"),
+        F.count_distinct("profile_url").alias("donors_seen"),
+        F.count_distinct("currencycode").alias("_currencies"),
+        F.min("currencycode").alias("_currency"),
+        F.sum(F.when(real, F.col("amount"))).alias("_donated"),
+    )
+    single = F.col("_currencies") == 1
+    joined = dim.select("fund_id", "n_donors", "progress").join(per_fund, "fund_id", "left")
+    donated = F.when(single, F.coalesce(F.col("_donated"), F.lit(0.0)))
+    return joined.select(
+        "fund_id",
+        "n_donors",
+        F.coalesce("donors_seen", F.lit(0)).cast("bigint").alias("donors_seen"),
+        F.coalesce("donations", F.lit(0)).cast("bigint").alias("donations"),
+        "progress",
+        F.when(single, F.col("_currency")).alias("currency"),
+        donated.alias("donated"),
+        (F.col("progress") - donated).alias("progress_gap"),
+    )

@@ -58,11 +58,17 @@ def event_names(folder: DataFrame) -> DataFrame:
 
 
 def event_records(lines: DataFrame) -> DataFrame:
-    """Each record of a strict file with its extracted fund_id, or the reason it yields none."""
+    """Each record of a strict file: where it is, its candidate cell, and its id or the reason it has none.
+
+    Columns: source_file, line_no (NULL when the lines carry only a
+    first-line flag), first_line, candidate, fund_id, reason.
+    """
+    has_numbers = "line_no" in lines.columns
     first = F.col("first_line") if "first_line" in lines.columns else F.col("line_no") == 1
+    line_no = F.col("line_no") if has_numbers else F.lit(None).cast("bigint")
     candidate = last_nonblank_cell(record_text("line"))
     strict = lines.where(is_strict_event_file("source_file")).select(
-        "source_file", first.alias("first_line"), candidate.alias("candidate")
+        "source_file", line_no.alias("line_no"), first.alias("first_line"), candidate.alias("candidate")
     )
     cand = F.col("candidate")
     fund_id = list_id(cand)
@@ -73,6 +79,9 @@ def event_records(lines: DataFrame) -> DataFrame:
     )
     return strict.select(
         "source_file",
+        "line_no",
+        "first_line",
+        "candidate",
         F.when(reason.isNull(), fund_id).alias("fund_id"),
         reason.alias("reason"),
     )

@@ -495,3 +495,25 @@ REJECTED_VALUES_SQL = "SELECT column_name, raw_value, count(*) AS rows FROM (\n"
     f"SELECT '{c}' AS column_name, {c} AS raw_value FROM donations WHERE {_real(c)} AND ({rule(c)}) IS NULL"
     for c, rule in _REJECTABLE
 ) + "\n) GROUP BY column_name, raw_value"
+
+
+EVENT_FILE_RECORDS_SQL = _with(RAW_EVENT_IDS_CTE) + """
+SELECT source_file, line_no, line_no = 1 AS first_line, candidate,
+       CASE WHEN reason IS NULL THEN fund_id END AS fund_id, reason
+FROM classified_records"""
+
+FUNDRAISER_RECONCILIATION_SQL = _with(FACT_DONATIONS_CTE, KEPT_FUNDRAISERS_CTE) + """
+SELECT d.fund_id, d.n_donors,
+       coalesce(a.donors_seen, 0) AS donors_seen,
+       coalesce(a.donations, 0) AS donations,
+       d.progress,
+       CASE WHEN a.currencies = 1 THEN a.currency END AS currency,
+       CASE WHEN a.currencies = 1 THEN coalesce(a.donated, 0.0) END AS donated,
+       d.progress - CASE WHEN a.currencies = 1 THEN coalesce(a.donated, 0.0) END AS progress_gap
+FROM dim_fundraisers d
+LEFT JOIN (
+  SELECT fund_id, count(*) AS donations, count(DISTINCT profile_url) AS donors_seen,
+         count(DISTINCT currencycode) AS currencies, min(currencycode) AS currency,
+         sum(amount) FILTER (WHERE amount IS NOT NULL AND NOT isnan(amount)) AS donated
+  FROM fact_donations WHERE fund_id IS NOT NULL GROUP BY fund_id
+) a USING (fund_id)"""

@@ -120,6 +120,11 @@ def raw_event_fund_ids(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).raw_ids
 
 
+def event_file_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of every strict event file with its candidate cell and its id or rejection reason."""
+    return events.event_records(Inputs(spark, folder).event_lines)
+
+
 def event_line_rejections(spark: SparkSession, folder: str) -> DataFrame:
     """Dropped event records per file and reason."""
     return events.event_line_rejections(Inputs(spark, folder).event_lines)
@@ -324,3 +329,9 @@ def orphan_funds(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_donation_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated donation ids, exact repeats versus conflicts."""
     return donations.repeated_donation_ids(Inputs(spark, folder).fact)
+
+
+def fundraiser_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported donor counts and progress against what each fundraiser's donation lines show."""
+    i = Inputs(spark, folder)
+    return donations.fundraiser_reconciliation(i.fact, i.dim)

@@ -66,6 +66,8 @@ PAIRS = {
     "curated_null_profile": (tq.curated_null_profile, ref.CURATED_NULL_PROFILE_SQL),
     "cleaning_rejections": (tq.cleaning_rejections, ref.CLEANING_REJECTIONS_SQL),
     "rejected_values": (tq.rejected_values, ref.REJECTED_VALUES_SQL),
+    "event_file_records": (tq.event_file_records, ref.EVENT_FILE_RECORDS_SQL),
+    "fundraiser_reconciliation": (tq.fundraiser_reconciliation, ref.FUNDRAISER_RECONCILIATION_SQL),
 }
 
 
@@ -81,7 +83,7 @@ TIED_IDS_SQL = ref.KEPT_FUNDRAISERS_CTE.join(["WITH ", """
 )
 SELECT clean_id FROM (SELECT DISTINCT * EXCLUDE (rn, idx) FROM firsts) GROUP BY clean_id HAVING count(*) > 1
 """])
-KEEP_FIRST = {"dim_fundraisers", "fundraiser_text", "kept_fundraiser_lines"}
+KEEP_FIRST = {"dim_fundraisers", "fundraiser_text", "kept_fundraiser_lines", "fundraiser_reconciliation"}
 # Counts over kept lines: a tied id may count either line, so these are
 # compared only where no id is tied.
 TIE_SENSITIVE = {"cleaning_rejections", "curated_null_profile"}
