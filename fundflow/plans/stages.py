@@ -126,16 +126,21 @@ def raw_stage(
     per_file = raw_event_ids_table(
         spark, inputs.event_folder, layout.table_location(root, RAW, run_id, "event_fund_ids")
     )
-    log = spark.createDataFrame(counts, "table_name string, source_name string, row_count bigint").unionByName(
+    events_target = layout.table_location(root, RAW, run_id, "event_fund_ids")
+    log = spark.createDataFrame(
+        [(name, source, rows, layout.table_location(root, RAW, run_id, name)) for name, source, rows in counts],
+        "table_name string, source_name string, row_count bigint, target string",
+    ).unionByName(
         per_file.select(
             F.lit("event_fund_ids_raw").alias("table_name"),
             F.col("source_file").alias("source_name"),
             "row_count",
+            F.concat(F.lit(f"{events_target}/source_file="), F.col("source_file")).alias("target"),
         )
     )
     write_json_rows(log, layout.table_location(root, LOGS, run_id, "raw_parquet"))
     layout.commit(spark, root, RAW, run_id)
-    return log
+    return log.drop("target")
 
 
 def curated_tables(raw_donations: DataFrame, raw_fundraisers: DataFrame, raw_ids: DataFrame) -> dict[str, DataFrame]:
@@ -165,13 +170,13 @@ def curated_stage(
         read_raw_event_ids(spark, raw_event_ids),
     )
     counts = [
-        (name, write_parquet(df, layout.table_location(root, CURATED, run_id, name)))
+        (name, write_parquet(df, layout.table_location(root, CURATED, run_id, name)), layout.table_location(root, CURATED, run_id, name))
         for name, df in tables.items()
     ]
-    log = spark.createDataFrame(counts, "table_name string, row_count bigint")
+    log = spark.createDataFrame(counts, "table_name string, row_count bigint, path string")
     write_json_rows(log, layout.table_location(root, LOGS, run_id, "curated"))
     layout.commit(spark, root, CURATED, run_id)
-    return log
+    return log.drop("path")
 
 
 def curated_stage_from_raw_run(spark: SparkSession, root: str, run_id: str, raw_run: str | None = None) -> DataFrame:

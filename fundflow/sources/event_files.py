@@ -26,10 +26,18 @@ BYTE_ORDER_MARK = "\ufeff"
 BROADCAST_FILE_LIMIT = 100_000
 
 
-def decoded_file_name(path_or_name: Column) -> Column:
-    """The last path segment, percent-decoded ('+' is kept as a plus sign)."""
-    last = F.regexp_extract(path_or_name, r"([^/]*)\z", 1)
-    return F.url_decode(F.regexp_replace(last, r"\+", "%2B"))
+def file_name(path: Column) -> Column:
+    """The last segment of a plain path (as in the ``path`` column of binary file scans)."""
+    return F.regexp_extract(path, r"([^/]*)\z", 1)
+
+
+def decoded_file_name(uri: Column) -> Column:
+    """The last segment of a percent-encoded URI (``_metadata.file_path``, ``inputFiles()``), decoded.
+
+    A '+' in such a URI is a literal plus sign, so it is protected from the
+    form decoding that would turn it into a space.
+    """
+    return F.url_decode(F.regexp_replace(file_name(uri), r"\+", "%2B"))
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +52,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
         decoded_file_name(F.col("path")).alias("file_name"), "path"
     )
     scanned = source.select(
-        decoded_file_name(F.col("path")).alias("file_name"),
+        file_name(F.col("path")).alias("file_name"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.functions.event_records import is_strict_event_file, record_cells, record_text
-from fundflow.sources.event_files import decoded_file_name, list_folder
+from fundflow.sources.event_files import decoded_file_name, file_name, list_folder
 
 BLANK_HEADER = "__index_0"
 
@@ -24,7 +24,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
         spark.read.format("binaryFile")
         .load(path)
         .select(
-            decoded_file_name(F.col("path")).alias("file_name"),
+            file_name(F.col("path")).alias("file_name"),
             F.col("path"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").alias("modified_at"),

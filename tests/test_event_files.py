@@ -64,3 +64,11 @@ def test_folder_without_event_files(spark, scratch):
     assert read_event_lines(spark, folder).count() == 0
     files = list_folder(spark, folder)
     assert events.raw_ids_per_file(files, events.raw_event_fund_ids(read_event_lines(spark, folder))).count() == 0
+
+
+def test_file_names_with_spaces_and_signs(spark, scratch):
+    folder = write(f"{scratch}/events", {"all_San Juan+Co_fund_ids.csv": "5\n", "all_50%_fund_ids": "6\n"})
+    got = sorted((r.source_file, r.fund_id) for r in events.raw_event_fund_ids(read_event_lines(spark, folder)).collect())
+    assert got == [("all_50%_fund_ids", "6"), ("all_San Juan+Co_fund_ids.csv", "5")]
+    names = {r.file_name for r in list_folder(spark, folder).collect()}
+    assert names == {"all_San Juan+Co_fund_ids.csv", "all_50%_fund_ids"}
