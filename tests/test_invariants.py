@@ -97,3 +97,25 @@ def test_late_lines_match_brute_force(spark, table_set):
     expected = duckdb_rows(d, LATE_LINES_BRUTE_FORCE)
     actual = tq.late_donation_lines(spark, d).collect()
     assert_same_rows(actual, expected, table_set)
+
+
+def test_fact_does_not_depend_on_session_time_zone(spark):
+    """Instants (as epoch seconds) and dates of the fact table are the same in any session zone."""
+    raw = spark.read.parquet(f"{table_folder('odd')}/donations.parquet")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/Chicago", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            fact = curate.fact_donations(raw)
+            results.append(
+                fact.select(
+                    F.unix_seconds("created_at").alias("s"),
+                    F.date_format("donation_date", "yyyy-MM-dd").alias("d"),
+                    F.date_format("fundraiser_date_created", "yyyy-MM-dd").alias("f"),
+                ).collect()
+            )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert_same_rows(results[1], results[0], "Chicago")
+    assert_same_rows(results[2], results[0], "Kolkata")
