@@ -255,15 +255,15 @@ def late_donation_lines(raw_donations: DataFrame, max_lag_seconds: int = 86_400)
     do not precede each other.  A running maximum over one global order is
     computed without sending the table through one task:
 
-    1. lines are reduced to one row per index value (its latest time) and
-       grouped into buckets of consecutive index values; the bucket width is
-       about the square root of the largest index, so both the rows per
-       bucket and the number of buckets stay near the square root;
-    2. a window partitioned by bucket and ordered by index gives the latest
-       time of strictly smaller indexes inside the bucket;
+    1. lines are grouped into buckets of consecutive index values; the bucket
+       width is about the square root of the largest index, so both the
+       lines per bucket and the number of buckets stay near the square root;
+    2. a window partitioned by bucket, ordered by index, with a range frame
+       ending one index below the current one, gives the latest time of
+       strictly smaller indexes inside the bucket;
     3. a window over the one-row-per-bucket maxima carries the latest time
        of all earlier buckets;
-    4. each line is joined to the greater of the two and kept when late.
+    4. each line takes the greater of the two and is kept when late.
     """
     idx_text = F.col("__index_0")
     lines = raw_donations.where(idx_text.rlike(r"\A[0-9]+\z")).select(
@@ -272,37 +272,35 @@ def late_donation_lines(raw_donations: DataFrame, max_lag_seconds: int = 86_400)
         idx_text.cast("decimal(38,0)").alias("_idx"),
         offset_timestamp("created_at").alias("created_at"),
     )
-    largest = lines.agg(F.max("_idx")).first()[0]
-    width = max(MIN_BUCKET_WIDTH, math.isqrt(int(largest or 0)) + 1)
-    secs = F.unix_seconds(F.col("created_at"))
-    lines = lines.withColumn("_secs", secs).withColumn(
-        "_bucket", F.floor(F.col("_idx") / F.lit(width)).cast("decimal(38,0)")
+    largest = int(lines.agg(F.max("_idx")).first()[0] or 0)
+    width = max(MIN_BUCKET_WIDTH, math.isqrt(largest) + 1)
+    if largest < 2**63:
+        # Indexes that fit a bigint sort and compare much faster as one.
+        lines = lines.withColumn("_idx", F.col("_idx").cast("bigint"))
+    # Lines without a time neither count towards a maximum nor can be late.
+    lines = (
+        lines.withColumn("_secs", F.unix_seconds(F.col("created_at")))
+        .where(F.col("_secs").isNotNull())
+        .withColumn("_bucket", F.floor(F.col("_idx") / F.lit(width)))
     )
-    # Latest time per index value, then per bucket.
-    per_index = lines.groupBy("_bucket", "_idx").agg(F.max("_secs").alias("_idx_max"))
-    per_bucket = per_index.groupBy("_bucket").agg(F.max("_idx_max").alias("_bucket_max"))
-    carried = per_bucket.select(
-        "_bucket",
-        F.max("_bucket_max")
-        .over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before_bucket"),
+    earlier_in_bucket = (
+        Window.partitionBy("_bucket").orderBy("_idx").rangeBetween(Window.unboundedPreceding, -1)
     )
-    # Running maximum of strictly smaller indexes inside a bucket, over one row per index.
-    within = per_index.select(
-        "_bucket",
-        "_idx",
-        F.max("_idx_max")
-        .over(Window.partitionBy("_bucket").orderBy("_idx").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before_in_bucket"),
-    )
-    before = within.join(carried, "_bucket").select(
-        "_idx",
-        F.greatest("_before_in_bucket", "_before_bucket").alias("_latest_before"),
+    within = lines.withColumn("_before_in_bucket", F.max("_secs").over(earlier_in_bucket))
+    carried = (
+        lines.groupBy("_bucket")
+        .agg(F.max("_secs").alias("_bucket_max"))
+        .select(
+            "_bucket",
+            F.max("_bucket_max")
+            .over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+            .alias("_before_bucket"),
+        )
     )
-    lag = F.col("_latest_before") - F.col("_secs")
+    latest_before = F.greatest("_before_in_bucket", "_before_bucket")
+    lag = latest_before - F.col("_secs")
     return (
-        lines.where(F.col("_secs").isNotNull())
-        .join(before, "_idx")
+        within.join(carried, "_bucket")
         .where(lag > F.lit(max_lag_seconds))
         .select("__index_0", "donation_id", "created_at", lag.cast("bigint").alias("lag_seconds"))
     )
