@@ -34,33 +34,22 @@ def has_record(ids: DataFrame, dim: DataFrame, name: str = "has_record") -> Data
 
 
 def fund_donation_summary(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """Per non-null fund_id: rows, distinct donors and currencies, created_at span, and has_record."""
-    funded = fact.where(F.col("fund_id").isNotNull())
-    totals = funded.groupBy("fund_id").agg(
-        row_count().alias("donations"),
-        F.min("created_at").alias("first_created_at"),
-        F.max("created_at").alias("last_created_at"),
-    )
-    donors = (
-        funded.where(F.col("profile_url").isNotNull())
-        .select("fund_id", "profile_url").distinct()
-        .groupBy("fund_id").agg(row_count().alias("donors"))
-    )
-    currencies = (
-        funded.where(F.col("currencycode").isNotNull())
-        .select("fund_id", "currencycode").distinct()
-        .groupBy("fund_id").agg(row_count().alias("currencies"))
-    )
+    """Per non-null fund_id: rows, distinct donors and currencies, created_at span, and has_record.
+
+    One aggregation: Spark expands the two distinct counts and first
+    aggregates over (fund_id, donor) and (fund_id, currency) pairs, combined
+    map-side, so a fundraiser with a huge share of donations is reduced
+    before any shuffle.
+    """
     summary = (
-        totals.join(donors, "fund_id", "left")
-        .join(currencies, "fund_id", "left")
-        .select(
-            "fund_id",
-            "donations",
-            F.coalesce("donors", F.lit(0)).cast("bigint").alias("donors"),
-            F.coalesce("currencies", F.lit(0)).cast("bigint").alias("currencies"),
-            "first_created_at",
-            "last_created_at",
+        fact.where(F.col("fund_id").isNotNull())
+        .groupBy("fund_id")
+        .agg(
+            row_count().alias("donations"),
+            F.count_distinct("profile_url").alias("donors"),
+            F.count_distinct("currencycode").alias("currencies"),
+            F.min("created_at").alias("first_created_at"),
+            F.max("created_at").alias("last_created_at"),
         )
     )
     return has_record(summary, dim)
