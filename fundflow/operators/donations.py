@@ -87,31 +87,39 @@ def approx_distinct_donors_per_fund(
 ) -> DataFrame:
     """Distinct donors per fund_id, estimated within ``relative_error`` for every row.
 
-    Each fundraiser gets a HyperLogLog++ sketch (``approx_count_distinct``):
-    fixed size per group, merged map-side, so no donor set is materialized.
-    The sketch's relative standard deviation is set to a fifth of
-    ``relative_error`` (2^14 registers for 5%), which keeps large groups
-    within the bound by a wide margin.  Small groups are where a sketch can
-    miss by one donor (one register collision), which is already more than 5%
-    of a handful, so groups the sketch puts below ``exact_below`` are counted
-    exactly: their distinct (fund, donor) pairs are deduplicated (combined
-    map-side) and counted.  That exact pass only touches small fundraisers,
-    whose rows are few by definition.
+    Fundraisers with at least ``exact_below`` donor rows get a HyperLogLog++
+    sketch (``approx_count_distinct``): fixed size per group, merged
+    map-side, so no donor set is materialized.  Its relative standard
+    deviation is a fifth of ``relative_error`` (2^14 registers for 5%), which
+    keeps estimates of ``exact_below`` or more well inside the bound.  A
+    sketch can miss a small count by one donor (a register collision), which
+    is already more than 5% of a handful, and a sketch per tiny fundraiser
+    would cost far more memory than its rows; so fundraisers with fewer rows,
+    or whose sketch says fewer than ``exact_below`` donors, are counted
+    exactly from their distinct (fund, donor) pairs, deduplicated map-side.
+    Neither path gathers a large fundraiser's donors in one place.
     """
     rsd = max(relative_error / 5.0, 0.005)
     donors = fact.where(F.col("fund_id").isNotNull() & F.col("profile_url").isNotNull()).select(
         "fund_id", "profile_url"
     )
-    sketched = donors.groupBy("fund_id").agg(F.approx_count_distinct("profile_url", rsd).alias("_estimate"))
-    small = sketched.where(F.col("_estimate") < exact_below).select("fund_id")
+    many_rows = (
+        donors.groupBy("fund_id").agg(row_count().alias("_rows")).where(F.col("_rows") >= exact_below).select("fund_id")
+    )
+    trusted = (
+        donors.join(many_rows, "fund_id", "left_semi")
+        .groupBy("fund_id")
+        .agg(F.approx_count_distinct("profile_url", rsd).alias("_estimate"))
+        .where(F.col("_estimate") >= exact_below)
+    )
     exact = (
-        donors.join(small, "fund_id", "left_semi")
+        donors.join(trusted.select("fund_id"), "fund_id", "left_anti")
         .distinct()
         .groupBy("fund_id")
-        .agg(row_count().alias("_exact"))
+        .agg(row_count().alias("_estimate"))
     )
-    return sketched.join(exact, "fund_id", "left").select(
-        "fund_id", F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double").alias("donors_estimate")
+    return trusted.unionByName(exact).select(
+        "fund_id", F.col("_estimate").cast("double").alias("donors_estimate")
     )
 
 
