@@ -16,6 +16,12 @@ from fundflow.operators.curate import fact_donations
 from fundflow.schemas import RAW_DONATIONS
 from fundflow.sources.csv_exports import UNQUOTED_EMPTY
 
+# Spark's file source skips files older than maxFileAge (relative to the
+# newest file seen) after its first batch; a file that arrives with an old
+# modification time must still be read, so the age limit is effectively off.
+# The source then remembers every file name it has read: one entry per file.
+KEEP_EVERY_FILE = "36500d"
+
 
 def donation_stream(spark: SparkSession, folder: str, *, max_files_per_trigger: int = 1) -> DataFrame:
     """Streaming fact rows of the donation CSV files arriving in ``folder``."""
@@ -35,6 +41,7 @@ def donation_stream(spark: SparkSession, folder: str, *, max_files_per_trigger:
             ignoreTrailingWhiteSpace=False,
             mode="FAILFAST",
             maxFilesPerTrigger=max_files_per_trigger,
+            maxFileAge=KEEP_EVERY_FILE,
         )
         .csv(folder)
     )

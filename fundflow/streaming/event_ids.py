@@ -19,6 +19,12 @@ from fundflow.functions.event_records import is_strict_event_file
 from fundflow.operators.events import raw_event_fund_ids
 from fundflow.sources.event_files import decoded_file_name
 
+# Spark's file source skips files older than maxFileAge (relative to the
+# newest file seen) after its first batch; a file that arrives with an old
+# modification time must still be read, so the age limit is effectively off.
+# The source then remembers every file name it has read: one entry per file.
+KEEP_EVERY_FILE = "36500d"
+
 
 def file_lines(files: DataFrame) -> DataFrame:
     """Lines of whole-file rows (``source_file``, ``text``) with line numbers from 1.
@@ -40,6 +46,7 @@ def event_id_stream(spark: SparkSession, folder: str, *, max_files_per_trigger:
         .option("wholetext", "true")
         .option("pathGlobFilter", "all_*fund_ids*")
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", KEEP_EVERY_FILE)
         .load(folder)
         .select(decoded_file_name(F.col("_metadata.file_path")).alias("source_file"), F.col("value").alias("text"))
         .where(is_strict_event_file("source_file"))
