@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from fundflow.functions import clean
 
 
+# Every cell value below is made up for the test.
+
+
 def apply(spark, rule, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     return [r[0] for r in df.select(rule(F.col("v"))).collect()]

@@ -7,6 +7,7 @@ import os
 from fundflow.operators import events
 from fundflow.sources.event_files import list_folder, read_event_lines
 
+# Made-up event files for the test.
 FILES = {
     # A byte-order mark before a lone id on line 1: the id cell is not digits, so it is dropped.
     "all_Bom_fund_ids.csv": "\ufeff12\n13\n",

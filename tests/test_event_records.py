@@ -47,6 +47,7 @@ def test_header_last_cell_suffix_and_junk(spark):
     assert [r.fund_id for r in events.raw_event_fund_ids(df).collect()] == ["123", "456"]
 
 
+# Made-up event file lines for the test, malformed ones included.
 @pytest.mark.parametrize(
     "lines, expected",
     [

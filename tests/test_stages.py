@@ -110,7 +110,7 @@ def test_lenient_raw_ingest_quarantines_ragged_records(spark, scratch):
     folder = f"{scratch}/in"
     os.makedirs(folder)
     with open(f"{folder}/donations.csv", "w", encoding="utf-8") as f:
-        # Made-up rows for the test: the second data line lacks its last cell.
+        # Made-up rows for the test: the appended line lacks its last cell.
         f.write(DONATIONS_CSV + "3,1004,5.0,False,False,2019-09-03T10:00:00-05:00,B,,true,USD,8,12\n")
     root, run = f"{scratch}/out", layout.new_run_id()
     with pytest.raises(Exception):
