@@ -128,3 +128,16 @@ def test_command_line_runs_all_stages(spark, scratch):
           "--events", inputs.event_folder, "--root", root])
     main(["validate", "--root", root])
     assert layout.latest_run(spark, root, stages.REPORTS) > layout.latest_run(spark, root, stages.CURATED)
+
+
+def test_validation_fails_when_a_curated_table_is_missing(spark, scratch):
+    inputs = make_inputs(f"{scratch}/in")
+    root = f"{scratch}/out"
+    stages.raw_stage(spark, inputs, root, layout.new_run_id())
+    with pytest.raises(Exception):
+        stages.validation_stage(spark, root, layout.new_run_id(), curated_run="no-such-run")
+
+
+def test_reading_curated_tables_needs_a_committed_run(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        stages.read_curated(spark, f"{scratch}/empty")
