@@ -1,0 +1,18 @@
+"""Intermediate tables of multi-step jobs, kept in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from fundflow.session import new_work_folder
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as a table stored in the shared checkpoint folder.
+
+    Later steps read the stored rows, so a lost executor costs only its own
+    running tasks and no step is computed twice.
+    """
+    path = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
