@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundflow.llm.word_encoder import groups
+
 #: Characters of labelled text that each language's automaton holds, and the most taken from one document.
 SAMPLE_CHARS = 40_000
 DOCUMENT_CHARS = 1_000
@@ -211,16 +213,7 @@ def predicted_languages(docs: DataFrame, parser: CrossParser) -> DataFrame:
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        rows: list[tuple[str, float]] = []
-        group: list[str] = []
-        size = 0
-        for text in texts:
-            group.append(text)
-            size += len(text)
-            if size >= LOCKSTEP_CHARS:
-                rows += _judge(shared.value, group)
-                group, size = [], 0
-        rows += _judge(shared.value, group) if group else []
+        rows = [row for group in groups(texts, LOCKSTEP_CHARS) for row in _judge(shared.value, group)]
         return pd.DataFrame(rows, columns=["lang_pred", "score"])
 
     return docs.select("doc_id", predict(F.coalesce("text", F.lit(""))).alias("found")).select("doc_id", "found.*")

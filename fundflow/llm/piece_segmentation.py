@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from fundflow.llm.word_encoder import ChunkMemory
+from fundflow.llm.word_encoder import ChunkMemory, groups
 
 #: Stands for a blank within pieces.
 BLANK = "▁"
@@ -204,9 +204,10 @@ def encoded(docs: DataFrame, model_file: str) -> DataFrame:
 
     @F.pandas_udf("n_pieces long, pieces array<int>, decoded string")
     def encode(texts: pd.Series) -> pd.DataFrame:
-        own = segmenter(model_file)
-        ids, ends = own.encode(texts.tolist())
-        parts = np.split(ids.astype(np.int32), ends[:-1])
+        own, parts = segmenter(model_file), []
+        for group in groups(texts):
+            ids, ends = own.encode(group)
+            parts += np.split(ids.astype(np.int32), ends[:-1])
         return pd.DataFrame({"n_pieces": [len(p) for p in parts], "pieces": parts, "decoded": [own.decode(p) for p in parts]})
 
     return docs.select("doc_id", encode(F.coalesce("text", F.lit(""))).alias("found")).select("doc_id", "found.*")

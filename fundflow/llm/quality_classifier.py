@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundflow.llm.word_encoder import groups
+
 #: Learned vectors (a power of two), numbers in each, and lengths of the character n-grams.
 BUCKETS = 1 << 17
 DIMENSIONS = 8
@@ -156,17 +158,8 @@ def scored(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        out: list[np.ndarray] = []
-        group: list[str] = []
-        size = 0
-        for text in texts:
-            group.append(text)
-            size += len(text)
-            if size >= GROUP_CHARS:
-                out.append(shared.value.scores(group))
-                group, size = [], 0
-        out.append(shared.value.scores(group))
-        return pd.Series(np.concatenate(out))
+        found = [shared.value.scores(group) for group in groups(texts, GROUP_CHARS)]
+        return pd.Series(np.concatenate([np.zeros(0), *found]))
 
     return docs.select(F.struct("*").alias("doc"), score(F.coalesce("text", F.lit(""))).alias("score"))
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.llm.storage import written
-from fundflow.llm.word_encoder import word_encoder
+from fundflow.llm.word_encoder import groups, word_encoder
 
 #: Tokens indexed together; a single longer document makes a shard of its own.
 SHARD_TOKENS = 4_000_000
@@ -37,10 +37,12 @@ def tokenised(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        ids, ends = word_encoder(tokenizer_file).encode(texts.tolist())
-        data, close = ids.tobytes(), end_id.to_bytes(4, "little")
-        starts = [0, *(4 * ends[:-1]).tolist()]
-        return pd.Series([data[a:b] + close for a, b in zip(starts, (4 * ends).tolist(), strict=True)])
+        out, close = [], end_id.to_bytes(4, "little")
+        for group in groups(texts):
+            ids, ends = word_encoder(tokenizer_file).encode(group)
+            data, stops = ids.tobytes(), (4 * ends).tolist()
+            out += [data[a:b] + close for a, b in zip([0, *stops], stops, strict=False)]
+        return pd.Series(out)
 
     return docs.select("doc_id", encode(F.coalesce("text", F.lit(""))).alias("ids"))
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fundflow.llm.word_encoder import load_tokenizer, word_encoder
+from fundflow.llm.word_encoder import groups, load_tokenizer, word_encoder
 
 #: Texts longer than this are encoded in chunks of this many characters.
 CHUNK_CHARS = 32_768
@@ -98,7 +98,8 @@ def n_tokens(text: Column, tokenizer_file: str, chunk_chars: int, overlap_chars:
         tokenizer, encoder = load_tokenizer(tokenizer_file), word_encoder(tokenizer_file)
         long = texts.str.len() > chunk_chars
         out = np.zeros(len(texts), dtype=np.int64)
-        out[~long] = np.diff(encoder.encode(texts[~long].tolist())[1], prepend=0)
+        counts = [np.diff(encoder.encode(group)[1], prepend=0) for group in groups(texts[~long])]
+        out[~long] = np.concatenate([out[:0], *counts])
         out[long] = [len(encode_in_chunks(tokenizer, t, chunk_chars, overlap_chars)) for t in texts[long]]
         return pd.Series(out)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -19,11 +19,27 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words remembered per worker: those it meets first, among them all frequent ones.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
+#: Characters encoded together, which bounds the memory of one call.
+GROUP_CHARS = 6_000_000
 #: Stands between words that are encoded in one call; one token, found in no word without it.
 MARK = "\x00"
 
 
+def groups(texts: Sequence[str], chars: int = GROUP_CHARS) -> Iterator[list[str]]:
+    """``texts`` in order, in groups of about ``chars`` characters; a longer text is a group of its own."""
+    group: list[str] = []
+    size = 0
+    for text in texts:
+        if group and size + len(text) > chars:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group
+
+
 @lru_cache(maxsize=4)
 def load_tokenizer(path: str) -> Tokenizer:
     """The tokenizer stored at ``path``, without truncation or padding."""
