@@ -67,7 +67,7 @@ def term_statistics(tokens: DataFrame) -> TermStatistics:
                     seen = np.concatenate([seen, np.zeros(found.max() + 1 - len(seen), dtype=np.int64)])
                 here = np.zeros(len(seen), dtype=bool)
                 here[found] = True
-                seen += here
+                seen[np.flatnonzero(here)] += 1
         used = np.flatnonzero(seen)
         yield pd.DataFrame({"term": used, "docs": seen[used]})
 

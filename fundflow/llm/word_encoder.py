@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
@@ -19,9 +20,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words remembered per worker: those it meets first, among them all frequent ones.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 700_000
 #: Characters encoded together, which bounds the memory of one call.
-GROUP_CHARS = 6_000_000
+GROUP_CHARS = 3_000_000
 #: Stands between words that are encoded in one call; one token, found in no word without it.
 MARK = "\x00"
 
@@ -111,6 +112,10 @@ class WordEncoder(ChunkMemory):
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         mark = self.tokenizer.encode(f"a {MARK} a", add_special_tokens=False).ids if self.by_word else []
         self.mark = mark[1] if len(mark) == 3 else None
+        # Lower-case ASCII letters reach the model as they are, so words of them can skip the steps before it.
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        whole = self.tokenizer.encode(letters, add_special_tokens=False).ids
+        self.skips_ahead = self.by_word and whole == [t.id for t in self.tokenizer.model.tokenize(letters)]
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and where each text's ids end."""
@@ -142,6 +147,11 @@ class WordEncoder(ChunkMemory):
     def encode_chunks(self, new: list[str]) -> dict[str, bytes]:
         """The ids of each of the ``new`` words."""
         out: dict[str, bytes] = {}
+        if self.skips_ahead:
+            tokenize = self.tokenizer.model.tokenize
+            plain = [w for w in new if w.isascii() and w.isalpha() and w.islower()]
+            out = {w: array("I", [t.id for t in tokenize(w)]).tobytes() for w in plain}
+            new = [w for w in new if w not in out]
         single = [w for w in new if MARK in w or self.mark is None]
         for word, ids in zip(single, self._library(single), strict=True):
             out[word] = ids.tobytes()
