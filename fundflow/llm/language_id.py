@@ -97,8 +97,12 @@ class CrossParser:
         tables, roots, offset = [], [], 0
         for text in samples.values():
             to = suffix_automaton([symbol.get(c, OTHER) for c in text], width)
+            # A symbol that the sample lacks is a phrase of its own: after it, in the added last state, another begins.
+            first = np.where(to[0] == 0, len(to), to[0])
+            to = np.vstack([to, np.zeros((1, width), dtype=np.int64)])
             restart = to == 0
-            rows = np.where(restart, to[0], to) * width + offset
+            rows = np.where(restart, first, to) * width + offset
+            restart[0] = False
             tables.append(2 * rows + restart)
             roots.append(offset)
             offset += to.size
