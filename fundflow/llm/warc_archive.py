@@ -242,7 +242,8 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
                         rows, size = [], 0
                 yield _records(rows)
 
-    return files.select("file").repartition("file").mapInPandas(read, RECORDS)
+    # A fixed number of partitions: the list is short, but what it names is not.
+    return files.select("file").repartition(max(files.count(), 1)).mapInPandas(read, RECORDS)
 
 
 RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
