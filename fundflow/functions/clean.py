@@ -20,7 +20,7 @@ WHOLE_OR_DECIMAL = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)\z"
 ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 OFFSET_TIMESTAMP = (
     r"\A([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[T ]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
-    r"([+-])([0-9]{2}):?([0-9]{2})?\z"
+    r"([+-])([0-9]{2})(?::?([0-9]{2}))?\z"
 )
 # The common shape of OFFSET_TIMESTAMP (two-digit fields), rewritten to
 # 'YYYY-MM-DD HH:MM:SS+HH:MM' with one replacement.

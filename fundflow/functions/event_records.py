@@ -57,6 +57,15 @@ def event_id_from_file_name(name: ColumnOrName) -> Column:
     return F.regexp_replace(n, r"_fund_ids\z", "")
 
 
+def listed_files(source_files: Column) -> Column:
+    """The file names that a membership row's ``source_files`` joins with semicolons.
+
+    Names may hold semicolons themselves, so a name ends only where its
+    ending is followed by the beginning of another.
+    """
+    return F.split(source_files, r"(?:(?<=fund_ids)|(?<=fund_ids\.csv));(?=all_)")
+
+
 def event_name(event_id: ColumnOrName) -> Column:
     """The event id with every '_' turned into a space."""
     return F.translate(_col(event_id), "_", " ")

@@ -6,8 +6,10 @@ cleaned fundraiser id: the line with the smallest numeric ``__index_0``, lines
 without a numeric index last.  Keep-first is an aggregation of
 ``min(struct(order key, values))``, which Spark combines map-side before the
 shuffle, so a fundraiser exported many times never piles its lines into one
-task.  The order key ends in two 64-bit hashes of the whole raw line, so ties
-are broken the same way in every table built from the same lines.
+task.  Ties are broken by a hash of the narrow columns and then, only where
+text is kept, by hashes of the long ones.  Lines still tied for the dimension
+are equal in all it holds, so both tables agree on one line, and the dimension
+never reads the long text.
 """
 
 from __future__ import annotations
@@ -80,26 +82,31 @@ def text_columns() -> list[Column]:
     ]
 
 
-def line_order() -> Column:
-    """Sort key of a raw fundraiser line: numeric __index_0 first (NULL and text last), then line hashes."""
+#: Columns that only the text table holds.
+TEXT_SOURCES = ("title", "description", "length", "url", "organizer_name")
+
+
+def line_order(with_text: bool = False) -> Column:
+    """Sort key of a raw fundraiser line: numeric __index_0 first (NULL and text last), then hashes of the line."""
     idx = parse_whole_number("__index_0")
-    cols = [F.col(c) for c in FUNDRAISER_COLUMNS]
-    return F.struct(
+    narrow = [F.col(c) for c in FUNDRAISER_COLUMNS if c not in TEXT_SOURCES]
+    key = [
         idx.isNull().alias("index_missing"),
         idx.alias("index"),
-        F.xxhash64(*cols).alias("line_hash"),
-        F.xxhash64(*reversed(cols)).alias("line_hash2"),
-    )
+        F.xxhash64(*narrow).alias("line_hash"),
+        F.xxhash64(*reversed(narrow)).alias("line_hash2"),
+    ]
+    return F.struct(*key, F.xxhash64(*TEXT_SOURCES).alias("text_hash")) if with_text else F.struct(*key)
 
 
-def keep_first(raw_fundraisers: DataFrame, columns: list[Column]) -> DataFrame:
+def keep_first(raw_fundraisers: DataFrame, columns: list[Column], with_text: bool = True) -> DataFrame:
     """For each non-null cleaned fund_id, the given columns of its first export line.
 
     Returns ``fund_id``, the kept line's order key as ``_order``, then ``columns``.
     """
     keyed = raw_fundraisers.select(
         clean_fund_id("fund_id").alias("fund_id"),
-        F.struct(line_order().alias(ORDER), *columns).alias("_line"),
+        F.struct(line_order(with_text).alias(ORDER), *columns).alias("_line"),
     ).where(F.col("fund_id").isNotNull())
     kept = keyed.groupBy("fund_id").agg(F.min("_line").alias("_line"))
     return kept.select("fund_id", "_line.*")
@@ -107,7 +114,7 @@ def keep_first(raw_fundraisers: DataFrame, columns: list[Column]) -> DataFrame:
 
 def dim_fundraisers(raw_fundraisers: DataFrame) -> DataFrame:
     """One row per cleaned fundraiser id with typed attributes, from its first export line."""
-    return keep_first(raw_fundraisers, dim_columns()).drop(ORDER)
+    return keep_first(raw_fundraisers, dim_columns(), with_text=False).drop(ORDER)
 
 
 def fundraiser_text(raw_fundraisers: DataFrame) -> DataFrame:

@@ -8,8 +8,6 @@ distinct (group, value) pairs, which Spark also combines map-side.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,45 +80,16 @@ def currency_mix_per_fund(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_donors_per_fund(
-    fact: DataFrame, relative_error: float = 0.05, exact_below: int = 1_000
-) -> DataFrame:
-    """Distinct donors per fund_id, estimated within ``relative_error`` for every row.
-
-    Fundraisers with at least ``exact_below`` donor rows get a HyperLogLog++
-    sketch (``approx_count_distinct``): fixed size per group, merged
-    map-side, so no donor set is materialized.  Its relative standard
-    deviation is a fifth of ``relative_error`` (2^14 registers for 5%), which
-    keeps estimates of ``exact_below`` or more well inside the bound.  A
-    sketch can miss a small count by one donor (a register collision), which
-    is already more than 5% of a handful, and a sketch per tiny fundraiser
-    would cost far more memory than its rows; so fundraisers with fewer rows,
-    or whose sketch says fewer than ``exact_below`` donors, are counted
-    exactly from their distinct (fund, donor) pairs, deduplicated map-side.
-    Neither path gathers a large fundraiser's donors in one place.
+def approx_distinct_donors_per_fund(fact: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """Distinct donors per fund_id, estimated from one HyperLogLog sketch per fundraiser.
+
+    A sketch has 2^``lg_registers`` registers at most, whatever the number of
+    donors, and small sets are kept as they are.  With the default the
+    standard error is below 1%.  Sketches are built and merged map-side.
     """
-    rsd = max(relative_error / 5.0, 0.005)
-    donors = fact.where(F.col("fund_id").isNotNull() & F.col("profile_url").isNotNull()).select(
-        "fund_id", "profile_url"
-    )
-    many_rows = (
-        donors.groupBy("fund_id").agg(row_count().alias("_rows")).where(F.col("_rows") >= exact_below).select("fund_id")
-    )
-    trusted = (
-        donors.join(many_rows, "fund_id", "left_semi")
-        .groupBy("fund_id")
-        .agg(F.approx_count_distinct("profile_url", rsd).alias("_estimate"))
-        .where(F.col("_estimate") >= exact_below)
-    )
-    exact = (
-        donors.join(trusted.select("fund_id"), "fund_id", "left_anti")
-        .distinct()
-        .groupBy("fund_id")
-        .agg(row_count().alias("_estimate"))
-    )
-    return trusted.unionByName(exact).select(
-        "fund_id", F.col("_estimate").cast("double").alias("donors_estimate")
-    )
+    donors = fact.where(F.col("fund_id").isNotNull() & F.col("profile_url").isNotNull())
+    sketch = F.hll_sketch_agg("profile_url", F.lit(lg_registers))
+    return donors.groupBy("fund_id").agg(F.hll_sketch_estimate(sketch).cast("double").alias("donors_estimate"))
 
 
 def fund_currency_totals(fact: DataFrame) -> DataFrame:
@@ -238,64 +207,49 @@ def orphan_funds(fact: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def repeated_donation_ids(fact: DataFrame) -> DataFrame:
-    """donation_ids on several fact rows: rows, and distinct whole rows (NULL = NULL, NaN = NaN)."""
+    """donation_ids on several fact rows: rows, and distinct whole rows (NULL = NULL, NaN = NaN).
+
+    Repeated ids are found from the ids alone; only their rows are compared.
+    """
     ided = fact.where(F.col("donation_id").isNotNull())
     rows = ided.groupBy("donation_id").agg(row_count().alias("rows")).where(F.col("rows") > 1)
-    distinct_rows = ided.distinct().groupBy("donation_id").agg(row_count().alias("distinct_rows"))
+    candidates = ided.join(rows.select("donation_id"), "donation_id", "left_semi")
+    distinct_rows = candidates.distinct().groupBy("donation_id").agg(row_count().alias("distinct_rows"))
     return rows.join(distinct_rows, "donation_id").select("donation_id", "rows", "distinct_rows")
 
 
 def late_donation_lines(raw_donations: DataFrame, max_lag_seconds: int = 86_400) -> DataFrame:
     """Export lines whose time is more than ``max_lag_seconds`` before the latest earlier line's time.
 
-    "Earlier" means a smaller numeric ``__index_0``; lines sharing an index
-    do not precede each other.  A running maximum over one global order is
-    computed without sending the table through one task:
+    "Earlier" means a smaller ``__index_0``, read as a number of any length;
+    lines sharing an index do not precede each other.  A running maximum over
+    one global order is computed without sending the table through one task:
 
-    1. lines are grouped into buckets of consecutive index values; the bucket
-       width is about the square root of the largest index, so both the
-       lines per bucket and the number of buckets stay near the square root;
-    2. a window partitioned by bucket, ordered by index, with a range frame
-       ending one index below the current one, gives the latest time of
-       strictly smaller indexes inside the bucket;
+    1. a line's bucket is its index without leading zeros and the last six
+       digits, so a bucket spans a million numbers wherever it lies;
+    2. a window partitioned by bucket, ordered by the last six digits, with a
+       range frame ending one below the current line's, gives the latest time
+       of strictly smaller indexes inside the bucket;
     3. a window over the one-row-per-bucket maxima carries the latest time
-       of all earlier buckets;
+       of all earlier buckets, shorter ones first, then by their digits;
     4. each line takes the greater of the two and is kept when late.
     """
-    idx_text = F.col("__index_0")
-    lines = raw_donations.where(idx_text.rlike(r"\A[0-9]+\z")).select(
-        idx_text.alias("__index_0"),
-        F.col("donation_id"),
-        idx_text.cast("decimal(38,0)").alias("_idx"),
+    index = F.regexp_replace("__index_0", r"\A0+(?=[0-9])", "")
+    lines = raw_donations.where(F.col("__index_0").rlike(r"\A[0-9]+\z")).select(
+        "__index_0",
+        "donation_id",
         offset_timestamp("created_at").alias("created_at"),
+        F.regexp_replace(index, r"[0-9]{1,6}\z", "").alias("_bucket"),
+        F.regexp_extract(index, r"([0-9]{1,6})\z", 1).cast("int").alias("_within"),
     )
-    largest = int(lines.agg(F.max("_idx")).first()[0] or 0)
-    width = max(MIN_BUCKET_WIDTH, math.isqrt(largest) + 1)
-    if largest < 2**63:
-        # Indexes that fit a bigint sort and compare much faster as one.
-        lines = lines.withColumn("_idx", F.col("_idx").cast("bigint"))
     # Lines without a time neither count towards a maximum nor can be late.
-    lines = (
-        lines.withColumn("_secs", F.unix_seconds(F.col("created_at")))
-        .where(F.col("_secs").isNotNull())
-        .withColumn("_bucket", F.floor(F.col("_idx") / F.lit(width)))
-    )
-    earlier_in_bucket = (
-        Window.partitionBy("_bucket").orderBy("_idx").rangeBetween(Window.unboundedPreceding, -1)
-    )
+    lines = lines.withColumn("_secs", F.unix_seconds("created_at")).where(F.col("_secs").isNotNull())
+    earlier_in_bucket = Window.partitionBy("_bucket").orderBy("_within").rangeBetween(Window.unboundedPreceding, -1)
     within = lines.withColumn("_before_in_bucket", F.max("_secs").over(earlier_in_bucket))
-    carried = (
-        lines.groupBy("_bucket")
-        .agg(F.max("_secs").alias("_bucket_max"))
-        .select(
-            "_bucket",
-            F.max("_bucket_max")
-            .over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
-            .alias("_before_bucket"),
-        )
-    )
-    latest_before = F.greatest("_before_in_bucket", "_before_bucket")
-    lag = latest_before - F.col("_secs")
+    earlier_buckets = Window.orderBy(F.length("_bucket"), "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    maxima = lines.groupBy("_bucket").agg(F.max("_secs").alias("_bucket_max"))
+    carried = maxima.select("_bucket", F.max("_bucket_max").over(earlier_buckets).alias("_before_bucket"))
+    lag = F.greatest("_before_in_bucket", "_before_bucket") - F.col("_secs")
     return (
         within.join(carried, "_bucket")
         .where(lag > F.lit(max_lag_seconds))
@@ -303,10 +257,6 @@ def late_donation_lines(raw_donations: DataFrame, max_lag_seconds: int = 86_400)
     )
 
 
-# Smallest index range per bucket for the running maximum of late_donation_lines.
-MIN_BUCKET_WIDTH = 1_000
-
-
 def fundraiser_reconciliation(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Compare each fundraiser's exported totals with what its donation lines show.
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundflow.functions.event_records import listed_files
+
 
 def row_count():
     """Row count aggregate."""
@@ -105,7 +107,7 @@ def event_summary(membership: DataFrame, dim: DataFrame, fact: DataFrame) -> Dat
         fact.where(F.col("fund_id").isNotNull()).groupBy("fund_id").agg(row_count().alias("_donations"))
     )
     members = (
-        membership.select("event_id", "fund_id", F.split("source_files", ";").alias("_files"))
+        membership.select("event_id", "fund_id", listed_files(F.col("source_files")).alias("_files"))
         .join(known, "fund_id", "left")
         .join(per_fund_donations, "fund_id", "left")
     )
@@ -116,7 +118,7 @@ def event_summary(membership: DataFrame, dim: DataFrame, fact: DataFrame) -> Dat
         F.coalesce(F.sum("_donations"), F.lit(0)).cast("bigint").alias("donations"),
     )
     files = (
-        membership.select("event_id", F.explode(F.split("source_files", ";")).alias("_file"))
+        membership.select("event_id", F.explode(listed_files(F.col("source_files"))).alias("_file"))
         .distinct()
         .groupBy("event_id")
         .agg(row_count().alias("files"))

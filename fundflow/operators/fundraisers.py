@@ -17,13 +17,13 @@ def row_count():
 def raw_fundraiser_versions(raw_fundraisers: DataFrame) -> DataFrame:
     """Cleaned ids on several export lines: lines, distinct whole lines, distinct raw id spellings.
 
-    Distinct lines are counted by reducing to distinct (id, line) pairs
-    first, which Spark combines map-side.
+    Ids on several lines are found first, and only their lines are compared.
     """
     keyed = raw_fundraisers.select(
         clean_fund_id("fund_id").alias("_id"), *[F.col(c) for c in FUNDRAISER_COLUMNS]
     ).where(F.col("_id").isNotNull())
     lines = keyed.groupBy("_id").agg(row_count().alias("lines")).where(F.col("lines") > 1)
+    keyed = keyed.join(lines.select("_id"), "_id", "left_semi")
     distinct_lines = keyed.distinct().groupBy("_id").agg(row_count().alias("distinct_lines"))
     spellings = (
         keyed.select("_id", "fund_id").distinct().groupBy("_id").agg(row_count().alias("spellings"))

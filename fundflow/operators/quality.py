@@ -260,12 +260,18 @@ def rejected_values(raw_donations: DataFrame) -> DataFrame:
 
 
 def exact_repeats(raw: DataFrame) -> DataFrame:
-    """Lines, distinct lines (all columns, NULL equal to NULL) and surplus repeated lines."""
-    distinct = raw.distinct().agg(_rows("distinct_lines"))
-    total = raw.agg(_rows("lines"))
+    """Lines, distinct lines (all columns, NULL equal to NULL) and surplus repeated lines.
+
+    Only lines that share a 64-bit hash with another are compared in full.
+    """
+    hashed = raw.withColumn("_hash", F.xxhash64(*raw.columns))
+    groups = hashed.groupBy("_hash").agg(_rows("_rows"))
+    shared = groups.where("_rows > 1")
+    compared = hashed.join(shared.select("_hash"), "_hash", "left_semi").distinct().agg(_rows("distinct_lines"))
+    counted = groups.agg(F.sum("_rows").alias("lines"), F.count_if(F.col("_rows") == 1).alias("distinct_lines"))
     return (
-        total.unionByName(distinct, allowMissingColumns=True)
-        .agg(F.max("lines").alias("lines"), F.max("distinct_lines").alias("distinct_lines"))
+        counted.unionByName(compared, allowMissingColumns=True)
+        .agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("lines", "distinct_lines")))
         .select("lines", "distinct_lines", (F.col("lines") - F.col("distinct_lines")).alias("surplus_lines"))
     )
 

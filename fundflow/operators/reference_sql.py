@@ -16,7 +16,7 @@ from fundflow.schemas import CURATED_SCHEMAS, DONATION_COLUMNS, FUNDRAISER_COLUM
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
 _TS = (
     r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[T ]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
-    r"([+-])([0-9]{2}):?([0-9]{2})?"
+    r"([+-])([0-9]{2})(?::?([0-9]{2}))?"
 )
 
 

@@ -58,9 +58,9 @@ def committed_runs(spark: SparkSession, root: str, stage: str) -> DataFrame | No
 
 
 def latest_run(spark: SparkSession, root: str, stage: str) -> str:
-    """The newest committed run id of a stage; a stage that never committed is an error."""
+    """The run of a stage that was committed last, whatever its id; a stage that never committed is an error."""
     runs = committed_runs(spark, root, stage)
-    latest = None if runs is None else runs.agg(F.max("run_id")).first()[0]
+    latest = None if runs is None else runs.agg(F.max_by("run_id", F.struct("committed_at", "run_id"))).first()[0]
     if latest is None:
         raise FileNotFoundError(f"no committed {stage} run under {root}")
     return latest

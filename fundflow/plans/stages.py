@@ -28,6 +28,7 @@ from fundflow.session import prepare
 from fundflow.sources import manifest
 from fundflow.sources.csv_exports import read_export, read_export_with_quarantine
 from fundflow.sources.event_files import list_folder, read_event_lines
+from fundflow.streaming.donations import read_facts
 
 RAW = "raw"
 CURATED = "curated"
@@ -97,30 +98,31 @@ EXPORT_COLUMNS = {"donations": DONATION_COLUMNS, "fundraisers": FUNDRAISER_COLUM
 
 
 def ingest_export(
-    spark: SparkSession, name: str, csv_path: str, root: str, run_id: str, *, lenient: bool = False
+    spark: SparkSession, name: str, csv_path: str, root: str, run_id: str, *, lenient: bool = False, multi_line: bool = True
 ) -> int:
     """Copy one CSV export (``donations`` or ``fundraisers``) to all-string Parquet; returns its rows.
 
     A missing file fails the job.  An unparseable or ragged record fails it
     too, unless ``lenient``: then such records go to a ``<name>_quarantine``
     table (file, split offset, record number, raw text) and the rest is kept.
+    Turn ``multi_line`` off when no cell holds a line break: Spark then splits large files.
     """
     prepare(spark)
     target = layout.table_location(root, RAW, run_id, name)
     if not lenient:
-        return write_parquet(read_export(spark, csv_path, EXPORT_COLUMNS[name]), target)
-    rows, quarantine = read_export_with_quarantine(spark, csv_path, EXPORT_COLUMNS[name])
+        return write_parquet(read_export(spark, csv_path, EXPORT_COLUMNS[name], multi_line=multi_line), target)
+    rows, quarantine = read_export_with_quarantine(spark, csv_path, EXPORT_COLUMNS[name], multi_line=multi_line)
     write_parquet(quarantine, layout.table_location(root, RAW, run_id, f"{name}_quarantine"))
     return write_parquet(rows, target)
 
 
 def raw_stage(
-    spark: SparkSession, inputs: RawInputs, root: str, run_id: str, *, lenient: bool = False
+    spark: SparkSession, inputs: RawInputs, root: str, run_id: str, *, lenient: bool = False, multi_line: bool = True
 ) -> DataFrame:
     """Convert both exports and the strict event files to raw Parquet; returns the row-count log."""
     prepare(spark)
     counts = [
-        (name, name, ingest_export(spark, name, path, root, run_id, lenient=lenient))
+        (name, name, ingest_export(spark, name, path, root, run_id, lenient=lenient, multi_line=multi_line))
         for name, path in (("donations", inputs.donations_csv), ("fundraisers", inputs.fundraisers_csv))
     ]
     per_file = raw_event_ids_table(
@@ -228,4 +230,8 @@ def read_curated(spark: SparkSession, root: str, run_id: str | None = None) -> d
     re-deriving it from the raw exports.
     """
     run_id = run_id or layout.latest_run(spark, root, CURATED)
-    return {name: spark.read.parquet(layout.table_location(root, CURATED, run_id, name)) for name in CURATED_TABLES}
+    places = {name: layout.table_location(root, CURATED, run_id, name) for name in CURATED_TABLES}
+    return {
+        name: read_facts(spark, path) if name == "fact_donations" else spark.read.parquet(path)
+        for name, path in places.items()
+    }

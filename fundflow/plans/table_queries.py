@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fundflow.functions.event_records import event_id_from_file_name
 from fundflow.operators import curate, donations, event_analysis, events, fundraisers, quality
-from fundflow.session import prepare
+from fundflow.session import prepare, stored
 from fundflow.sources.tables import read_table
 
 
@@ -317,7 +317,8 @@ def donations_before_fundraiser_created(spark: SparkSession, folder: str) -> Dat
 def donations_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Every donation with its fundraiser's attributes."""
     i = Inputs(spark, folder)
-    return donations.donations_enriched(i.fact, i.dim)
+    # One fundraiser may hold a tenth of all donations: a stored dimension lets Spark split its rows in the join.
+    return donations.donations_enriched(i.fact, stored(i.dim, "dimension"))
 
 
 def orphan_funds(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundflow.functions.event_records import listed_files
 from fundflow.operators import curate, events
+from fundflow.session import stored
 
 DIM_NAMES = ["date_created", "n_donors", "progress", "goal", "tag", "organizer_city", "city", "state"]
 TEXT_NAMES = ["title", "description", "length", "url", "organizer_name"]
@@ -57,6 +59,8 @@ def merge_fundraisers(existing: FundraiserTables, batch_lines: DataFrame) -> Fun
         .where(F.col("_old_order").isNull() | (F.col(curate.ORDER) < F.col("_old_order")))
         .drop("_old_order")
     )
+    # Read three times below.
+    winners = stored(winners, "replaced-fundraisers")
     won = _split(winners)
     replaced = winners.select("fund_id")
 
@@ -80,8 +84,8 @@ def merge_membership(existing: DataFrame, batch_ids: DataFrame) -> DataFrame:
         F.array_sort(
             F.array_distinct(
                 F.concat(
-                    F.coalesce(F.split("source_files", ";"), F.array().cast("array<string>")),
-                    F.coalesce(F.split("_new_files", ";"), F.array().cast("array<string>")),
+                    F.coalesce(listed_files(F.col("source_files")), F.array().cast("array<string>")),
+                    F.coalesce(listed_files(F.col("_new_files")), F.array().cast("array<string>")),
                 )
             )
         ),

@@ -27,8 +27,9 @@ UNQUOTED_EMPTY = "\u0000"
 CORRUPT = "_corrupt_record"
 
 
-def export_reader(spark: SparkSession, schema: T.StructType, mode: str, multi_line: bool):
-    return spark.read.schema(schema).options(
+def export_reader(reader, schema: T.StructType, mode: str, multi_line: bool):
+    """``reader`` (``spark.read`` or ``spark.readStream``) set up for export files."""
+    return reader.schema(schema).options(
         header=True,
         enforceSchema=True,
         multiLine=multi_line,
@@ -48,7 +49,7 @@ def read_export(
     spark: SparkSession, path: str, columns: list[str], *, multi_line: bool = True
 ) -> DataFrame:
     """Read an export file or folder with the fixed all-string schema; an unparseable record fails the read."""
-    return export_reader(spark, all_strings(columns), "FAILFAST", multi_line).csv(path)
+    return export_reader(spark.read, all_strings(columns), "FAILFAST", multi_line).csv(path)
 
 
 def read_export_with_quarantine(
@@ -66,7 +67,7 @@ def read_export_with_quarantine(
     """
     schema = T.StructType(all_strings(columns).fields + [T.StructField(CORRUPT, T.StringType())])
     scanned = (
-        export_reader(spark, schema, "PERMISSIVE", multi_line)
+        export_reader(spark.read, schema, "PERMISSIVE", multi_line)
         .option("columnNameOfCorruptRecord", CORRUPT)
         .csv(path)
         .select(

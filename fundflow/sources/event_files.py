@@ -21,10 +21,6 @@ from fundflow.functions.event_records import is_strict_event_file
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# Per-file tables up to this many files are broadcast to the line scan;
-# beyond it Spark joins them by shuffle.
-BROADCAST_FILE_LIMIT = 100_000
-
 
 def file_name(path: Column) -> Column:
     """The last segment of a plain path (as in the ``path`` column of binary file scans)."""
@@ -90,8 +86,6 @@ def read_event_lines(spark: SparkSession, folder: str, *, strict_only: bool = Tr
         F.sum(F.octet_length("line") + 1).alias("_line_bytes"),
         F.max("_size").alias("_size"),
     )
-    if len(scan.inputFiles()) <= BROADCAST_FILE_LIMIT:
-        per_file = F.broadcast(per_file)
     joined = scan.drop("_size").join(per_file, "source_file")
     first = F.col("_seq") == F.col("_first")
     had_mark = F.col("_size") - F.col("_line_bytes") >= 2

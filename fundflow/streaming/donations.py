@@ -9,12 +9,14 @@ restarts, and rows are only ever appended, never rewritten.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fundflow.operators.curate import fact_donations
 from fundflow.schemas import RAW_DONATIONS
-from fundflow.sources.csv_exports import UNQUOTED_EMPTY
+from fundflow.session import prepare
+from fundflow.sources.csv_exports import export_reader
 
 # Spark's file source skips files older than maxFileAge (relative to the
 # newest file seen) after its first batch; a file that arrives with an old
@@ -23,29 +25,38 @@ from fundflow.sources.csv_exports import UNQUOTED_EMPTY
 KEEP_EVERY_FILE = "36500d"
 
 
-def donation_stream(spark: SparkSession, folder: str, *, max_files_per_trigger: int = 1) -> DataFrame:
-    """Streaming fact rows of the donation CSV files arriving in ``folder``."""
-    raw = (
-        spark.readStream.schema(RAW_DONATIONS)
-        .options(
-            header=True,
-            enforceSchema=True,
-            multiLine=True,
-            quote='"',
-            escape='"',
-            sep=",",
-            encoding="UTF-8",
-            nullValue=UNQUOTED_EMPTY,
-            emptyValue="",
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-            mode="FAILFAST",
-            maxFilesPerTrigger=max_files_per_trigger,
-            maxFileAge=KEEP_EVERY_FILE,
-        )
-        .csv(folder)
-    )
-    return fact_donations(raw)
+def appended_path(fact_path: str) -> str:
+    """Where streamed rows of the fact table at ``fact_path`` lie.
+
+    The file sink keeps a log of its own files, and readers of a folder with
+    such a log see no other file.  So streamed rows get a folder beside the
+    table, and ``read_facts`` puts both together.
+    """
+    return f"{fact_path.rstrip('/')}_appended"
+
+
+def read_facts(spark: SparkSession, fact_path: str) -> DataFrame:
+    """All fact rows: those of the table at ``fact_path`` and those streamed to it, each once."""
+    found = []
+    for path in (fact_path, appended_path(fact_path)):
+        try:
+            found.append(spark.read.parquet(path))
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+    if not found:
+        raise FileNotFoundError(f"no fact table at {fact_path}")
+    return found[0] if len(found) == 1 else found[0].unionByName(found[1])
+
+
+def donation_stream(
+    spark: SparkSession, folder: str, *, max_files_per_trigger: int | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Streaming fact rows of the donation CSV files arriving in ``folder``; all waiting files make one batch by default."""
+    reader = export_reader(spark.readStream, RAW_DONATIONS, "FAILFAST", multi_line).option("maxFileAge", KEEP_EVERY_FILE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return fact_donations(reader.csv(folder))
 
 
 def start_donation_append(
@@ -56,10 +67,16 @@ def start_donation_append(
     *,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
+    multi_line: bool = True,
 ) -> StreamingQuery:
-    """Start appending to the fact table at ``fact_path``; progress is kept at ``checkpoint``."""
+    """Start appending to the fact table at ``fact_path``; progress is kept at ``checkpoint``.
+
+    Read the table with ``read_facts``.
+    """
+    prepare(spark)
     writer = (
-        donation_stream(spark, folder)
+        donation_stream(spark, folder, max_files_per_trigger=max_files_per_trigger, multi_line=multi_line)
         .writeStream.format("parquet")
         .option("compression", "zstd")
         .option("checkpointLocation", checkpoint)
@@ -68,4 +85,4 @@ def start_donation_append(
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
         availableNow=available_now
     )
-    return writer.start(fact_path)
+    return writer.start(appended_path(fact_path))

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundflow.functions.event_records import is_strict_event_file
 from fundflow.operators.events import raw_event_fund_ids
+from fundflow.session import prepare
 from fundflow.sources.event_files import decoded_file_name
 
 # Spark's file source skips files older than maxFileAge (relative to the
@@ -39,13 +40,14 @@ def file_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def event_id_stream(spark: SparkSession, folder: str, *, max_files_per_trigger: int = 1) -> DataFrame:
+def event_id_stream(spark: SparkSession, folder: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming (source_file, fund_id) rows of the strict event files arriving in ``folder``."""
+    limit = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
     files = (
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("pathGlobFilter", "all_*fund_ids*")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**limit)
         .option("maxFileAge", KEEP_EVERY_FILE)
         .load(folder)
         .select(decoded_file_name(F.col("_metadata.file_path")).alias("source_file"), F.col("value").alias("text"))
@@ -62,10 +64,12 @@ def start_event_id_ingest(
     *,
     available_now: bool = True,
     processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the ingest into Parquet at ``output``; progress is kept at ``checkpoint``."""
+    prepare(spark)
     writer = (
-        event_id_stream(spark, folder)
+        event_id_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
         .writeStream.format("parquet")
         .option("compression", "zstd")
         .option("checkpointLocation", checkpoint)

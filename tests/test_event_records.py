@@ -16,15 +16,15 @@ def names(spark, rule, values):
 
 def test_event_id_from_file_names(spark):
     values = [
-        "all_Hurricane_Dorian_fund_ids.csv",
-        "all_Harvey_fund_ids",
+        "all_River_Flood_2018_fund_ids.csv",
+        "all_Ridgefire_fund_ids",
         "all_fund_ids.csv",
         "all_Xfund_ids",
         "all_X_fund_ids.txt",
         "all__fund_ids",
     ]
     assert names(spark, er.event_id_from_file_name, values) == [
-        "Hurricane_Dorian", "Harvey", "fund_ids", "Xfund_ids", "X_fund_ids.txt", ""
+        "River_Flood_2018", "Ridgefire", "fund_ids", "Xfund_ids", "X_fund_ids.txt", ""
     ]
 
 
@@ -43,8 +43,8 @@ def parse(spark, file_name, lines):
 
 
 def test_header_last_cell_suffix_and_junk(spark):
-    df = parse(spark, "all_trial_fund_ids.csv", [",0", "0,123", "1,456.0", "bad,not_id"])
-    assert [r.fund_id for r in events.raw_event_fund_ids(df).collect()] == ["123", "456"]
+    df = parse(spark, "all_trial_fund_ids.csv", [",fund_ids", "7,8801", "8,9902.00", "9,none"])
+    assert [r.fund_id for r in events.raw_event_fund_ids(df).collect()] == ["8801", "9902"]
 
 
 # Made-up event file lines for the test, malformed ones included.

@@ -61,20 +61,6 @@ def test_approx_distinct_donors_within_five_percent(spark):
         assert worst <= 0.05, worst
 
 
-def test_large_groups_use_the_sketch(spark):
-    """With every group above the exact threshold the result is the sketch's, still within 5%."""
-    d = table_folder("sf0.01")
-    fact = tq.fact_donations(spark, d)
-    exact = {
-        r.fund_id: r.n
-        for r in fact.where(F.col("fund_id").isNotNull() & F.col("profile_url").isNotNull())
-        .groupBy("fund_id").agg(F.count_distinct("profile_url").alias("n")).collect()
-    }
-    est = {r.fund_id: r.donors_estimate for r in donations.approx_distinct_donors_per_fund(fact, exact_below=0).collect()}
-    big = [k for k, n in exact.items() if n >= 200]
-    assert big and max(abs(est[k] - exact[k]) / exact[k] for k in big) <= 0.05
-
-
 LATE_LINES_BRUTE_FORCE = """
 WITH typed AS (
   SELECT row_number() OVER () AS rid, __index_0, donation_id,

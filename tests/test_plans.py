@@ -36,9 +36,16 @@ def test_fact_cleaning_adds_no_shuffle(spark):
     assert "Exchange" not in plan(curate.fact_donations(raw))
 
 
-def test_small_scans_are_spread_round_robin_only(spark):
-    text = plan(tq.fact_donations(spark, table_folder("sf0.001")))
-    assert "hashpartitioning" not in text and "rangepartitioning" not in text
+def test_table_scans_are_not_shuffled(spark):
+    assert "Exchange" not in plan(tq.fact_donations(spark, table_folder("sf0.001")))
+
+
+def test_dimension_does_not_read_long_text(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    text = plan(tq.dim_fundraisers(spark, table_folder("sf0.001")))
+    read_schema = text[text.index("ReadSchema: "):].split("\n")[0]
+    assert "goal" in read_schema
+    assert "title" not in read_schema and "description" not in read_schema
 
 
 def test_keep_first_aggregates_before_the_shuffle(spark):
