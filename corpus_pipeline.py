@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundflow.llm import exact_dedup, fertility_rules, quality_classifier, retrieval_packing, simhash_dedup
 from fundflow.llm.queries import tokenizer_path
-from fundflow.llm.storage import written
+from fundflow.session import stored
 from fundflow.sources.tables import table_path
 
 
@@ -55,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` table of ``sf_dir``; each stage's result is stored before the next."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.llm.storage import written
+from fundflow.session import stored
+
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     of rounds that grows with the logarithm of its size.  Every round is
     stored, which lets Spark split the links of a node with very many.
     """
-    edges = written(_pointing_down(links), "links")
+    edges = stored(_pointing_down(links), "links")
     before = None
     while True:
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum("b")).first()
@@ -25,13 +26,13 @@ def component_roots(links: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
         before = state
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        edges = written(_pointing_down(_to_smallest(both, both.where("b > a"))), "links")
-        edges = written(_pointing_down(_to_smallest(edges, edges)), "links")
+        edges = stored(_pointing_down(_to_smallest(both, both.where("b > a"))), "links")
+        edges = stored(_pointing_down(_to_smallest(edges, edges)), "links")
 
 
 def _to_smallest(seen: DataFrame, moved: DataFrame) -> DataFrame:
     """Each ``moved`` link's far end, linked to the smallest node that its near end has ``seen``, itself included."""
-    smallest = written(seen.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), "smallest")
+    smallest = stored(seen.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), "smallest")
     far = moved.join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return far.union(smallest.select("a", F.col("low").alias("b")))
 

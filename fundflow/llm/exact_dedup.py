@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.llm.storage import written
+from fundflow.session import stored
+
 
 #: Groups that the copies of one text are spread over.
 SALTS = 64
@@ -49,7 +50,7 @@ def copy_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     one = F.when(F.count("*") > 1, F.raise_error(F.lit("different texts share a SHA-256 digest")).cast("long"))
     found = texts.agg(F.coalesce(one, F.max("keep")).alias("keep_id"), F.max("n").alias("group_size"))
     # A stored table, so that adaptive execution can split the rows of a huge group in the join.
-    groups = written(found, "copy-groups")
+    groups = stored(found, "copy-groups")
     members = docs.select("doc_id", _digest(F.coalesce("text", F.lit(""))).alias("digest"))
     return members.join(groups, "digest").select(
         "doc_id",

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from fundflow.llm.texts import whole_text
+
 #: Words per window of the repetition rule.
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
@@ -184,7 +186,7 @@ def fertility_verdicts(
     never clash with those of the measures.  A null or unlisted ``lang``
     leaves the choice of the band to the script.
     """
-    judged = docs.select(F.struct("*").alias("doc"), measured(F.coalesce("text", F.lit("")), vocabulary).alias("found"))
+    judged = docs.select(F.struct("*").alias("doc"), measured(whole_text(docs), vocabulary).alias("found"))
     found = F.col("found")
     failed = (found["n_words"] < min_words) | (100 * found["n_repeat_words"] > max_repeat_percent * found["n_words"])
     kept = ~failed & within_band(found, F.col("doc.lang"), bands)

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundflow.llm.texts import whole_text
 from fundflow.llm.word_encoder import groups
 
 #: Characters of labelled text that each language's automaton holds, and the most taken from one document.
@@ -220,7 +221,7 @@ def predicted_languages(docs: DataFrame, parser: CrossParser) -> DataFrame:
         rows = [row for group in groups(texts, LOCKSTEP_CHARS) for row in _judge(shared.value, group)]
         return pd.DataFrame(rows, columns=["lang_pred", "score"])
 
-    return docs.select("doc_id", predict(F.coalesce("text", F.lit(""))).alias("found")).select("doc_id", "found.*")
+    return docs.select("doc_id", predict(whole_text(docs)).alias("found")).select("doc_id", "found.*")
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> DataFrame:

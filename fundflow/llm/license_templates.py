@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundflow.llm.texts import whole_text
+
 #: Phrases that name a licence by themselves, and the label each stands for.
 PHRASES = {
     "under the mit license": "mit",
@@ -216,5 +218,5 @@ def license_findings(
         found["spans"] = [[{"label": a, "start": b, "end": c} for a, b, c in spans] for spans in found["spans"]]
         return found.astype({"first_word": "Int64", "last_word": "Int64"})
 
-    text: Column = F.coalesce("text", F.lit(""))
+    text: Column = whole_text(docs)
     return docs.select("doc_id", find(text).alias("found")).select("doc_id", "found.*")

@@ -24,12 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from fundflow.llm.texts import whole_text
 from fundflow.llm.word_encoder import ChunkMemory, groups
 
 #: Stands for a blank within pieces.
 BLANK = "▁"
 #: Separates chunks that no piece spans; texts that hold it are encoded in one chunk.
 CUT = "\x1f"
+#: Pairs of pieces that are remembered as fitting or not.
+FOLLOWS = 250_000
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNIGRAM, BPE = 1, 2
 
@@ -169,7 +172,7 @@ class Segmenter(ChunkMemory):
 
     def _may_follow(self, left: str, piece: str) -> bool:
         """Find and remember whether merging the text of both pieces leaves these two."""
-        if len(self.follows) > 1_000_000:
+        if len(self.follows) > FOLLOWS:
             self.follows.clear()
         fits = self.follows[left, piece] = self._merged(left + piece) == ([left, piece] if left else [piece])
         return fits
@@ -210,4 +213,4 @@ def encoded(docs: DataFrame, model_file: str) -> DataFrame:
             parts += np.split(ids.astype(np.int32), ends[:-1])
         return pd.DataFrame({"n_pieces": [len(p) for p in parts], "pieces": parts, "decoded": [own.decode(p) for p in parts]})
 
-    return docs.select("doc_id", encode(F.coalesce("text", F.lit(""))).alias("found")).select("doc_id", "found.*")
+    return docs.select("doc_id", encode(whole_text(docs)).alias("found")).select("doc_id", "found.*")

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundflow.llm.texts import whole_text
 from fundflow.llm.word_encoder import groups
 
 #: Learned vectors (a power of two), numbers in each, and lengths of the character n-grams.
@@ -161,7 +162,7 @@ def scored(docs: DataFrame, model: QualityModel) -> DataFrame:
         found = [shared.value.scores(group) for group in groups(texts, GROUP_CHARS)]
         return pd.Series(np.concatenate([np.zeros(0), *found]))
 
-    return docs.select(F.struct("*").alias("doc"), score(F.coalesce("text", F.lit(""))).alias("score"))
+    return docs.select(F.struct("*").alias("doc"), score(whole_text(docs)).alias("score"))
 
 
 def good_documents(docs: DataFrame, model: QualityModel, least: float = 0.7) -> DataFrame:

@@ -18,8 +18,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.llm.storage import written
+from fundflow.llm.texts import whole_text
 from fundflow.llm.word_encoder import groups, word_encoder
+from fundflow.session import stored
 
 #: Tokens indexed together; a single longer document makes a shard of its own.
 SHARD_TOKENS = 4_000_000
@@ -44,7 +45,7 @@ def tokenised(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
             out += [data[a:b] + close for a, b in zip([0, *stops], stops, strict=False)]
         return pd.Series(out)
 
-    return docs.select("doc_id", encode(F.coalesce("text", F.lit(""))).alias("ids"))
+    return docs.select("doc_id", encode(whole_text(docs)).alias("ids"))
 
 
 @dataclass
@@ -222,5 +223,5 @@ def pack_documents(
     and gives ``end_id`` alone.  Repeated rows are packed one by one; an empty
     table gives no rows; other columns are not read.
     """
-    tokens = written(tokenised(docs, tokenizer_file, end_id), "tokenised")
+    tokens = stored(tokenised(docs, tokenizer_file, end_id), "tokenised")
     return packed(tokens, term_statistics(tokens), width, shard_tokens)

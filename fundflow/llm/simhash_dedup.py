@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundflow.llm.components import component_roots
-from fundflow.llm.storage import written
+from fundflow.llm.texts import whole_text
+from fundflow.session import stored
 
 BITS = 64
 #: Fingerprints that agree on two segments are compared directly in groups up to this size.
@@ -155,7 +156,7 @@ def near_links(nodes: DataFrame, distance: int, direct_group: int = DIRECT_GROUP
     ``nodes`` has one row (print, node) per distinct fingerprint.
     """
     keyed = nodes.select("print", "node", F.explode(_ring_keys(F.col("print"), distance)).alias("key"))
-    sizes = written(keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "ring-keys")
+    sizes = stored(keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "ring-keys")
     shared = keyed.join(sizes, "key")
     return _direct_links(shared.where(F.col("size") <= direct_group), distance).union(
         _links_by_neighbour(shared.where(F.col("size") > direct_group).select("print", "node").distinct(), distance)
@@ -190,13 +191,13 @@ def near_duplicate_groups(
     """
     if not 0 <= distance <= 2:
         raise ValueError("distance must be 0, 1 or 2")
-    text = F.coalesce("text", F.lit(""))
-    prints = written(docs.select("doc_id", fingerprints(text, shingle_words).alias("print")), "fingerprints")
-    nodes = written(prints.groupBy("print").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
+    text = whole_text(docs)
+    prints = stored(docs.select("doc_id", fingerprints(text, shingle_words).alias("print")), "fingerprints")
+    nodes = stored(prints.groupBy("print").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
     if distance:
         roots = component_roots(near_links(nodes, distance, direct_group))
         nodes = nodes.join(roots, "node", "left").select("print", F.coalesce("root", "node").alias("component_id"))
-        nodes = written(nodes, "fingerprint-components")
+        nodes = stored(nodes, "fingerprint-components")
     else:
         nodes = nodes.withColumnRenamed("node", "component_id")
     hexed = F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint")
@@ -206,5 +207,5 @@ def near_duplicate_groups(
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
     """The document with the smallest doc_id of each group, with the columns of ``docs``."""
     groups = near_duplicate_groups(docs, shingle_words, distance)
-    dropped = written(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
+    dropped = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
     return docs.join(dropped, "doc_id", "left_anti").select(*(docs[c] for c in docs.columns))

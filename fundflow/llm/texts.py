@@ -1,18 +1,19 @@
-"""Intermediate tables of multi-step jobs, kept in the cluster's shared folder."""
+"""How whole texts reach Python."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from fundflow.session import new_work_folder
+#: Bytes of rows that a Python worker receives at once.
+BATCH_BYTES = 16 * 1024 * 1024
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` as a table stored in the shared checkpoint folder.
+def whole_text(docs: DataFrame) -> Column:
+    """The text column with nulls as empty texts.
 
-    Later steps read the stored rows, so a lost executor costs only its own
-    running tasks and no step is computed twice.
+    Texts differ in length by orders of magnitude, so the session is told to
+    hand them to Python in batches of bounded bytes, not of a number of rows.
     """
-    path = new_work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return F.coalesce("text", F.lit(""))

@@ -24,8 +24,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundflow.llm.storage import written
-from fundflow.session import new_work_folder
+from fundflow.llm.texts import BATCH_BYTES
+from fundflow.session import new_work_folder, stored
 
 #: Marks the skippable frame that holds the dictionary.
 DICTIONARY_FRAME = 0x184D2A5D
@@ -195,6 +195,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
     theirs is the greatest id.  An empty table writes no file.  Other columns
     are not read.  Only files in the returned table belong to the archive.
     """
+    pages.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     when = (date or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.encode(F.coalesce("html", F.lit("")), "utf-8")
     rows = pages.select("page_id", "url", payload.alias("payload"))
@@ -202,7 +203,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
     sizable = rows.where(F.octet_length("payload") >= min_revisit_bytes).select("page_id", digest.alias("digest"))
     copied = sizable.groupBy("digest").agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     # A stored table, so that adaptive execution can split the rows of a much copied payload in the join.
-    copied = written(copied.drop("n"), "copied-payloads")
+    copied = stored(copied.drop("n"), "copied-payloads")
     planned = rows.withColumn("digest", digest).join(copied, "digest", "left")
     planned = planned.select("page_id", "url", "payload", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
 
@@ -215,7 +216,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
         if writer:
             yield pd.DataFrame(writer.close(), columns=["file", "records", "bytes"])
 
-    return written(planned.mapInPandas(write, "file string, records long, bytes long"), "archive-files")
+    return stored(planned.mapInPandas(write, "file string, records long, bytes long"), "archive-files")
 
 
 def read_archives(files: DataFrame, folder: str) -> DataFrame:
