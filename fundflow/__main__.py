@@ -1,10 +1,11 @@
 """Run the job's stages from the command line (for spark-submit or ``python -m fundflow``).
 
     python -m fundflow all --donations D --fundraisers F --events E --root R
-    python -m fundflow raw|curated|validate|manifest ... --root R
+    python -m fundflow raw|curated|merge|validate|manifest ... --root R
 
 Each stage writes a new committed run under ``--root``; ``curated`` reads the
 newest committed raw run and ``validate`` the newest committed curated run.
+For a later delivery, run ``raw`` on the new files alone, then ``merge``.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from fundflow.plans import layout, stages
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="fundflow", description=__doc__.splitlines()[0])
-    parser.add_argument("stage", choices=["all", "manifest", "raw", "curated", "validate"])
+    parser.add_argument("stage", choices=["all", "manifest", "raw", "curated", "merge", "validate"])
     parser.add_argument("--donations", help="donation CSV export: a file or a folder of files")
     parser.add_argument("--fundraisers", help="fundraiser CSV export: a file or a folder of files")
     parser.add_argument("--events", help="folder of event id files")
@@ -42,6 +43,8 @@ def main(argv: list[str] | None = None) -> None:
         result = stages.raw_stage(spark, inputs, args.root, run_id, lenient=args.lenient)
     elif args.stage == "curated":
         result = stages.curated_stage_from_raw_run(spark, args.root, run_id)
+    elif args.stage == "merge":
+        result = stages.merge_stage(spark, args.root, run_id)
     else:
         result = stages.validation_stage(spark, args.root, run_id)
     result.show(truncate=False)

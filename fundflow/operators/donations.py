@@ -8,10 +8,15 @@ distinct (group, value) pairs, which Spark also combines map-side.
 
 from __future__ import annotations
 
+import hmac
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundflow.functions.clean import local_date, offset_timestamp
+from fundflow.operators.curate import fact_columns
+from fundflow.session import stored
 
 
 def row_count():
@@ -290,3 +295,81 @@ def fundraiser_reconciliation(fact: DataFrame, dim: DataFrame) -> DataFrame:
         donated.alias("donated"),
         (F.col("progress") - donated).alias("progress_gap"),
     )
+
+
+def goal_milestones(raw_donations: DataFrame, dim: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 100)) -> DataFrame:
+    """When each fundraiser's donations in one currency first reached a share of its goal.
+
+    Repeated export lines count once, and rows without a fund_id, time or
+    finite amount do not count.  Totals are carried from day to day and then
+    followed within each day, so a fundraiser with very many donations is
+    spread over its days.
+    """
+    lines = raw_donations.select("__index_0", *fact_columns()).select(
+        "__index_0", "fund_id", "currencycode", "created_at", "amount"
+    )
+    day = F.to_date("created_at").alias("day")
+    instants = (
+        lines.where(F.col("fund_id").isNotNull() & F.col("created_at").isNotNull() & (F.abs("amount") < float("inf")))
+        .distinct()
+        .groupBy("fund_id", "currencycode", day, "created_at")
+        .agg(F.sum("amount").alias("amount"), row_count().alias("donations"))
+    )
+    instants = stored(instants, "donation-instants")
+    goals = dim.where((F.col("goal") > 0) & (F.col("goal") < float("inf"))).select("fund_id", "goal")
+    earlier = Window.partitionBy("fund_id", "currencycode").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        instants.groupBy("fund_id", "currencycode", "day")
+        .agg(F.sum("amount").alias("amount"), F.sum("donations").alias("donations"))
+        .withColumn("amount_before", F.coalesce(F.sum("amount").over(earlier), F.lit(0.0)))
+        .withColumn("donations_before", F.coalesce(F.sum("donations").over(earlier), F.lit(0)))
+        .join(goals, "fund_id")
+        .select("fund_id", F.col("currencycode").alias("code"), "day", "amount_before", "donations_before", "goal")
+    )
+    so_far = Window.partitionBy("fund_id", "currencycode", "day").orderBy("created_at")
+    followed = instants.withColumn("amount", F.sum("amount").over(so_far)).withColumn(
+        "donations", F.sum("donations").over(so_far)
+    )
+    totals = followed.join(days.withColumnsRenamed({"fund_id": "fund", "day": "on"}), (
+        (F.col("fund_id") == F.col("fund")) & (F.col("day") == F.col("on")) & F.col("currencycode").eqNullSafe(F.col("code"))
+    ))
+    total = F.round(F.col("amount_before") + F.col("amount"), 2)
+    reached = F.filter(F.array(*map(F.lit, percents)), lambda percent: total >= F.col("goal") * percent / 100)
+    moment = F.struct("created_at", (F.col("donations_before") + F.col("donations")).alias("donations"))
+    return (
+        totals.select("fund_id", "currencycode", F.explode(reached).alias("milestone"), moment.alias("moment"))
+        .groupBy("fund_id", "currencycode", "milestone")
+        .agg(F.min("moment").alias("first"))
+        .select("fund_id", "currencycode", "milestone", F.col("first.created_at").alias("reached_at"), "first.donations")
+    )
+
+
+def donor_retention_cohorts(fact: DataFrame) -> DataFrame:
+    """Donors by the month of their first gift, and how many of them gave in each month from then on."""
+    month = F.trunc("donation_date", "month").alias("month")
+    months = fact.where("profile_url IS NOT NULL AND donation_date IS NOT NULL").select("profile_url", month).distinct()
+    # A donor has at most one row a month here, so no donor's rows grow with the donations.
+    cohort = F.min("month").over(Window.partitionBy("profile_url")).alias("cohort_month")
+    later = F.months_between("month", "cohort_month").cast("int").alias("months_later")
+    counts = months.select("month", cohort).groupBy("cohort_month", later).agg(row_count().alias("donors"))
+    first = F.when(F.col("months_later") == 0, F.col("donors"))
+    return counts.withColumn("cohort_donors", F.max(first).over(Window.partitionBy("cohort_month")))
+
+
+def shareable_donations(fact: DataFrame, secret: bytes) -> DataFrame:
+    """Donation facts without anything that names a donor; ``donor_key`` links one donor's gifts.
+
+    The key is a keyed hash (HMAC-SHA-256) of the profile link, NULL for
+    anonymous gifts and those without a link.  The secret travels inside the
+    function, not as a value in the query, so no plan or event log shows it.
+    """
+    if not secret:
+        raise ValueError("a secret is needed to make donor keys")
+
+    @F.pandas_udf("string")
+    def donor_key(links: pd.Series) -> pd.Series:
+        return links.map(lambda link: hmac.digest(secret, link.encode(), "sha256").hex(), na_action="ignore")
+
+    named = F.when(~F.coalesce("is_anonymous", F.lit(False)), F.col("profile_url"))
+    shared = ["fund_id", "amount", "currencycode", "donation_date", "is_offline", "is_anonymous", "verified"]
+    return fact.select(donor_key(named).alias("donor_key"), *shared)

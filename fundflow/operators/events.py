@@ -57,9 +57,11 @@ def event_names(folder: DataFrame) -> DataFrame:
     )
 
 
-def event_records(lines: DataFrame) -> DataFrame:
+def event_records(lines: DataFrame, loose: bool = False) -> DataFrame:
     """Each record of a strict file: where it is, its candidate cell, and its id or the reason it has none.
 
+    With ``loose``, files that only pass the looser read rule count too.
+
     Columns: source_file, line_no (NULL when the lines carry only a
     first-line flag), first_line, candidate, fund_id, reason.
     """
@@ -67,7 +69,8 @@ def event_records(lines: DataFrame) -> DataFrame:
     first = F.col("first_line") if "first_line" in lines.columns else F.col("line_no") == 1
     line_no = F.col("line_no") if has_numbers else F.lit(None).cast("bigint")
     candidate = last_nonblank_cell(record_text("line"))
-    strict = lines.where(is_strict_event_file("source_file")).select(
+    accepted = is_loose_event_file if loose else is_strict_event_file
+    records = lines.where(accepted("source_file")).select(
         "source_file", line_no.alias("line_no"), first.alias("first_line"), candidate.alias("candidate")
     )
     cand = F.col("candidate")
@@ -77,7 +80,7 @@ def event_records(lines: DataFrame) -> DataFrame:
         .when(F.col("first_line") & cand.isin(HEADER_TOKENS), F.lit(HEADER))
         .when(fund_id.isNull(), F.lit(NOT_ID))
     )
-    return strict.select(
+    return records.select(
         "source_file",
         "line_no",
         "first_line",
@@ -87,9 +90,9 @@ def event_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def raw_event_fund_ids(lines: DataFrame) -> DataFrame:
-    """One (source_file, fund_id) row per accepted record of a strict file; repeats kept."""
-    return event_records(lines).where(F.col("reason").isNull()).select("source_file", "fund_id")
+def raw_event_fund_ids(lines: DataFrame, loose: bool = False) -> DataFrame:
+    """One (source_file, fund_id) row per accepted record of a strict (or loose) file; repeats kept."""
+    return event_records(lines, loose).where(F.col("reason").isNull()).select("source_file", "fund_id")
 
 
 def event_line_rejections(lines: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
@@ -35,10 +36,19 @@ def table_location(root: str, stage: str, run_id: str, table: str) -> str:
     return f"{stage_folder(root, stage, run_id)}/{table}"
 
 
-def commit(spark: SparkSession, root: str, stage: str, run_id: str) -> None:
-    """Publish a finished stage run; the marker is the last thing the run writes."""
+def commit(
+    spark: SparkSession, root: str, stage: str, run_id: str, *, parts: Sequence[str] = (), raw_runs: Sequence[str] = ()
+) -> None:
+    """Publish a finished stage run; the marker is the last thing the run writes.
+
+    ``parts`` are the runs whose rows a growing table is made of, when it goes
+    on from earlier runs; ``raw_runs`` are the deliveries that went into it.
+    """
     marker = spark.range(1).select(
-        F.lit(stage).alias("stage"), F.current_timestamp().alias("committed_at")
+        F.lit(stage).alias("stage"),
+        F.current_timestamp().alias("committed_at"),
+        F.array(*map(F.lit, parts or [run_id])).alias("parts"),
+        F.array(*map(F.lit, raw_runs)).cast("array<string>").alias("raw_runs"),
     )
     marker.coalesce(1).write.mode("errorifexists").json(
         f"{root.rstrip('/')}/{COMMITS}/{stage}/run_id={run_id}"
@@ -50,7 +60,7 @@ def committed_runs(spark: SparkSession, root: str, stage: str) -> DataFrame | No
     try:
         return (
             spark.read.option("basePath", f"{root.rstrip('/')}/{COMMITS}/{stage}")
-            .schema("stage string, committed_at timestamp, run_id string")
+            .schema("stage string, committed_at timestamp, parts array<string>, raw_runs array<string>, run_id string")
             .json(f"{root.rstrip('/')}/{COMMITS}/{stage}")
         )
     except AnalysisException:
@@ -64,3 +74,12 @@ def latest_run(spark: SparkSession, root: str, stage: str) -> str:
     if latest is None:
         raise FileNotFoundError(f"no committed {stage} run under {root}")
     return latest
+
+
+def committed_run(spark: SparkSession, root: str, stage: str, run_id: str) -> Row:
+    """The commit marker of a run; a run that was never committed is an error."""
+    runs = committed_runs(spark, root, stage)
+    found = None if runs is None else runs.where(F.col("run_id") == run_id).first()
+    if found is None:
+        raise FileNotFoundError(f"no committed {stage} run {run_id} under {root}")
+    return found

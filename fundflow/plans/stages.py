@@ -5,8 +5,9 @@
   id files to a raw id table partitioned by source file, with a row-count log.
 * ``curated_stage``: the four curated tables from the raw layer, with a
   row-count log.
+* ``merge_stage``: a later delivery merged into the curated tables.
 * ``validation_stage``: the eleven quality counts over the curated tables.
-* ``full_rebuild``: the four stages in order, under one run id.
+* ``full_rebuild``: manifest, raw, curated and validation stages in order, under one run id.
 
 Outputs are ZSTD Parquet; logs and reports are JSON rows carrying a UTC run
 time.  Row counts are taken with ``Observation`` while the data is written,
@@ -17,14 +18,15 @@ deleted: see ``plans.layout``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fundflow.operators import curate, events, quality
-from fundflow.plans import layout
+from fundflow.operators import curate, deliveries, events, quality
+from fundflow.plans import layout, upsert
 from fundflow.schemas import CURATED_TABLES, DONATION_COLUMNS, FUNDRAISER_COLUMNS
-from fundflow.session import prepare
+from fundflow.session import prepare, stored
 from fundflow.sources import manifest
 from fundflow.sources.csv_exports import read_export, read_export_with_quarantine
 from fundflow.sources.event_files import list_folder, read_event_lines
@@ -145,14 +147,34 @@ def raw_stage(
     return log.drop("target")
 
 
-def curated_tables(raw_donations: DataFrame, raw_fundraisers: DataFrame, raw_ids: DataFrame) -> dict[str, DataFrame]:
-    """The four curated tables as DataFrames over the raw layer."""
-    return {
-        "fact_donations": curate.fact_donations(raw_donations),
-        "dim_fundraisers": curate.dim_fundraisers(raw_fundraisers),
-        "fundraiser_text": curate.fundraiser_text(raw_fundraisers),
-        "event_membership": events.event_membership(raw_ids),
+#: Export order of the line that each fundraiser's rows come from; merges of later deliveries need it.
+LINE_ORDER = "fundraiser_line_order"
+
+
+def _write_curated(
+    spark: SparkSession,
+    root: str,
+    run_id: str,
+    facts: DataFrame,
+    fundraisers: upsert.FundraiserTables,
+    membership: DataFrame,
+    parts: list[str],
+    raw_runs: list[str],
+) -> DataFrame:
+    """Write and commit the curated tables of one run; returns (table_name, row_count) of what was written."""
+    tables = {
+        "fact_donations": facts,
+        "dim_fundraisers": fundraisers.dim,
+        "fundraiser_text": fundraisers.text,
+        "event_membership": membership,
     }
+    places = {name: layout.table_location(root, CURATED, run_id, name) for name in tables}
+    counts = [(name, write_parquet(df, places[name]), places[name]) for name, df in tables.items()]
+    write_parquet(fundraisers.line_order, layout.table_location(root, CURATED, run_id, LINE_ORDER))
+    log = spark.createDataFrame(counts, "table_name string, row_count bigint, path string")
+    write_json_rows(log, layout.table_location(root, LOGS, run_id, "curated"))
+    layout.commit(spark, root, CURATED, run_id, parts=parts, raw_runs=raw_runs)
+    return log.drop("path")
 
 
 def curated_stage(
@@ -163,45 +185,86 @@ def curated_stage(
     raw_donations: str,
     raw_fundraisers: str,
     raw_event_ids: str,
+    raw_run: str | None = None,
 ) -> DataFrame:
-    """Build and write the four curated tables; returns (table_name, row_count). Missing raw input fails."""
+    """Build and write the four curated tables; returns (table_name, row_count). Missing raw input fails.
+
+    ``raw_run`` names the raw run that the inputs belong to, if they are one.
+    """
     prepare(spark)
-    tables = curated_tables(
-        spark.read.parquet(raw_donations),
-        spark.read.parquet(raw_fundraisers),
-        read_raw_event_ids(spark, raw_event_ids),
+    return _write_curated(
+        spark,
+        root,
+        run_id,
+        curate.fact_donations(spark.read.parquet(raw_donations)),
+        upsert.build_fundraiser_tables(spark.read.parquet(raw_fundraisers)),
+        events.event_membership(read_raw_event_ids(spark, raw_event_ids)),
+        parts=[run_id],
+        raw_runs=[raw_run] if raw_run else [],
     )
-    counts = [
-        (name, write_parquet(df, layout.table_location(root, CURATED, run_id, name)), layout.table_location(root, CURATED, run_id, name))
-        for name, df in tables.items()
-    ]
-    log = spark.createDataFrame(counts, "table_name string, row_count bigint, path string")
-    write_json_rows(log, layout.table_location(root, LOGS, run_id, "curated"))
-    layout.commit(spark, root, CURATED, run_id)
-    return log.drop("path")
+
+
+def _raw_tables(root: str, raw_run: str) -> dict[str, str]:
+    return {
+        "raw_donations": layout.table_location(root, RAW, raw_run, "donations"),
+        "raw_fundraisers": layout.table_location(root, RAW, raw_run, "fundraisers"),
+        "raw_event_ids": layout.table_location(root, RAW, raw_run, "event_fund_ids"),
+    }
 
 
 def curated_stage_from_raw_run(spark: SparkSession, root: str, run_id: str, raw_run: str | None = None) -> DataFrame:
     """``curated_stage`` over the newest committed raw run (or ``raw_run``)."""
     raw_run = raw_run or layout.latest_run(spark, root, RAW)
-    return curated_stage(
+    return curated_stage(spark, root, run_id, **_raw_tables(root, raw_run), raw_run=raw_run)
+
+
+def merge_stage(spark: SparkSession, root: str, run_id: str, raw_run: str | None = None) -> DataFrame:
+    """Merge a later delivery, the newest committed raw run (or ``raw_run``), into the newest curated run.
+
+    The result is a new curated run that equals a build from all deliveries at
+    once.  Earlier exports are not read again, and earlier facts stay where
+    they are: the new run holds the delivery's facts and names the runs that
+    hold the rest.  Until it is committed, readers see the earlier run.  A
+    delivery that is in the curated tables already is not merged again.
+    Returns (table_name, row_count) of what was written.
+    """
+    prepare(spark)
+    raw_run = raw_run or layout.latest_run(spark, root, RAW)
+    base = layout.committed_run(spark, root, CURATED, layout.latest_run(spark, root, CURATED))
+    if raw_run in base.raw_runs:
+        return spark.createDataFrame([], "table_name string, row_count bigint")
+    places = _raw_tables(root, raw_run)
+    old = read_curated(spark, root, base.run_id)
+    order = spark.read.parquet(layout.table_location(root, CURATED, base.run_id, LINE_ORDER))
+    fundraisers = upsert.FundraiserTables(old["dim_fundraisers"], old["fundraiser_text"], order)
+    return _write_curated(
         spark,
         root,
         run_id,
-        raw_donations=layout.table_location(root, RAW, raw_run, "donations"),
-        raw_fundraisers=layout.table_location(root, RAW, raw_run, "fundraisers"),
-        raw_event_ids=layout.table_location(root, RAW, raw_run, "event_fund_ids"),
+        curate.fact_donations(spark.read.parquet(places["raw_donations"])),
+        upsert.merge_fundraisers(fundraisers, spark.read.parquet(places["raw_fundraisers"])),
+        upsert.merge_membership(old["event_membership"], read_raw_event_ids(spark, places["raw_event_ids"])),
+        parts=[*base.parts, run_id],
+        raw_runs=[*base.raw_runs, raw_run],
     )
 
 
+def count_donations_once(raw_donations: DataFrame, folder: str) -> DataFrame:
+    """Write one row per real donation to ``folder``/donations and the lines left out to ``folder``/passed_over.
+
+    Returns the donations as written.
+    """
+    kept = stored(deliveries.counted_once(raw_donations), "counted-donations")
+    write_parquet(kept.drop("unmatched", "lines"), f"{folder}/donations")
+    write_parquet(deliveries.passed_over(raw_donations, kept), f"{folder}/passed_over")
+    return raw_donations.sparkSession.read.parquet(f"{folder}/donations")
+
+
 def validation_stage(spark: SparkSession, root: str, run_id: str, curated_run: str | None = None) -> DataFrame:
     """Compute and save the eleven quality counts over the newest committed curated run."""
     prepare(spark)
     curated_run = curated_run or layout.latest_run(spark, root, CURATED)
-    t = {
-        name: spark.read.parquet(layout.table_location(root, CURATED, curated_run, name))
-        for name in CURATED_TABLES
-    }
+    t = read_curated(spark, root, curated_run)
     report = quality.validation_checks(
         t["fact_donations"], t["dim_fundraisers"], t["fundraiser_text"], t["event_membership"]
     )
@@ -229,9 +292,34 @@ def read_curated(spark: SparkSession, root: str, run_id: str | None = None) -> d
     production they run over the materialized curated layer instead of
     re-deriving it from the raw exports.
     """
-    run_id = run_id or layout.latest_run(spark, root, CURATED)
-    places = {name: layout.table_location(root, CURATED, run_id, name) for name in CURATED_TABLES}
-    return {
-        name: read_facts(spark, path) if name == "fact_donations" else spark.read.parquet(path)
-        for name, path in places.items()
+    run = layout.committed_run(spark, root, CURATED, run_id or layout.latest_run(spark, root, CURATED))
+    tables = {
+        name: spark.read.parquet(layout.table_location(root, CURATED, run.run_id, name))
+        for name in CURATED_TABLES
+        if name != "fact_donations"
     }
+    facts = [read_facts(spark, layout.table_location(root, CURATED, part, "fact_donations")) for part in run.parts]
+    return {"fact_donations": reduce(DataFrame.unionByName, facts), **tables}
+
+
+def fundraiser_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Every fundraiser id of the newest curated run, with what each table holds of it.
+
+    donations and events count its rows; kept_index, goal and length are those
+    of the export line that its two fundraiser tables come from.
+    """
+    run_id = layout.latest_run(spark, root, CURATED)
+    t = read_curated(spark, root, run_id)
+    order = spark.read.parquet(layout.table_location(root, CURATED, run_id, LINE_ORDER))
+
+    def rows(name: str, count: str) -> DataFrame:
+        return t[name].where("fund_id IS NOT NULL").groupBy("fund_id").agg(F.count("*").alias(count))
+
+    found = rows("fact_donations", "donations").join(rows("event_membership", "events"), "fund_id", "full")
+    for df in (
+        order.select("fund_id", F.col(f"{curate.ORDER}.index").alias("kept_index")),
+        t["dim_fundraisers"].select("fund_id", "goal"),
+        t["fundraiser_text"].select("fund_id", "length"),
+    ):
+        found = found.join(df, "fund_id", "full")
+    return found.fillna(0, ["donations", "events"]).select("fund_id", "donations", "kept_index", "goal", "length", "events")

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.functions.event_records import event_id_from_file_name
-from fundflow.operators import curate, donations, event_analysis, events, fundraisers, quality
-from fundflow.session import prepare, stored
+from fundflow.operators import curate, deliveries, donations, event_analysis, events, fundraisers, quality
+from fundflow.plans import stages
+from fundflow.session import new_work_folder, prepare, stored
 from fundflow.sources.tables import read_table
 
 
@@ -336,3 +337,34 @@ def fundraiser_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Exported donor counts and progress against what each fundraiser's donation lines show."""
     i = Inputs(spark, folder)
     return donations.fundraiser_reconciliation(i.fact, i.dim)
+
+
+def event_membership_loose(spark: SparkSession, folder: str) -> DataFrame:
+    """Event membership from every file that passes the looser read rule, for folders filled by hand."""
+    return events.event_membership(events.raw_event_fund_ids(Inputs(spark, folder).event_lines, loose=True))
+
+
+def goal_milestones(spark: SparkSession, folder: str) -> DataFrame:
+    """When each fundraiser reached a quarter, half, three quarters and all of its goal."""
+    i = Inputs(spark, folder)
+    return donations.goal_milestones(i.raw_donations, i.dim)
+
+
+def donor_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many donors of each first-gift month gave in each later month."""
+    return donations.donor_retention_cohorts(Inputs(spark, folder).fact)
+
+
+def donation_amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Donation lines whose amount lies far outside what is usual in their currency."""
+    return deliveries.amount_outliers(Inputs(spark, folder).raw_donations)
+
+
+def export_header_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Reordered, missing and extra columns in the headers of delivered export files."""
+    return deliveries.header_mismatches(Inputs(spark, folder).table("export_headers"))
+
+
+def donations_counted_once(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per real donation; the lines passed over are written to a review table beside it."""
+    return stages.count_donations_once(Inputs(spark, folder).raw_donations, new_work_folder(spark, "counted-once"))

@@ -39,7 +39,7 @@ class FundraiserTables:
 def build_fundraiser_tables(raw_fundraisers: DataFrame) -> FundraiserTables:
     """Dimension, text and line-order tables of a set of export lines, from one keep-first pass."""
     kept = curate.keep_first(raw_fundraisers, curate.dim_columns() + curate.text_columns())
-    return _split(kept)
+    return _split(stored(kept, "kept-fundraisers"))
 
 
 def _split(kept: DataFrame) -> FundraiserTables:
