@@ -6,7 +6,8 @@ anything.  When all of a stage's outputs are written, a one-row commit marker
 is appended under ``<root>/_commits/<stage>/run_id=<run_id>/``.  Readers take
 the newest committed run, so a new run replaces the previous one atomically,
 and a run stopped part-way is never seen: its folders are simply never
-committed.  Old runs stay until an operator's retention policy removes them.
+committed.  Old runs stay until an operator's retention policy removes them;
+that policy must spare the runs which a newer run's marker lists as its parts.
 """
 
 from __future__ import annotations

@@ -118,6 +118,25 @@ def ingest_export(
     return write_parquet(rows, target)
 
 
+def export_stage(spark: SparkSession, name: str, csv_path: str, root: str, run_id: str, *, multi_line: bool = True) -> DataFrame:
+    """Copy one export alone, with its row-count log, as a committed run of stage ``raw_<name>``; returns its rows.
+
+    ``read_export_run`` gives the newest copy, so a new run replaces the earlier one for readers.
+    """
+    rows = ingest_export(spark, name, csv_path, root, run_id, multi_line=multi_line)
+    target = layout.table_location(root, RAW, run_id, name)
+    log = spark.createDataFrame([(name, rows, target)], "table_name string, row_count bigint, target string")
+    write_json_rows(log, layout.table_location(root, LOGS, run_id, f"raw_{name}"))
+    layout.commit(spark, root, f"{RAW}_{name}", run_id)
+    return read_export_run(spark, name, root)
+
+
+def read_export_run(spark: SparkSession, name: str, root: str) -> DataFrame:
+    """The newest committed copy of an export that ``export_stage`` made."""
+    run_id = layout.latest_run(spark, root, f"{RAW}_{name}")
+    return spark.read.parquet(layout.table_location(root, RAW, run_id, name))
+
+
 def raw_stage(
     spark: SparkSession, inputs: RawInputs, root: str, run_id: str, *, lenient: bool = False, multi_line: bool = True
 ) -> DataFrame:

@@ -172,3 +172,12 @@ def test_merged_deliveries_equal_one_build(spark, scratch):
         assert rows(df) == rows(expected[name]), name
     overview = rows(stages.fundraiser_overview(spark, merged))
     assert overview == [("7", 2, 2, None, None, 1), ("8", 1, 9, None, None, 1)]
+
+
+def test_a_new_copy_of_an_export_replaces_the_earlier_one(spark, scratch):
+    for run, lines in (("z", ["1", "2"]), ("a", ["3"])):
+        table(spark, DONATION_COLUMNS, [{"__index_0": i} for i in lines]).write.option("header", True).csv(f"{scratch}/{run}")
+        copied = stages.export_stage(spark, "donations", f"{scratch}/{run}", f"{scratch}/out", run)
+        assert sorted(r["__index_0"] for r in copied.collect()) == lines
+        log = spark.read.json(layout.table_location(f"{scratch}/out", stages.LOGS, run, "raw_donations")).first()
+        assert log.row_count == len(lines) and log.created_at.endswith("Z")
