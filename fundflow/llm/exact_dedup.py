@@ -43,8 +43,9 @@ def copy_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     Rows whose texts are identical form a group (null counts as the empty
     text) and the row with the greatest doc_id stays.  Rows that repeat both
     doc_id and text are counted one by one and share their verdict.  An empty
-    table gives no rows; other columns are not read.  Two different texts with
-    one SHA-256 digest would stop the job instead of being merged.
+    table gives no rows; other columns are not read.  A null doc_id is less than
+    any other: its row stays only if its whole group has none.  Two different
+    texts with one SHA-256 digest would stop the job instead of being merged.
     """
     texts = _merged(docs, F.col("doc_id"), salts).groupBy("digest")
     one = F.when(F.count("*") > 1, F.raise_error(F.lit("different texts share a SHA-256 digest")).cast("long"))
@@ -56,7 +57,7 @@ def copy_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
         "doc_id",
         "keep_id",
         "group_size",
-        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256"),
     )
 
@@ -64,8 +65,9 @@ def copy_groups(docs: DataFrame, salts: int = SALTS) -> DataFrame:
 def distinct_documents(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """One whole row per distinct text, that with the greatest doc_id, with the columns of ``docs``.
 
-    Of rows that repeat doc_id and text, one stays.  A null text equals the
-    empty one; the row that stays keeps its own value.
+    Of rows that repeat doc_id and text, one stays.  A null doc_id is less than
+    any other.  A null text equals the empty one; the row that stays keeps its
+    own value.
     """
     others = [docs[c] for c in docs.columns if c != "text"]
     row = F.struct(F.struct(*others).alias("row"), F.col("text").isNull().alias("no_text"))
@@ -74,7 +76,8 @@ def distinct_documents(docs: DataFrame, salts: int = SALTS) -> DataFrame:
         _digest(text).alias("digest"),
         F.pmod(F.spark_partition_id(), F.lit(salts)).alias("salt"),
         text.alias("text"),
-        F.col("doc_id").alias("rank"),
+        # A struct is never null, so rows without doc_id compete too, behind all others.
+        F.struct("doc_id").alias("rank"),
         row.alias("kept"),
     )
     for keys in (["digest", "salt", "text"], ["digest", "text"]):

@@ -36,6 +36,17 @@ def test_distinct_documents_keeps_whole_rows(odd_documents, no_documents):
     assert exact_dedup.distinct_documents(no_documents).count() == 0
 
 
+def test_rows_without_doc_id_keep_their_text(spark):
+    rows = [(None, "alone", "x"), (None, "twice", "y"), (None, "twice", "y"), (None, "known", "z")]
+    rows.append((1 << 60, "known", "w"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = exact_dedup.distinct_documents(docs, salts=3)
+    assert {tuple(r) for r in kept.collect()} == {rows[0], rows[1], rows[4]}
+    groups = exact_dedup.copy_groups(docs, salts=3).collect()
+    assert sorted((r.group_size, r.doc_id, r.kept) for r in groups if r.doc_id) == [(2, 1 << 60, True)]
+    assert sorted((r.group_size, r.kept) for r in groups if not r.doc_id) == [(1, True), (2, False), (2, True), (2, True)]
+
+
 def fingerprint_by_hand(text: str, width: int) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
     shingles = [" ".join(words[i : i + width]) for i in range(max(len(words) - width + 1, 1))] if words else []
