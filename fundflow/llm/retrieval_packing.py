@@ -1,8 +1,10 @@
 """Packing of documents into training sequences, each filled with lexically similar texts.
 
-Tokenised documents are indexed in shards of bounded size.  A sequence starts
-with a seed document; a BM25 search of the shard's inverted index returns its
-nearest unused neighbours, which fill the sequence one after another.  A
+Tokenised documents are first sorted over the whole table so that those with
+rare terms in common lie together, then indexed in shards of bounded size.  A
+sequence starts with a seed document; a BM25 search of the shard's inverted
+index returns its nearest unused neighbours, which fill the sequence one after
+another.  A
 document that does not fit is cut, and its rest seeds the next sequence, so
 sequences are full.  Term statistics come from all documents.
 """
@@ -29,6 +31,8 @@ QUERY_TERMS = 24
 #: Neighbours taken from one search.
 NEIGHBOURS = 16
 K1, B = 1.2, 0.75
+#: Terms drawn from each document to sort it by, and the bits that each takes in the sort key.
+MARKS, MARK_BITS = 3, 21
 
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -50,10 +54,11 @@ def tokenised(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
 
 @dataclass
 class TermStatistics:
-    """Weight of each term by its rarity over all documents, and the mean document length."""
+    """Weight of each term by its rarity over all documents, the mean document length, and all tokens."""
 
     rarity: np.ndarray
     mean_tokens: float
+    tokens: int
 
 
 def term_statistics(tokens: DataFrame) -> TermStatistics:
@@ -77,7 +82,41 @@ def term_statistics(tokens: DataFrame) -> TermStatistics:
     found = rows.toPandas()
     rarity = np.zeros(int(found["term"].max()) + 1 if len(found) else 1, dtype=np.float32)
     rarity[found["term"]] = np.log(1 + (size.n - found["docs"] + 0.5) / (found["docs"] + 0.5))
-    return TermStatistics(rarity, size.mean or 1.0)
+    # A term of a single document leads to no other.
+    rarity[found["term"][found["docs"] < 2]] = 0
+    return TermStatistics(rarity, size.mean or 1.0, round(size.n * (size.mean or 0)))
+
+
+def mark_ranks(rarity: np.ndarray) -> np.ndarray:
+    """For each mark, all terms in a random order of their own in which rare terms tend to come first."""
+    draws = np.stack([np.random.default_rng(k).exponential(size=len(rarity)) for k in range(MARKS)])
+    late = np.divide(draws, rarity.astype(float) ** 2, out=np.full(draws.shape, np.inf), where=rarity > 0)
+    return np.argsort(np.argsort(late, axis=1, kind="stable"), axis=1).astype(np.int32)
+
+
+def by_similarity(tokens: DataFrame, statistics: TermStatistics, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
+    """``tokens`` sorted over all partitions, about a shard in each, with similar documents side by side.
+
+    A document's marks are those of its terms that come first in each of a few
+    random orders, so two documents share a mark as often as their rare terms
+    overlap (weighted min-hash).  Documents with the same first mark are sorted
+    by the next ones and then by doc_id, which splits any group over tasks.
+    """
+    shared = tokens.sparkSession.sparkContext.broadcast(mark_ranks(statistics.rarity))
+
+    @F.pandas_udf("long")
+    def marks(ids: pd.Series) -> pd.Series:
+        starts = np.cumsum([0, *(len(data) // 4 for data in ids)])[:-1]
+        terms, key = np.frombuffer(b"".join(ids), dtype="<u4"), np.zeros(len(ids), dtype=np.int64)
+        for ranks in shared.value if len(ids) else []:
+            key = key << MARK_BITS | np.minimum.reduceat(ranks[terms], starts)
+        return pd.Series(key)
+
+    # The row number tells apart rows that repeat a doc_id or have none.
+    keyed = tokens.select("*", marks("ids").alias("marks"), F.monotonically_increasing_id().alias("row"))
+    order = ["marks", "doc_id", "row"]
+    dealt = keyed.repartitionByRange(1 + statistics.tokens // shard_tokens, *order)
+    return dealt.sortWithinPartitions(*order).select(*tokens.columns)
 
 
 class Shard:
@@ -224,4 +263,5 @@ def pack_documents(
     table gives no rows; other columns are not read.
     """
     tokens = stored(tokenised(docs, tokenizer_file, end_id), "tokenised")
-    return packed(tokens, term_statistics(tokens), width, shard_tokens)
+    statistics = term_statistics(tokens)
+    return packed(by_similarity(tokens, statistics, shard_tokens), statistics, width, shard_tokens)

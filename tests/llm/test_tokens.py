@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -94,6 +95,21 @@ def test_packing_prefers_similar_documents(spark):
     assert sum(len(langs) == 1 for langs in together.values()) >= len(together) - 1
 
 
+def test_packing_finds_similar_documents_in_all_partitions(spark):
+    # Made-up subjects with words of their own, dealt out so that no partition holds two documents of one subject.
+    subjects = [prose(40, seed=100 + i)[:-1].split() for i in range(24)]
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices(words, k=60)) for _ in range(16) for words in subjects]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), 16), "doc_id long, text string")
+    pieces = retrieval_packing.pack_documents(docs, tokenizer(WORDS), width=512, shard_tokens=8_000).collect()
+    assert {p.doc_id for p in pieces} == set(range(len(texts)))
+    together = defaultdict(list)
+    for p in pieces:
+        together[p.sequence_id].append(p.doc_id % len(subjects))
+    alike = sum(max(map(found.count, found)) for found in together.values())
+    assert alike > 0.6 * len(pieces)
+
+
 def test_empty_tables_give_no_rows(no_documents):
     assert token_counts.token_counts(no_documents, tokenizer(WORDS)).count() == 0
     assert piece_segmentation.encoded(no_documents, tokenizer(PIECES)).count() == 0
