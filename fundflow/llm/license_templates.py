@@ -1,8 +1,10 @@
 """Licence detection by template markup.
 
-A template is a licence's wording in plain words, with two kinds of markup:
-``[words]`` may be left out, and ``{n}`` stands for up to ``n`` words of any
-kind, such as a holder's name.  Each template is compiled into a small
+A template is the whole wording of a licence, or of the notice that puts a work
+under it, in plain words with three kinds of markup: ``[words]`` may be left
+out, ``{n}`` stands for up to ``n`` words of any kind, such as a holder's name,
+and ``<words>`` at the beginning keeps the template from texts that hold these
+words.  Each template is compiled into a small
 automaton over words, which accepts a stretch of text only if all mandatory
 words are there, exactly and in order.  Beside the templates, plain phrases
 can be counted wherever their words stand in a row.
@@ -28,6 +30,32 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+_BSD_OPENING = "redistribution and use in source and binary forms"
+_BSD_CONDITIONS = (
+    f"{_BSD_OPENING} with or without modification are permitted provided that the following conditions are met [1] "
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following "
+    "disclaimer [2] redistributions in binary form must reproduce the above copyright notice this list of conditions "
+    "and the following disclaimer in the documentation and or other materials provided with the distribution"
+)
+_BSD_NAMES = (
+    "neither the name of {12} nor the names of its contributors may be used to endorse or promote products derived "
+    "from this software without specific prior written permission"
+)
+_BSD_DISCLAIMER = (
+    "this software is provided by {12} as is and any express or implied warranties including but not limited to the "
+    "implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {12} "
+    "be liable for any direct indirect incidental special exemplary or consequential damages including but not limited "
+    "to procurement of substitute goods or services loss of use data or profits or business interruption however "
+    "caused and on any theory of liability whether in contract strict liability or tort including negligence or "
+    "otherwise arising in any way out of the use of this software even if advised of the possibility of such damage"
+)
+_AS_IS = (
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the "
+    "warranties of merchantability fitness for a particular purpose and noninfringement in no event shall {12} be "
+    "liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from "
+    "out of or in connection with the software or the use or other dealings in the software"
+)
+
 #: Wording of notices and licences.  Words are lower case, without punctuation.
 TEMPLATES = {
     "mit": [
@@ -36,23 +64,20 @@ TEMPLATES = {
         "the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to "
         "permit persons to whom the software is furnished to do so subject to the following conditions the above "
         "copyright notice and this permission notice [including the next paragraph] shall be included in all copies "
-        "or substantial portions of the software"
+        f"or substantial portions of the software {_AS_IS}"
     ],
     "isc": [
         "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby "
-        "granted provided that the above copyright notice and this permission notice appear in all copies"
-    ],
-    "bsd-2": [
-        "redistribution and use in source and binary forms with or without modification are permitted provided that "
-        "the following conditions are met [1] redistributions of source code must retain the above copyright notice "
-        "this list of conditions and the following disclaimer [2] redistributions in binary form must reproduce the "
-        "above copyright notice this list of conditions and the following disclaimer in the documentation and or "
-        "other materials provided with the distribution"
-    ],
-    "bsd-3": [
-        "neither the name of {12} nor the names of its contributors may be used to endorse or promote products derived "
-        "from this software without specific prior written permission"
+        "granted provided that the above copyright notice and this permission notice appear in all copies the software "
+        "is provided as is and {12} disclaims all warranties with regard to this software including all implied "
+        "warranties of merchantability and fitness in no event shall {12} be liable for any special direct indirect or "
+        "consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an "
+        "action of contract negligence or other tortious action arising out of or in connection with the use or "
+        "performance of this software"
     ],
+    "bsd-2": [f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"],
+    # The clause on names also tells the licence when quoted by itself; beside the other conditions, all wording counts.
+    "bsd-3": [f"{_BSD_CONDITIONS} [3] {_BSD_NAMES} {_BSD_DISCLAIMER}", f"<{_BSD_OPENING}> {_BSD_NAMES}"],
     "apache-2": ["licensed under the apache license version 2 [0]"],
     "mpl-2": ["subject to the terms of the mozilla public license [v] [version] 2 0"],
     "gpl-2": [
@@ -74,7 +99,15 @@ TEMPLATES = {
     "cc-by": ["under [a] [the] creative commons attribution [4] [0] international [public] license"],
     "cc-by-sa": ["under [a] [the] creative commons attribution sharealike [4] [0] international [public] license"],
     "cc-by-nc": ["under [a] [the] creative commons attribution noncommercial [4] [0] international [public] license"],
-    "unlicense": ["this is free and unencumbered software released into the public domain"],
+    "unlicense": [
+        "this is free and unencumbered software released into the public domain anyone is free to copy modify publish "
+        "use compile sell or distribute this software either in source code form or as a compiled binary for any "
+        "purpose commercial or non commercial and by any means in jurisdictions that recognize copyright laws the "
+        "author or authors of this software dedicate any and all copyright interest in the software to the public "
+        "domain we make this dedication for the benefit of the public at large and to the detriment of our heirs and "
+        "successors we intend this dedication to be an overt act of relinquishment in perpetuity of all present and "
+        f"future rights to this software under copyright law {_AS_IS}"
+    ],
 }
 
 #: Keeps digits, lower-cased letters and all bytes beyond ASCII; the rest separates words.
@@ -98,15 +131,17 @@ class TokenAutomaton:
     any_word: int = 0
     skips: dict[int, int] = field(default_factory=dict)
     final: int = 0
+    unless: bytes | None = None
 
     @classmethod
     def compile(cls, template: str) -> TokenAutomaton:
         """Items up to the first markup are the opening, found by plain search; the rest become states."""
+        unless, template = re.fullmatch(r"(?:<([^>]*)>)?\s*(.*)", template, re.DOTALL).groups()
         items = re.findall(r"\[[^\]]*\]|\{\d+\}|[^\s\[\]{}]+", template)
         fixed = next((i for i, x in enumerate(items) if x[0] in "[{"), len(items))
         if not fixed:
             raise ValueError("a template must begin with mandatory words")
-        made = cls(b" ".join(x.encode() for x in items[:fixed]), fixed)
+        made = cls(b" ".join(x.encode() for x in items[:fixed]), fixed, unless=unless and b" %b " % unless.encode())
         state = 0
         for item in items[fixed:]:
             if item[0] == "{":
@@ -177,6 +212,7 @@ def scan(text: str, phrases: Mapping[str, str], automata: list[tuple[str, TokenA
     spans = [
         (label, start, end)
         for label, automaton in automata
+        if not (automaton.unless and automaton.unless in joined)
         for start in _places(joined, automaton.opening)
         if (end := automaton.accepts(words, start + automaton.opening_words)) is not None
     ]
