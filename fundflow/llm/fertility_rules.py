@@ -55,13 +55,15 @@ class Band:
 
 
 #: Bands by language label, then by script for texts whose language is unknown or not listed.
-#: Ordinary prose lies well inside: symbols, table debris and keyboard noise push it out.
+#: Ordinary prose (the first articles of the Universal Declaration of Human Rights) has 4.1 characters per token in
+#: English, 2.9 in German, 2.7 in French and 2.8 in Spanish.  The lower bounds are less than half of that, so texts full
+#: of names, jargon or coined words stay; what is spelt out almost character by character, such as symbol runs, does not.
 BANDS = {
-    "en": Band(2.0, 8.0, 0.10, 0.45),
-    "de": Band(2.05, 9.0, 0.10, 0.45),
-    "fr": Band(1.8, 8.0, 0.10, 0.45),
-    "es": Band(1.78, 8.0, 0.10, 0.45),
-    "latin": Band(1.6, 9.0, 0.15, 0.45),
+    "en": Band(1.4, 8.0, 0.10, 0.45),
+    "de": Band(1.2, 9.0, 0.10, 0.45),
+    "fr": Band(1.2, 8.0, 0.10, 0.45),
+    "es": Band(1.2, 8.0, 0.10, 0.45),
+    "latin": Band(1.2, 9.0, 0.15, 0.45),
     "greek": Band(0.7, 6.0, 0.30, 0.40),
     "cyrillic": Band(1.2, 7.0, 0.15, 0.45),
     "other": Band(0.25, 6.0, 0.95, 0.30),

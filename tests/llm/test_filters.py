@@ -48,6 +48,23 @@ def test_rules_keep_prose_and_drop_debris(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
 
 
+def test_rules_keep_clean_texts_of_rare_words(spark):
+    # Made-up texts, clean but full of names and technical terms, which take many tokens.
+    texts = {
+        "en": "Agnieszka Wojciechowska, Krzysztof Szczepański and Zbigniew Brzęczyszczykiewicz met Nguyễn Thị Hạnh, "
+              "Þórbjörg Guðmundsdóttir and Xóchitl Quetzalcóatl near Llanfairpwllgwyngyll, Przemyśl and Szczebrzeszyn.",
+        "de": "Agnieszka Wojciechowska, Krzysztof Szczepański und Zbigniew Brzęczyszczykiewicz trafen Nguyễn Thị Hạnh, "
+              "Þórbjörg Guðmundsdóttir und Xóchitl Quetzalcóatl bei Llanfairpwllgwyngyll, Przemyśl und Szczebrzeszyn.",
+        "fr": "Agnieszka Wojciechowska, Krzysztof Szczepański et Zbigniew Brzęczyszczykiewicz ont vu Nguyễn Thị Hạnh, "
+              "Þórbjörg Guðmundsdóttir et Xóchitl Quetzalcóatl à Llanfairpwllgwyngyll, Przemyśl et Szczebrzeszyn.",
+        "es": "Agnieszka Wojciechowska, Krzysztof Szczepański y Zbigniew Brzęczyszczykiewicz vieron a Nguyễn Thị Hạnh, "
+              "Þórbjörg Guðmundsdóttir y Xóchitl Quetzalcóatl en Llanfairpwllgwyngyll, Przemyśl y Szczebrzeszyn.",
+    }
+    rows = [(text, lang) for lang, text in texts.items()] + [(text, None) for text in texts.values()]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert fertility_rules.well_formed(docs, tokenizer(PIECES)).count() == len(rows)
+
+
 def phrases_by_hand(text: str, sample: str) -> int:
     count = at = 0
     while at < len(text):
