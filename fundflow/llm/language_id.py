@@ -25,7 +25,7 @@ from fundflow.llm.word_encoder import groups
 #: Characters of labelled text that each language's automaton holds, and the most taken from one document.
 SAMPLE_CHARS = 40_000
 DOCUMENT_CHARS = 1_000
-#: Languages learned, those with most labelled texts first.
+#: Languages learned, those with most distinct labelled texts first.
 MAX_LANGUAGES = 500
 #: Distinct letters told apart; rarer ones share one symbol.
 MAX_LETTERS = 250
@@ -173,7 +173,9 @@ def labelled_samples(docs: DataFrame, sample_chars: int = SAMPLE_CHARS) -> dict[
     """
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
     wanted = 4 * sample_chars / DOCUMENT_CHARS
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES)
+    # Copies of a text are drawn or left out together, so only distinct texts count.
+    distinct = labelled.select("lang", F.xxhash64("text").alias("digest")).distinct()
+    sizes = distinct.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES)
     # A row per language, so it goes to the texts: languages are far too uneven to deal texts out by them.
     share = F.broadcast(sizes.select("lang", (F.lit(wanted) / F.col("n")).alias("share")))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000

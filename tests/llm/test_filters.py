@@ -94,6 +94,13 @@ def test_languages_are_told_apart(spark, odd_documents, no_documents):
     assert {r.lang_pred for r in language_id.identify_languages(labelled, no_documents).collect()} == {"und"}
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    texts = [prose(60, "de", i) for i in range(40)]
+    rows = [(text, "de") for text in texts + texts[:1] * 8_000]
+    sample = language_id.labelled_samples(spark.createDataFrame(rows, "text string, lang string"))["de"]
+    assert all(language_id.plain(text) in sample for text in texts)
+
+
 def test_quality_scores_on_unseen_rows(spark, odd_documents, no_documents):
     # Made-up labels: plain prose is good, shouting is not.
     texts = [prose(50, seed=i) if i % 2 else prose(50, seed=i).upper().replace(" ", "!! ") for i in range(160)]
