@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.llm import (
+    decontamination,
     exact_dedup,
     fertility_rules,
     language_id,
@@ -112,3 +113,16 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that every document names or quotes."""
     return license_templates.license_findings(_table(spark, folder, "documents"))
+
+
+def document_benchmark_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of benchmark items, and which items these are."""
+    found = decontamination.benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc.doc_id",
+        "found.n_words",
+        "found.n_hit",
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+        (F.col("found.n_hit") > 0).alias("contaminated"),
+    )
