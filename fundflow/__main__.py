@@ -25,6 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--events", help="folder of event id files")
     parser.add_argument("--root", required=True, help="output root")
     parser.add_argument("--lenient", action="store_true", help="quarantine ragged CSV records instead of failing")
+    parser.add_argument("--single-line", action="store_true", help="no cell of the exports holds a line break: read them once")
     args = parser.parse_args(argv)
 
     needs_inputs = args.stage in ("all", "manifest", "raw")
@@ -36,11 +37,11 @@ def main(argv: list[str] | None = None) -> None:
     inputs = stages.RawInputs(args.donations, args.fundraisers, args.events)
 
     if args.stage == "all":
-        result = stages.full_rebuild(spark, inputs, args.root, run_id)
+        result = stages.full_rebuild(spark, inputs, args.root, run_id, multi_line=not args.single_line)
     elif args.stage == "manifest":
         result = stages.manifest_stage(spark, inputs, args.root, run_id)
     elif args.stage == "raw":
-        result = stages.raw_stage(spark, inputs, args.root, run_id, lenient=args.lenient)
+        result = stages.raw_stage(spark, inputs, args.root, run_id, lenient=args.lenient, multi_line=not args.single_line)
     elif args.stage == "curated":
         result = stages.curated_stage_from_raw_run(spark, args.root, run_id)
     elif args.stage == "merge":

@@ -2,8 +2,8 @@
 
 An event id file is named ``all_<event>_fund_ids`` (with or without ``.csv``)
 and lists one fundraiser id per CSV record; the id is the last non-blank cell.
-Each record is parsed with built-in array and regex functions, so a file is
-processed line by line and never has to fit in one row or one task.
+Each record is parsed on its own with built-in array and regex functions, so a
+file never has to fit in one row or one task.
 """
 
 from __future__ import annotations
@@ -18,9 +18,14 @@ ColumnOrName = Column | str
 STRICT_EVENT_FILE = r"(?s)\Aall_.*fund_ids(?:\.csv)?\z"
 
 # One CSV cell, preceded by its comma: an optional double-quoted part (inner
-# quotes doubled), then unquoted text up to the next comma.
-CELL = r',((?:"[^"]*+(?:""[^"]*+)*+")?[^,]*+)'
-QUOTED_CELL = r'(?s)\A"((?:[^"]|"")*+)"(.*)\z'
+# quotes doubled), then unquoted text up to the next comma.  A quoted part that
+# is never closed runs to the end.
+CELL = r',((?:"[^"]*+(?:""[^"]*+)*+(?:"|\z))?[^,]*+)'
+QUOTED_CELL = r'(?s)\A"([^"]*+(?:""[^"]*+)*+)(?:"(.*))?\z'
+
+# One record of a file's text with its line feed: cells as above, split at commas.
+_CELL_IN_FILE = r'(?:"[^"]*+(?:""[^"]*+)*+(?:"|\z))?[^,\n]*+'
+RECORD = rf"(?!\z)({_CELL_IN_FILE}(?:,{_CELL_IN_FILE})*+)(?:\n|\z)"
 
 # Unicode white space as str.strip() treats it: the White_Space property plus
 # the four information-separator controls U+001C to U+001F.

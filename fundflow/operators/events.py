@@ -4,12 +4,11 @@ Inputs are DataFrames, so the same code serves files read from a folder
 (``fundflow.sources.event_files``) and line tables that are already loaded:
 
 * a folder listing with ``file_name`` (and optionally ``modified_at``);
-* event lines with ``source_file``, ``line`` (the line text without its
+* event records with ``source_file``, ``line`` (the record's text without its
   final line feed) and either ``line_no`` (from 1) or a ``first_line`` flag.
 
-Each line is one CSV record.  Records are parsed independently with built-in
-functions; only record 1 of a file is special (a header may be skipped), and
-that needs nothing but a flag on the first line.
+Records are parsed independently with built-in functions; only record 1 of a
+file is special (a header may be skipped).
 """
 
 from __future__ import annotations

@@ -29,7 +29,7 @@ from fundflow.schemas import CURATED_TABLES, DONATION_COLUMNS, FUNDRAISER_COLUMN
 from fundflow.session import prepare, stored
 from fundflow.sources import manifest
 from fundflow.sources.csv_exports import read_export, read_export_with_quarantine
-from fundflow.sources.event_files import list_folder, read_event_lines
+from fundflow.sources.event_files import list_folder, read_event_records
 from fundflow.streaming.donations import read_facts
 
 RAW = "raw"
@@ -80,7 +80,7 @@ def raw_event_ids_table(spark: SparkSession, event_folder: str, path: str) -> Da
     Returns per-file row counts, with 0 for strict files that yield no id
     (empty and header-only files included).
     """
-    ids = events.raw_event_fund_ids(read_event_lines(spark, event_folder))
+    ids = events.raw_event_fund_ids(read_event_records(spark, event_folder))
     ids.write.mode("errorifexists").option("compression", "zstd").partitionBy("source_file").parquet(path)
     written = read_raw_event_ids(spark, path)
     return events.raw_ids_per_file(list_folder(spark, event_folder), written)
@@ -106,14 +106,14 @@ def ingest_export(
 
     A missing file fails the job.  An unparseable or ragged record fails it
     too, unless ``lenient``: then such records go to a ``<name>_quarantine``
-    table (file, split offset, record number, raw text) and the rest is kept.
-    Turn ``multi_line`` off when no cell holds a line break: Spark then splits large files.
+    table (file, place in it, raw text) and the rest is kept.  Turn
+    ``multi_line`` off when no cell holds a line break: one scan is then enough.
     """
     prepare(spark)
     target = layout.table_location(root, RAW, run_id, name)
     if not lenient:
         return write_parquet(read_export(spark, csv_path, EXPORT_COLUMNS[name], multi_line=multi_line), target)
-    rows, quarantine = read_export_with_quarantine(spark, csv_path, EXPORT_COLUMNS[name], multi_line=multi_line)
+    rows, quarantine = read_export_with_quarantine(spark, csv_path, EXPORT_COLUMNS[name])
     write_parquet(quarantine, layout.table_location(root, RAW, run_id, f"{name}_quarantine"))
     return write_parquet(rows, target)
 
@@ -295,11 +295,13 @@ def validation_stage(spark: SparkSession, root: str, run_id: str, curated_run: s
     )
 
 
-def full_rebuild(spark: SparkSession, inputs: RawInputs, root: str, run_id: str | None = None) -> DataFrame:
+def full_rebuild(
+    spark: SparkSession, inputs: RawInputs, root: str, run_id: str | None = None, *, multi_line: bool = True
+) -> DataFrame:
     """Manifest, raw, curated and validation stages in order, under one new run id; returns the report."""
     run_id = run_id or layout.new_run_id()
     manifest_stage(spark, inputs, root, run_id)
-    raw_stage(spark, inputs, root, run_id)
+    raw_stage(spark, inputs, root, run_id, multi_line=multi_line)
     curated_stage_from_raw_run(spark, root, run_id, raw_run=run_id)
     return validation_stage(spark, root, run_id, curated_run=run_id)
 

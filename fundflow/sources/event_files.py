@@ -1,15 +1,9 @@
 """Event id folders, read in place with Spark.
 
 ``list_folder`` lists the files of a folder (names, sizes, modification
-times) without reading their content.  ``read_event_lines`` reads the strict
-event id files line by line into ``source_file``, ``first_line``, ``line``:
-files are split across tasks like any text input, so one huge file never has
-to fit in a single row or task.
-
-Spark's line reader drops a byte-order mark at the start of a file.  The
-mark is an ordinary character for event files, so it is restored: a file
-whose size exceeds the UTF-8 bytes of its lines (plus one line feed each) by
-two or more bytes began with the three-byte mark.
+times) without reading their content.  ``read_event_records`` reads the strict
+event id files record by record: files are split across tasks like any text
+input, so one huge file never has to fit in a single row or task.
 """
 
 from __future__ import annotations
@@ -18,8 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.functions.event_records import is_strict_event_file
-
-BYTE_ORDER_MARK = "\ufeff"
+from fundflow.sources.csv_records import read_csv_records
 
 
 def file_name(path: Column) -> Column:
@@ -61,38 +54,13 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_event_lines(spark: SparkSession, folder: str, *, strict_only: bool = True) -> DataFrame:
-    """Lines of the event id files in ``folder``: source_file, first_line, line.
+def read_event_records(spark: SparkSession, folder: str, *, strict_only: bool = True) -> DataFrame:
+    """CSV records of the event id files in ``folder``: source_file, line_no (counts records, from 1), line.
 
-    ``line`` is the text between line feeds (a CR before the line feed is
-    kept); ``first_line`` marks line 1 of each file.
+    ``line`` is the record's text without its line feed (a CR before it is
+    kept); a quoted cell in it may hold line breaks.
     """
-    scan = (
-        spark.read.option("lineSep", "\n")
-        .option("pathGlobFilter", "all_*fund_ids*")
-        .text(folder)
-        .select(
-            decoded_file_name(F.col("_metadata.file_path")).alias("source_file"),
-            F.col("_metadata.file_size").alias("_size"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_seq"),
-            F.col("value").alias("line"),
-        )
-    )
-    if strict_only:
-        scan = scan.where(is_strict_event_file("source_file"))
-    per_file = scan.groupBy("source_file").agg(
-        F.min(F.when(F.col("_block") == 0, F.col("_seq"))).alias("_first"),
-        F.sum(F.octet_length("line") + 1).alias("_line_bytes"),
-        F.max("_size").alias("_size"),
-    )
-    joined = scan.drop("_size").join(per_file, "source_file")
-    first = F.col("_seq") == F.col("_first")
-    had_mark = F.col("_size") - F.col("_line_bytes") >= 2
-    return joined.select(
-        "source_file",
-        first.alias("first_line"),
-        F.when(first & had_mark, F.concat(F.lit(BYTE_ORDER_MARK), F.col("line")))
-        .otherwise(F.col("line"))
-        .alias("line"),
+    found = read_csv_records(spark, folder, "all_*fund_ids*").select(
+        decoded_file_name(F.col("path")).alias("source_file"), F.col("record_no").alias("line_no"), F.col("record").alias("line")
     )
+    return found.where(is_strict_event_file("source_file")) if strict_only else found

@@ -1,8 +1,8 @@
 """Stream event id files from a folder into the raw event id table as they arrive.
 
 The folder is read with Spark's file stream source: each new file is picked
-up once, whole (an event id file is a short list of ids), split into lines
-with their line numbers, and parsed with the same rules as the batch job.  The
+up once, whole (an event id file is a short list of ids), split into records
+with their numbers, and parsed with the same rules as the batch job.  The
 query is stateless and writes with the Parquet file sink, whose commit log
 together with the checkpoint makes the output exactly-once: after a stop and
 a restart with the same checkpoint no file's ids are lost or repeated.
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fundflow.functions.event_records import is_strict_event_file
+from fundflow.functions.event_records import RECORD, is_strict_event_file
 from fundflow.operators.events import raw_event_fund_ids
 from fundflow.session import prepare
 from fundflow.sources.event_files import decoded_file_name
@@ -27,16 +27,11 @@ from fundflow.sources.event_files import decoded_file_name
 KEEP_EVERY_FILE = "36500d"
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Lines of whole-file rows (``source_file``, ``text``) with line numbers from 1.
-
-    A final line feed ends the last line; it does not start an empty one.
-    """
-    body = F.regexp_replace(F.col("text"), r"\n\z", "")
-    return (
-        files.where(F.length("text") > 0)
-        .select("source_file", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"))
-        .select("source_file", (F.col("_pos") + 1).alias("line_no"), "line")
+def file_records(files: DataFrame) -> DataFrame:
+    """CSV records of whole-file rows (``source_file``, ``text``) with their numbers from 1."""
+    records = F.regexp_extract_all("text", F.lit(RECORD), 1)
+    return files.select("source_file", F.posexplode(records).alias("_pos", "line")).select(
+        "source_file", (F.col("_pos") + 1).alias("line_no"), "line"
     )
 
 
@@ -53,7 +48,7 @@ def event_id_stream(spark: SparkSession, folder: str, *, max_files_per_trigger:
         .select(decoded_file_name(F.col("_metadata.file_path")).alias("source_file"), F.col("value").alias("text"))
         .where(is_strict_event_file("source_file"))
     )
-    return raw_event_fund_ids(file_lines(files))
+    return raw_event_fund_ids(file_records(files))
 
 
 def start_event_id_ingest(

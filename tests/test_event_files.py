@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from fundflow.operators import events
-from fundflow.sources.event_files import list_folder, read_event_lines
+from fundflow.sources.event_files import list_folder, read_event_records
 
 # Made-up event files for the test.
 FILES = {
@@ -32,7 +32,7 @@ def write(folder: str, files: dict[str, str]) -> str:
 
 def test_ids_from_files(spark, scratch):
     folder = write(f"{scratch}/events", FILES)
-    got = sorted((r.source_file, r.fund_id) for r in events.raw_event_fund_ids(read_event_lines(spark, folder)).collect())
+    got = sorted((r.source_file, r.fund_id) for r in events.raw_event_fund_ids(read_event_records(spark, folder)).collect())
     assert got == [
         ("all_Blank_fund_ids", "0"),
         ("all_BomHeader_fund_ids", "14"),
@@ -45,7 +45,7 @@ def test_ids_from_files(spark, scratch):
 
 def test_rejections_from_files(spark, scratch):
     folder = write(f"{scratch}/events", FILES)
-    got = {(r.source_file, r.reason): r.records for r in events.event_line_rejections(read_event_lines(spark, folder)).collect()}
+    got = {(r.source_file, r.reason): r.records for r in events.event_line_rejections(read_event_records(spark, folder)).collect()}
     assert got == {
         ("all_Bom_fund_ids.csv", "not_id"): 1,
         ("all_BomHeader_fund_ids", "not_id"): 1,
@@ -62,14 +62,14 @@ def test_listing_includes_empty_files(spark, scratch):
 
 def test_folder_without_event_files(spark, scratch):
     folder = write(f"{scratch}/events", {"readme.txt": "nothing here\n", "all_X_fund_ids.bak": "1\n"})
-    assert read_event_lines(spark, folder).count() == 0
+    assert read_event_records(spark, folder).count() == 0
     files = list_folder(spark, folder)
-    assert events.raw_ids_per_file(files, events.raw_event_fund_ids(read_event_lines(spark, folder))).count() == 0
+    assert events.raw_ids_per_file(files, events.raw_event_fund_ids(read_event_records(spark, folder))).count() == 0
 
 
 def test_file_names_with_spaces_and_signs(spark, scratch):
     folder = write(f"{scratch}/events", {"all_San Juan+Co_fund_ids.csv": "5\n", "all_50%_fund_ids": "6\n"})
-    got = sorted((r.source_file, r.fund_id) for r in events.raw_event_fund_ids(read_event_lines(spark, folder)).collect())
+    got = sorted((r.source_file, r.fund_id) for r in events.raw_event_fund_ids(read_event_records(spark, folder)).collect())
     assert got == [("all_50%_fund_ids", "6"), ("all_San Juan+Co_fund_ids.csv", "5")]
     names = {r.file_name for r in list_folder(spark, folder).collect()}
     assert names == {"all_San Juan+Co_fund_ids.csv", "all_50%_fund_ids"}

@@ -14,18 +14,14 @@ def names(spark, rule, values):
     return [r[0] for r in df.select(rule(F.col("v"))).collect()]
 
 
-def test_event_id_from_file_names(spark):
-    values = [
-        "all_River_Flood_2018_fund_ids.csv",
-        "all_Ridgefire_fund_ids",
-        "all_fund_ids.csv",
-        "all_Xfund_ids",
-        "all_X_fund_ids.txt",
-        "all__fund_ids",
-    ]
-    assert names(spark, er.event_id_from_file_name, values) == [
-        "River_Flood_2018", "Ridgefire", "fund_ids", "Xfund_ids", "X_fund_ids.txt", ""
-    ]
+@pytest.mark.parametrize("event", ["Hail", "Lake_Storm", "_", "all_", "x.csv"])
+@pytest.mark.parametrize("suffix", ["", ".csv"])
+def test_event_id_lies_between_prefix_and_ending(spark, event, suffix):
+    assert names(spark, er.event_id_from_file_name, [f"all_{event}_fund_ids{suffix}"]) == [event]
+
+
+def test_event_id_of_names_without_all_parts(spark):
+    assert names(spark, er.event_id_from_file_name, ["all_fund_ids", "all_Hailfund_ids"]) == ["fund_ids", "Hailfund_ids"]
 
 
 def test_strict_and_loose_selection(spark):
@@ -42,9 +38,19 @@ def parse(spark, file_name, lines):
     return df
 
 
-def test_header_last_cell_suffix_and_junk(spark):
-    df = parse(spark, "all_trial_fund_ids.csv", [",fund_ids", "7,8801", "8,9902.00", "9,none"])
-    assert [r.fund_id for r in events.raw_event_fund_ids(df).collect()] == ["8801", "9902"]
+@pytest.mark.parametrize(
+    "record, number, reason",
+    [(" , ", 1, "blank"), ("", 2, "blank"), ("a,0", 1, "header"), ("a,0", 2, None), ("4 4", 2, "not_id"), ("4.01", 1, "not_id")],
+)
+def test_reason_of_each_record(spark, record, number, reason):
+    lines = ["1"] * (number - 1) + [record]
+    found = {r.line_no: r.reason for r in events.event_records(parse(spark, "all_Hail_fund_ids", lines)).collect()}
+    assert found[number] == reason
+
+
+def test_quoted_notes_may_span_lines(spark):
+    records = ['"see\n2020",77', '78,"list, 5\n"', '79,"never closed, 6\n7']
+    assert [r.fund_id for r in events.raw_event_fund_ids(parse(spark, "all_Hail_fund_ids", records)).collect()] == ["77"]
 
 
 # Made-up event file lines for the test, malformed ones included.
