@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fundflow.session import stored
 
 
-
 def component_roots(links: DataFrame) -> DataFrame:
     """(node, root) for every linked node that is not the smallest of its component.
 
@@ -21,7 +20,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = stored(_pointing_down(links), "links")
     before = None
     while True:
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum("b")).first()
+        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
         before = state

@@ -4,9 +4,8 @@ Tokenised documents are first sorted over the whole table so that those with
 rare terms in common lie together, then indexed in shards of bounded size.  A
 sequence starts with a seed document; a BM25 search of the shard's inverted
 index returns its nearest unused neighbours, which fill the sequence one after
-another.  A
-document that does not fit is cut, and its rest seeds the next sequence, so
-sequences are full.  Term statistics come from all documents.
+another.  A document that does not fit is cut, and its rest seeds the next
+sequence, so sequences are full.  Term statistics come from all documents.
 """
 
 from __future__ import annotations
@@ -26,15 +25,15 @@ from fundflow.session import stored
 
 #: Tokens indexed together; a single longer document makes a shard of its own.
 SHARD_TOKENS = 4_000_000
-#: Terms of a seed that are searched for: those that weigh most.
-QUERY_TERMS = 24
+#: A term that more than this share of a shard's documents hold has a weight stored for each of them.
+COMMON = 0.25
 #: Neighbours taken from one search.
 NEIGHBOURS = 16
 K1, B = 1.2, 0.75
 #: Terms drawn from each document to sort it by, and the bits that each takes in the sort key.
 MARKS, MARK_BITS = 3, 21
 
-PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
+PIECES = "doc_id string, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 def tokenised(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -94,6 +93,15 @@ def mark_ranks(rarity: np.ndarray) -> np.ndarray:
     return np.argsort(np.argsort(late, axis=1, kind="stable"), axis=1).astype(np.int32)
 
 
+def mark_places(terms: int) -> np.ndarray:
+    """For each mark, a place in the sort order for every rank.
+
+    Long documents hold more terms and so reach lower ranks; places drawn at
+    random deal them out evenly.
+    """
+    return np.stack([np.random.default_rng(MARKS + k).permutation(terms) for k in range(MARKS)]).astype(np.int32)
+
+
 def by_similarity(tokens: DataFrame, statistics: TermStatistics, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """``tokens`` sorted over all partitions, about a shard in each, with similar documents side by side.
 
@@ -102,14 +110,15 @@ def by_similarity(tokens: DataFrame, statistics: TermStatistics, shard_tokens: i
     overlap (weighted min-hash).  Documents with the same first mark are sorted
     by the next ones and then by doc_id, which splits any group over tasks.
     """
-    shared = tokens.sparkSession.sparkContext.broadcast(mark_ranks(statistics.rarity))
+    found = mark_ranks(statistics.rarity), mark_places(len(statistics.rarity))
+    shared = tokens.sparkSession.sparkContext.broadcast(found)
 
     @F.pandas_udf("long")
     def marks(ids: pd.Series) -> pd.Series:
         starts = np.cumsum([0, *(len(data) // 4 for data in ids)])[:-1]
         terms, key = np.frombuffer(b"".join(ids), dtype="<u4"), np.zeros(len(ids), dtype=np.int64)
-        for ranks in shared.value if len(ids) else []:
-            key = key << MARK_BITS | np.minimum.reduceat(ranks[terms], starts)
+        for ranks, places in zip(*shared.value, strict=True) if len(ids) else []:
+            key = key << MARK_BITS | places[np.minimum.reduceat(ranks[terms], starts)]
         return pd.Series(key)
 
     # The row number tells apart rows that repeat a doc_id or have none.
@@ -137,23 +146,31 @@ class Shard:
         self.terms, self.weights = terms, weights
         sizes = [len(t) for t in terms]
         flat = np.concatenate(terms)
+        holders = np.bincount(flat, minlength=len(statistics.rarity))
+        common = np.flatnonzero(holders > COMMON * len(documents))
+        self.common = dict(zip(common.tolist(), np.zeros((len(common), len(documents)), dtype=np.float32), strict=True))
         order = np.argsort(flat, kind="stable")
         self.holders = np.repeat(np.arange(len(documents), dtype=np.int32), sizes)[order]
         self.holder_weights = np.concatenate(weights)[order]
-        self.starts = np.concatenate([[0], np.cumsum(np.bincount(flat, minlength=len(statistics.rarity)))])
+        self.starts = np.concatenate([[0], np.cumsum(holders)])
+        for term, row in self.common.items():
+            span = slice(self.starts[term], self.starts[term + 1])
+            row[self.holders[span]] = self.holder_weights[span]
 
     def query(self, i: int) -> np.ndarray:
-        """The terms that weigh most in document ``i``."""
-        if len(self.terms[i]) <= QUERY_TERMS:
-            return self.terms[i].astype(np.int64)
-        return self.terms[i][np.argpartition(-self.weights[i], QUERY_TERMS)[:QUERY_TERMS]].astype(np.int64)
+        """The terms of document ``i`` that others may share."""
+        return self.terms[i][self.weights[i] > 0].astype(np.int64)
 
     def neighbours(self, query: np.ndarray) -> np.ndarray:
         """Unused documents by falling score, a few at a time; without any match, the next in order."""
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in query]
-        holders = np.concatenate([self.holders[s] for s in spans])
-        weights = np.concatenate([self.holder_weights[s] for s in spans])
-        scores = np.bincount(holders, weights=weights, minlength=len(self.documents)) * self.unused
+        spans = [slice(self.starts[t], self.starts[t + 1]) for t in query.tolist() if t not in self.common]
+        holders = np.concatenate([self.holders[:0], *(self.holders[s] for s in spans)])
+        weights = np.concatenate([self.holder_weights[:0], *(self.holder_weights[s] for s in spans)])
+        scores = np.bincount(holders, weights=weights, minlength=len(self.documents)).astype(np.float32)
+        for term in query.tolist():
+            if term in self.common:
+                scores += self.common[term]
+        scores *= self.unused
         top = np.argpartition(-scores, NEIGHBOURS)[:NEIGHBOURS] if len(scores) > NEIGHBOURS else np.arange(len(scores))
         top = top[scores[top] > 0]
         return top[np.lexsort((top, -scores[top]))] if len(top) else np.array([self.first_unused()])
@@ -246,7 +263,9 @@ def packed(tokens: DataFrame, statistics: TermStatistics, width: int, shard_toke
             yield rows(packer.pack(Shard(waiting, shared.value)))
         yield rows(packer.close())
 
-    return tokens.mapInPandas(pack, PIECES)
+    # Ids travel as text: pandas would round large numbers that stand beside nulls.
+    texts = tokens.select(F.col("doc_id").cast("string"), "ids")
+    return texts.mapInPandas(pack, PIECES).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def pack_documents(
@@ -259,7 +278,7 @@ def pack_documents(
     numbers, ``start`` how many of its document's come before, ``offset`` its
     place in the sequence.  Sequences are ``width`` long but for each task's
     last ones, whose lengths are powers of two.  A null text counts as empty
-    and gives ``end_id`` alone.  Repeated rows are packed one by one; an empty
+    and gives ``end_id`` alone; a null doc_id stays null.  Repeated rows are packed one by one; an empty
     table gives no rows; other columns are not read.
     """
     tokens = stored(tokenised(docs, tokenizer_file, end_id), "tokenised")

@@ -172,7 +172,9 @@ def _links_by_neighbour(nodes: DataFrame, distance: int) -> DataFrame:
     flips = F.array(F.lit(0).cast("long"), *(F.lit(1 << b if b < 63 else -(1 << 63)) for b in range(BITS)))
     around = nodes.select("print", "node", F.explode(flips).alias("flip"))
     around = around.select("print", "node", F.col("print").bitwiseXOR(F.col("flip")).alias("between"))
-    lowest = F.min(F.struct("node", "print")).over(Window.partitionBy("between"))
+    # Within one bit, the fingerprint between is itself one of the two.
+    centre = F.struct("node", "print") if distance > 1 else F.when(F.col("print") == F.col("between"), F.struct("node", "print"))
+    lowest = F.min(centre).over(Window.partitionBy("between"))
     pairs = around.withColumn("low", lowest).where("low.node != node")
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("low.print"))) <= distance
     return pairs.where(near).select(F.col("node").alias("a"), F.col("low.node").alias("b"))
@@ -186,26 +188,38 @@ def near_duplicate_groups(
     Documents whose fingerprints differ in at most ``distance`` bits (0 to 2)
     are linked, and component_id is the smallest doc_id reachable over links.
     A null text counts as empty; all texts without words have fingerprint 0
-    and so are linked.  Rows that repeat a doc_id are fingerprinted one by
+    and so are linked.  A fingerprint that only rows without doc_id have links
+    no others, and its component_id is null.  Rows that repeat a doc_id are fingerprinted one by
     one, an empty table gives no rows, and other columns are not read.
     """
     if not 0 <= distance <= 2:
         raise ValueError("distance must be 0, 1 or 2")
+    hexed = F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint")
+    return _grouped(docs, shingle_words, distance, direct_group).select("doc_id", hexed, "component_id")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, distance: int, direct_group: int = DIRECT_GROUP) -> DataFrame:
+    """doc_id, print, component_id and a hash of the text for every row of ``docs``."""
     text = whole_text(docs)
-    prints = stored(docs.select("doc_id", fingerprints(text, shingle_words).alias("print")), "fingerprints")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprints(text, shingle_words).alias("print"))
+    prints = stored(rows, "fingerprints")
     nodes = stored(prints.groupBy("print").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
     if distance:
-        roots = component_roots(near_links(nodes, distance, direct_group))
+        roots = component_roots(near_links(nodes.where("node IS NOT NULL"), distance, direct_group))
         nodes = nodes.join(roots, "node", "left").select("print", F.coalesce("root", "node").alias("component_id"))
         nodes = stored(nodes, "fingerprint-components")
     else:
         nodes = nodes.withColumnRenamed("node", "component_id")
-    hexed = F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint")
-    return prints.join(nodes, "print").select("doc_id", hexed, "component_id")
+    return prints.join(nodes, "print")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
-    """The document with the smallest doc_id of each group, with the columns of ``docs``."""
-    groups = near_duplicate_groups(docs, shingle_words, distance)
-    dropped = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(*(docs[c] for c in docs.columns))
+    """The document with the smallest doc_id of each group, with the columns of ``docs``.
+
+    Rows without doc_id all stay.  Rows that share a doc_id are told apart by their texts.
+    """
+    groups = _grouped(docs, shingle_words, distance)
+    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("copy_id"), "text_hash").distinct()
+    dropped = stored(dropped, "near-duplicates")
+    same = (docs["doc_id"] == dropped["copy_id"]) & (F.xxhash64(docs["text"]) == dropped["text_hash"])
+    return docs.join(dropped, same, "left_anti")

@@ -74,7 +74,10 @@ def encode_in_chunks(
     done: list[np.ndarray] = []
     left, first = _encode_chunk(tokenizer, text, 0, min(chunk_chars, len(text))), 0
     while left.end < len(text):
-        width, end = overlap_chars, min(left.end + chunk_chars, len(text))
+        # Where a word is longer than a chunk, overlaps begin before it and chunks grow, so that few encodings cross it.
+        known = left.starts[left.opens & (left.starts <= left.end - edge)]
+        width = max(overlap_chars, left.end - (int(known[-2]) if len(known) > 1 else left.start) + edge)
+        end = min(left.end + max(chunk_chars, 3 * width), len(text))
         while True:
             right = _encode_chunk(tokenizer, text, max(left.start, left.end - width), end)
             if right.start == left.start:

@@ -44,16 +44,17 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One uncompressed WARC record: a response, or a revisit of page ``refers_to`` without the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if refers_to is None else b"")
+    name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"{ID_PREFIX}{page_id}"
     headers = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <{ID_PREFIX}{page_id}>",
+        f"WARC-Record-ID: <{name}>",
         f"WARC-Date: {date}",
-        f"WARC-Target-URI: {quote(url or f'{ID_PREFIX}{page_id}', safe=':/?#[]@!$&()*+,;=%~', errors='replace')}",
+        f"WARC-Target-URI: {quote(url or name, safe=':/?#[]@!$&()*+,;=%~', errors='replace')}",
         f"WARC-Payload-Digest: sha1:{payload_digest(payload)}",
         "Content-Type: application/http;msgtype=response",
         f"Content-Length: {len(block)}",
@@ -135,8 +136,9 @@ class Record:
     block: bytes
 
     @property
-    def page_id(self) -> int:
-        return int(self.headers["warc-record-id"].strip("<>").removeprefix(ID_PREFIX))
+    def page_id(self) -> int | None:
+        name = self.headers["warc-record-id"].strip("<>")
+        return int(name.removeprefix(ID_PREFIX)) if name.startswith(ID_PREFIX) else None
 
     @property
     def refers_to(self) -> int | None:
@@ -191,7 +193,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one
     with the greatest page_id is written in full and the others revisit it.
     A null html is an empty payload and a null url becomes the page's own
-    identifier.  Rows that repeat page_id and html are all written in full if
+    identifier.  A page without page_id is written in full unless another with
+    an equal payload has one, and is read back without.  Rows that repeat page_id and html are all written in full if
     theirs is the greatest id.  An empty table writes no file.  Other columns
     are not read.  Only files in the returned table belong to the archive.
     """
@@ -205,20 +208,26 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
     # A stored table, so that adaptive execution can split the rows of a much copied payload in the join.
     copied = stored(copied.drop("n"), "copied-payloads")
     planned = rows.withColumn("digest", digest).join(copied, "digest", "left")
-    planned = planned.select("page_id", "url", "payload", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
+    target = F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))
+    # Ids travel as text: pandas would round large numbers that stand beside nulls.
+    planned = planned.select(F.col("page_id").cast("string"), "url", "payload", target.cast("string").alias("refers_to"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         writer = None
         for batch in batches:
             for page_id, url, html, target in batch.itertuples(index=False):
                 writer = writer or ArchiveWriter(folder)
-                writer.add(record(page_id, url, bytes(html), None if pd.isna(target) else int(target), when))
+                writer.add(record(_number(page_id), url, bytes(html), _number(target), when))
         if writer:
             yield pd.DataFrame(writer.close(), columns=["file", "records", "bytes"])
 
     return stored(planned.mapInPandas(write, "file string, records long, bytes long"), "archive-files")
 
 
+def _number(text: str | None) -> int | None:
+    return None if text is None else int(text)
+
+
 def read_archives(files: DataFrame, folder: str) -> DataFrame:
     """Every record of the archives: page_id, payload_bytes, payload_digest, record_type, refers_to, payload.
 
@@ -252,7 +261,7 @@ RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type
 
 def _records(rows: list[tuple]) -> pd.DataFrame:
     found = pd.DataFrame(rows, columns=[c.split()[0] for c in RECORDS.split(", ")], dtype=object)
-    return found.astype({"page_id": "int64", "payload_bytes": "int64", "refers_to": "Int64"})
+    return found.astype({"page_id": "Int64", "payload_bytes": "int64", "refers_to": "Int64"})
 
 
 def archive_folder(spark: SparkSession) -> str:

@@ -70,7 +70,7 @@ def groups_by_hand(prints: list[int], distance: int) -> list[int]:
         label = lower
 
 
-@pytest.mark.parametrize(("distance", "direct_group"), [(1, 1_000), (2, 1_000), (2, 3)])
+@pytest.mark.parametrize(("distance", "direct_group"), [(1, 1_000), (1, 3), (2, 1_000), (2, 3)])
 def test_links_join_all_within_distance(spark, distance, direct_group):
     draw = random.Random(distance)
     prints = [0, (1 << 64) - 1]
@@ -108,3 +108,16 @@ def test_near_duplicate_documents(spark, odd_documents, no_documents):
     long = prose(3_000, seed=5)
     pair = spark.createDataFrame([(4, long), (9, long.replace("ing", "ong", 1))], "doc_id long, text string")
     assert {r.component_id for r in simhash_dedup.near_duplicate_groups(pair).collect()} == {4}
+
+
+def test_large_ids_beside_rows_without(spark):
+    first, text = 1 << 62, prose(40, seed=8)
+    links = [(first + i, first + i + 1) for i in range(12)]
+    roots = component_roots(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {(r.node, r.root) for r in roots} == {(first + i, first) for i in range(1, 13)}
+    rows = [(first + 3, text), (first + 1, text), (None, text), (None, prose(40, seed=9)), (first + 3, prose(40, seed=10))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = simhash_dedup.near_duplicate_groups(docs).collect()
+    assert sorted(r.component_id or 0 for r in groups) == [0, first + 1, first + 1, first + 1, first + 3]
+    kept = sorted((r.doc_id or 0, r.text) for r in simhash_dedup.without_near_duplicates(docs).collect())
+    assert kept == sorted([(0, text), (0, rows[3][1]), (first + 1, text), rows[4]])

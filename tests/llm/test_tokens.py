@@ -114,3 +114,36 @@ def test_empty_tables_give_no_rows(no_documents):
     assert token_counts.token_counts(no_documents, tokenizer(WORDS)).count() == 0
     assert piece_segmentation.encoded(no_documents, tokenizer(PIECES)).count() == 0
     assert retrieval_packing.pack_documents(no_documents, tokenizer(WORDS)).count() == 0
+
+
+def test_packing_keeps_large_ids_beside_rows_without(spark):
+    rows = [((1 << 60) + 1, "one two"), (None, "three"), ((1 << 60) + 3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    pieces = retrieval_packing.pack_documents(docs, tokenizer(WORDS), width=64)
+    assert {r.doc_id for r in pieces.collect()} == {r[0] for r in rows}
+
+
+def test_neighbours_are_ranked_by_all_terms():
+    draw = np.random.default_rng(4)
+    ids = [np.append(draw.zipf(1.3, size=draw.integers(5, 300)) % 500, 2).astype("<u4") for _ in range(80)]
+    held = np.bincount(np.concatenate([np.unique(x) for x in ids]), minlength=500)
+    rarity = np.where(held > 1, np.log(1 + (80 - held + 0.5) / (held + 0.5)), 0).astype(np.float32)
+    mean = float(np.mean([len(x) for x in ids]))
+    shard = retrieval_packing.Shard(list(enumerate(ids)), retrieval_packing.TermStatistics(rarity, mean, 0))
+    for seed in (0, 17, 50):
+        shard.unused[seed] = False
+        scores = []
+        for x in ids:
+            times = np.array([np.sum(x == t) for t in np.unique(ids[seed])])
+            norm = 1.2 * (0.25 + 0.75 * len(x) / mean)
+            scores.append(float(np.sum(rarity[np.unique(ids[seed])] * times * 2.2 / (times + norm))))
+        best = sorted(np.flatnonzero(shard.unused), key=lambda i: -scores[i])[: retrieval_packing.NEIGHBOURS]
+        found = shard.neighbours(shard.query(seed))
+        assert np.allclose([scores[i] for i in found], [scores[i] for i in best], rtol=1e-4)
+
+
+def test_one_word_longer_than_many_chunks():
+    encoder = token_counts.load_tokenizer(tokenizer(WORDS))
+    text = "some words before " + "ab" * 9_000 + " and after, " + "c" * 500 + " end"
+    found = token_counts.encode_in_chunks(encoder, text, chunk_chars=300, overlap_chars=40)
+    assert found.tolist() == encoder.encode(text, add_special_tokens=False).ids

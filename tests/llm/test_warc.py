@@ -59,3 +59,13 @@ def test_no_pages_no_files(spark, scratch):
     files = warc.write_archives(none, scratch)
     assert files.count() == 0
     assert warc.read_archives(files, scratch).count() == 0
+
+
+def test_large_ids_beside_pages_without(spark, scratch):
+    first = 1 << 60
+    rows = [(first + 1, "same"), (first + 3, "same"), (None, "same"), (None, "alone"), (first + 2, "other")]
+    pages = spark.createDataFrame([(i, None, h) for i, h in rows], "page_id long, url string, html string").coalesce(1)
+    found = warc.read_archives(warc.write_archives(pages, scratch), scratch).collect()
+    assert {(r.page_id, r.payload_bytes, r.refers_to) for r in found} == {
+        (first + 1, 4, first + 3), (first + 3, 4, None), (None, 4, first + 3), (None, 5, None), (first + 2, 5, None)
+    }
