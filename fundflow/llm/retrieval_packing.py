@@ -26,7 +26,7 @@ from fundflow.session import stored
 #: Tokens indexed together; a single longer document makes a shard of its own.
 SHARD_TOKENS = 4_000_000
 #: A term that more than this share of a shard's documents hold has a weight stored for each of them.
-COMMON = 0.25
+COMMON = 0.1
 #: Neighbours taken from one search.
 NEIGHBOURS = 16
 K1, B = 1.2, 0.75
