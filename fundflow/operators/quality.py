@@ -13,22 +13,6 @@ from pyspark.sql import functions as F
 from fundflow.functions.clean import clean_fund_id, is_real_text
 from fundflow.operators.curate import dim_columns, fact_columns, keep_first, text_columns
 
-# Names of the eleven validation checks, in report order.
-CHECK_NAMES = [
-    "fact_donations_rows",
-    "dim_fundraisers_rows",
-    "fundraiser_text_rows",
-    "event_membership_rows",
-    "duplicate_event_memberships",
-    "donations_missing_fund_id",
-    "donations_missing_amount",
-    "donations_missing_created_at",
-    "fundraisers_missing_fund_id",
-    "fundraiser_ids_with_duplicates",
-    "donation_funds_without_fundraiser",
-]
-
-
 def _rows(n: str) -> Column:
     return F.count(F.lit(1)).alias(n)
 
@@ -58,15 +42,36 @@ def orphan_fund_ids(fact: DataFrame, dim: DataFrame) -> DataFrame:
     return donated.join(known, "fund_id", "left_anti")
 
 
+def fund_summary(fact: DataFrame) -> DataFrame:
+    """Rows, and rows without amount or time, of each fund_id (NULL being one of its own).
+
+    Summaries of several parts of the facts can be put one after another.
+    """
+    return fact.groupBy("fund_id").agg(
+        _rows("rows"),
+        F.count_if(F.col("amount").isNull()).alias("missing_amount"),
+        F.count_if(F.col("created_at").isNull()).alias("missing_created_at"),
+    )
+
+
 def validation_checks(
     fact: DataFrame, dim: DataFrame, text: DataFrame, membership: DataFrame
 ) -> DataFrame:
     """The eleven quality counts as (check_name, value) rows; 0 on empty tables, never NULL."""
-    fact_counts = fact.agg(
-        _rows("fact_donations_rows"),
-        F.count_if(F.col("fund_id").isNull()).alias("donations_missing_fund_id"),
-        F.count_if(F.col("amount").isNull()).alias("donations_missing_amount"),
-        F.count_if(F.col("created_at").isNull()).alias("donations_missing_created_at"),
+    return summary_checks(fund_summary(fact), dim, text, membership)
+
+
+def summary_checks(summary: DataFrame, dim: DataFrame, text: DataFrame, membership: DataFrame) -> DataFrame:
+    """``validation_checks`` from the ``fund_summary`` rows of all facts."""
+
+    def total(column: str | Column, name: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).alias(name)
+
+    fact_counts = summary.agg(
+        total("rows", "fact_donations_rows"),
+        total(F.when(F.col("fund_id").isNull(), F.col("rows")), "donations_missing_fund_id"),
+        total("missing_amount", "donations_missing_amount"),
+        total("missing_created_at", "donations_missing_created_at"),
     )
     dim_counts = dim.agg(
         _rows("dim_fundraisers_rows"),
@@ -79,7 +84,7 @@ def validation_checks(
         _count_of(membership, "event_membership_rows"),
         duplicate_keys(membership, ["event_id", "fund_id"], "duplicate_event_memberships"),
         duplicate_keys(dim, ["fund_id"], "fundraiser_ids_with_duplicates"),
-        _count_of(orphan_fund_ids(fact, dim), "donation_funds_without_fundraiser"),
+        _count_of(orphan_fund_ids(summary, dim), "donation_funds_without_fundraiser"),
     ]
     report = _unpivot(parts[0])
     for part in parts[1:]:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
+MARKER = "stage string, committed_at timestamp, parts array<string>, raw_runs array<string>, fund_parts array<string>"
 
 
 def new_run_id() -> str:
@@ -38,18 +39,22 @@ def table_location(root: str, stage: str, run_id: str, table: str) -> str:
 
 
 def commit(
-    spark: SparkSession, root: str, stage: str, run_id: str, *, parts: Sequence[str] = (), raw_runs: Sequence[str] = ()
+    spark: SparkSession, root: str, stage: str, run_id: str, *, parts: Sequence[str] = (), raw_runs: Sequence[str] = (),
+    fund_parts: Sequence[str] = (),
 ) -> None:
     """Publish a finished stage run; the marker is the last thing the run writes.
 
     ``parts`` are the runs whose rows a growing table is made of, when it goes
     on from earlier runs; ``raw_runs`` are the deliveries that went into it.
+    ``fund_parts`` names, for each part of the fundraiser tables, the run that
+    holds it (empty for a part without rows).
     """
     marker = spark.range(1).select(
         F.lit(stage).alias("stage"),
         F.current_timestamp().alias("committed_at"),
         F.array(*map(F.lit, parts or [run_id])).alias("parts"),
         F.array(*map(F.lit, raw_runs)).cast("array<string>").alias("raw_runs"),
+        F.array(*map(F.lit, fund_parts)).cast("array<string>").alias("fund_parts"),
     )
     marker.coalesce(1).write.mode("errorifexists").json(
         f"{root.rstrip('/')}/{COMMITS}/{stage}/run_id={run_id}"
@@ -61,13 +66,28 @@ def committed_runs(spark: SparkSession, root: str, stage: str) -> DataFrame | No
     try:
         return (
             spark.read.option("basePath", f"{root.rstrip('/')}/{COMMITS}/{stage}")
-            .schema("stage string, committed_at timestamp, parts array<string>, raw_runs array<string>, run_id string")
+            .schema(f"{MARKER}, run_id string")
             .json(f"{root.rstrip('/')}/{COMMITS}/{stage}")
         )
     except AnalysisException:
         return None
 
 
+def is_committed(spark: SparkSession, root: str, stage: str, run_id: str) -> bool:
+    """Whether a run is committed; no other marker is read."""
+    try:
+        place = f"{root.rstrip('/')}/{COMMITS}/{stage}/run_id={run_id}"
+        return spark.read.schema(MARKER).json(place).first() is not None
+    except AnalysisException:
+        return False
+
+
+def committed_parts(spark: SparkSession, root: str, stage: str) -> list[str]:
+    """The parts of all committed runs of a stage; none if it never committed."""
+    runs = committed_runs(spark, root, stage)
+    return [] if runs is None else [r.part for r in runs.select(F.explode("parts").alias("part")).collect()]
+
+
 def latest_run(spark: SparkSession, root: str, stage: str) -> str:
     """The run of a stage that was committed last, whatever its id; a stage that never committed is an error."""
     runs = committed_runs(spark, root, stage)

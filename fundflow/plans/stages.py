@@ -17,20 +17,20 @@ deleted: see ``plans.layout``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.operators import curate, deliveries, events, quality
 from fundflow.plans import layout, upsert
+from fundflow.plans.facts import SUMMARY, read_parts, write_part
 from fundflow.schemas import CURATED_TABLES, DONATION_COLUMNS, FUNDRAISER_COLUMNS
 from fundflow.session import prepare, stored
 from fundflow.sources import manifest
 from fundflow.sources.csv_exports import read_export, read_export_with_quarantine
 from fundflow.sources.event_files import list_folder, read_event_records
-from fundflow.streaming.donations import read_facts
 
 RAW = "raw"
 CURATED = "curated"
@@ -168,6 +168,29 @@ def raw_stage(
 
 #: Export order of the line that each fundraiser's rows come from; merges of later deliveries need it.
 LINE_ORDER = "fundraiser_line_order"
+#: Fundraisers in each part of their tables.  A merge rewrites only the parts that it changes.
+PART_FUNDS = 250_000
+
+
+def fund_part(parts: int) -> Column:
+    """The part of the fundraiser tables that a fund_id belongs to."""
+    return F.pmod(F.xxhash64("fund_id"), F.lit(parts)).cast("int")
+
+
+def read_fundraisers(
+    spark: SparkSession, root: str, fund_parts: Sequence[str], only: Sequence[int] | None = None
+) -> upsert.FundraiserTables:
+    """The fundraiser tables made of parts that several runs hold, or ``only`` some of the parts."""
+    empty = upsert.empty_fundraiser_tables(spark)
+
+    def read(table: str, like: DataFrame) -> DataFrame:
+        held = [(i, run) for i, run in enumerate(fund_parts) if run and (only is None or i in only)]
+        places = [f"{layout.table_location(root, CURATED, run, table)}/part={i}" for i, run in held]
+        return spark.read.schema(like.schema).parquet(*places) if places else like
+
+    return upsert.FundraiserTables(
+        read("dim_fundraisers", empty.dim), read("fundraiser_text", empty.text), read(LINE_ORDER, empty.line_order)
+    )
 
 
 def _write_curated(
@@ -179,20 +202,31 @@ def _write_curated(
     membership: DataFrame,
     parts: list[str],
     raw_runs: list[str],
+    fund_parts: list[str],
+    changed: Sequence[int],
 ) -> DataFrame:
-    """Write and commit the curated tables of one run; returns (table_name, row_count) of what was written."""
-    tables = {
-        "fact_donations": facts,
-        "dim_fundraisers": fundraisers.dim,
-        "fundraiser_text": fundraisers.text,
-        "event_membership": membership,
-    }
-    places = {name: layout.table_location(root, CURATED, run_id, name) for name in tables}
-    counts = [(name, write_parquet(df, places[name]), places[name]) for name, df in tables.items()]
-    write_parquet(fundraisers.line_order, layout.table_location(root, CURATED, run_id, LINE_ORDER))
-    log = spark.createDataFrame(counts, "table_name string, row_count bigint, path string")
+    """Write and commit the curated tables of one run; returns (table_name, row_count) of what was written.
+
+    ``fundraisers`` holds the ``changed`` parts of the fundraiser tables;
+    ``fund_parts`` names the runs that hold the others.
+    """
+    place = {name: layout.table_location(root, CURATED, run_id, name) for name in [*CURATED_TABLES, LINE_ORDER]}
+    write_part(facts, root, CURATED, run_id)
+    counts = [("fact_donations", spark.read.parquet(place["fact_donations"]).count())]
+    for name, df in (
+        ("dim_fundraisers", fundraisers.dim),
+        ("fundraiser_text", fundraisers.text),
+        (LINE_ORDER, fundraisers.line_order),
+    ):
+        dealt = df.withColumn("part", fund_part(len(fund_parts))).repartition(max(len(changed), 1), "part")
+        counts.append((name, write_parquet(dealt, place[name], partition_by=["part"])))
+    counts.append(("event_membership", write_parquet(membership, place["event_membership"])))
+    filled = {r.part for r in fundraisers.line_order.select(fund_part(len(fund_parts)).alias("part")).distinct().collect()}
+    fund_parts = [(run_id if i in filled else "") if i in changed else run for i, run in enumerate(fund_parts)]
+    rows = [(name, count, place[name]) for name, count in counts if name != LINE_ORDER]
+    log = spark.createDataFrame(rows, "table_name string, row_count bigint, path string")
     write_json_rows(log, layout.table_location(root, LOGS, run_id, "curated"))
-    layout.commit(spark, root, CURATED, run_id, parts=parts, raw_runs=raw_runs)
+    layout.commit(spark, root, CURATED, run_id, parts=parts, raw_runs=raw_runs, fund_parts=fund_parts)
     return log.drop("path")
 
 
@@ -205,21 +239,26 @@ def curated_stage(
     raw_fundraisers: str,
     raw_event_ids: str,
     raw_run: str | None = None,
+    part_funds: int = PART_FUNDS,
 ) -> DataFrame:
     """Build and write the four curated tables; returns (table_name, row_count). Missing raw input fails.
 
     ``raw_run`` names the raw run that the inputs belong to, if they are one.
     """
     prepare(spark)
+    fundraisers = upsert.build_fundraiser_tables(spark.read.parquet(raw_fundraisers))
+    fund_parts = 1 + fundraisers.line_order.count() // part_funds
     return _write_curated(
         spark,
         root,
         run_id,
         curate.fact_donations(spark.read.parquet(raw_donations)),
-        upsert.build_fundraiser_tables(spark.read.parquet(raw_fundraisers)),
+        fundraisers,
         events.event_membership(read_raw_event_ids(spark, raw_event_ids)),
         parts=[run_id],
         raw_runs=[raw_run] if raw_run else [],
+        fund_parts=[run_id] * fund_parts,
+        changed=range(fund_parts),
     )
 
 
@@ -231,10 +270,12 @@ def _raw_tables(root: str, raw_run: str) -> dict[str, str]:
     }
 
 
-def curated_stage_from_raw_run(spark: SparkSession, root: str, run_id: str, raw_run: str | None = None) -> DataFrame:
+def curated_stage_from_raw_run(
+    spark: SparkSession, root: str, run_id: str, raw_run: str | None = None, part_funds: int = PART_FUNDS
+) -> DataFrame:
     """``curated_stage`` over the newest committed raw run (or ``raw_run``)."""
     raw_run = raw_run or layout.latest_run(spark, root, RAW)
-    return curated_stage(spark, root, run_id, **_raw_tables(root, raw_run), raw_run=raw_run)
+    return curated_stage(spark, root, run_id, **_raw_tables(root, raw_run), raw_run=raw_run, part_funds=part_funds)
 
 
 def merge_stage(spark: SparkSession, root: str, run_id: str, raw_run: str | None = None) -> DataFrame:
@@ -242,8 +283,9 @@ def merge_stage(spark: SparkSession, root: str, run_id: str, raw_run: str | None
 
     The result is a new curated run that equals a build from all deliveries at
     once.  Earlier exports are not read again, and earlier facts stay where
-    they are: the new run holds the delivery's facts and names the runs that
-    hold the rest.  Until it is committed, readers see the earlier run.  A
+    they are, as do the parts of the fundraiser tables that the delivery does
+    not change: the new run holds what is new and names the runs that hold the
+    rest.  Until it is committed, readers see the earlier run.  A
     delivery that is in the curated tables already is not merged again.
     Returns (table_name, row_count) of what was written.
     """
@@ -253,18 +295,23 @@ def merge_stage(spark: SparkSession, root: str, run_id: str, raw_run: str | None
     if raw_run in base.raw_runs:
         return spark.createDataFrame([], "table_name string, row_count bigint")
     places = _raw_tables(root, raw_run)
-    old = read_curated(spark, root, base.run_id)
-    order = spark.read.parquet(layout.table_location(root, CURATED, base.run_id, LINE_ORDER))
-    fundraisers = upsert.FundraiserTables(old["dim_fundraisers"], old["fundraiser_text"], order)
+    membership = spark.read.parquet(layout.table_location(root, CURATED, base.run_id, "event_membership"))
+    order = read_fundraisers(spark, root, base.fund_parts).line_order
+    winners = upsert.winning_lines(order, spark.read.parquet(places["raw_fundraisers"]))
+    changed = [r.part for r in winners.select(fund_part(len(base.fund_parts)).alias("part")).distinct().collect()]
+    # ``only`` an empty list reads no part at all.
+    touched = read_fundraisers(spark, root, base.fund_parts, only=changed)
     return _write_curated(
         spark,
         root,
         run_id,
         curate.fact_donations(spark.read.parquet(places["raw_donations"])),
-        upsert.merge_fundraisers(fundraisers, spark.read.parquet(places["raw_fundraisers"])),
-        upsert.merge_membership(old["event_membership"], read_raw_event_ids(spark, places["raw_event_ids"])),
+        upsert.with_winners(touched, winners),
+        upsert.merge_membership(membership, read_raw_event_ids(spark, places["raw_event_ids"])),
         parts=[*base.parts, run_id],
         raw_runs=[*base.raw_runs, raw_run],
+        fund_parts=base.fund_parts,
+        changed=changed,
     )
 
 
@@ -280,13 +327,15 @@ def count_donations_once(raw_donations: DataFrame, folder: str) -> DataFrame:
 
 
 def validation_stage(spark: SparkSession, root: str, run_id: str, curated_run: str | None = None) -> DataFrame:
-    """Compute and save the eleven quality counts over the newest committed curated run."""
+    """Compute and save the eleven quality counts over the newest committed curated run.
+
+    The facts are not scanned: the summaries of their parts are added up.
+    """
     prepare(spark)
-    curated_run = curated_run or layout.latest_run(spark, root, CURATED)
-    t = read_curated(spark, root, curated_run)
-    report = quality.validation_checks(
-        t["fact_donations"], t["dim_fundraisers"], t["fundraiser_text"], t["event_membership"]
-    )
+    run = layout.committed_run(spark, root, CURATED, curated_run or layout.latest_run(spark, root, CURATED))
+    t = read_curated(spark, root, run.run_id)
+    summary = read_parts(spark, root, run.parts, SUMMARY)
+    report = quality.summary_checks(summary, t["dim_fundraisers"], t["fundraiser_text"], t["event_membership"])
     out = layout.table_location(root, REPORTS, run_id, "validation_report")
     write_json_rows(report, out)
     layout.commit(spark, root, REPORTS, run_id)
@@ -314,13 +363,13 @@ def read_curated(spark: SparkSession, root: str, run_id: str | None = None) -> d
     re-deriving it from the raw exports.
     """
     run = layout.committed_run(spark, root, CURATED, run_id or layout.latest_run(spark, root, CURATED))
-    tables = {
-        name: spark.read.parquet(layout.table_location(root, CURATED, run.run_id, name))
-        for name in CURATED_TABLES
-        if name != "fact_donations"
+    fundraisers = read_fundraisers(spark, root, run.fund_parts)
+    return {
+        "fact_donations": read_parts(spark, root, run.parts),
+        "dim_fundraisers": fundraisers.dim,
+        "fundraiser_text": fundraisers.text,
+        "event_membership": spark.read.parquet(layout.table_location(root, CURATED, run.run_id, "event_membership")),
     }
-    facts = [read_facts(spark, layout.table_location(root, CURATED, part, "fact_donations")) for part in run.parts]
-    return {"fact_donations": reduce(DataFrame.unionByName, facts), **tables}
 
 
 def fundraiser_overview(spark: SparkSession, root: str) -> DataFrame:
@@ -329,9 +378,9 @@ def fundraiser_overview(spark: SparkSession, root: str) -> DataFrame:
     donations and events count its rows; kept_index, goal and length are those
     of the export line that its two fundraiser tables come from.
     """
-    run_id = layout.latest_run(spark, root, CURATED)
-    t = read_curated(spark, root, run_id)
-    order = spark.read.parquet(layout.table_location(root, CURATED, run_id, LINE_ORDER))
+    run = layout.committed_run(spark, root, CURATED, layout.latest_run(spark, root, CURATED))
+    t = read_curated(spark, root, run.run_id)
+    order = read_fundraisers(spark, root, run.fund_parts).line_order
 
     def rows(name: str, count: str) -> DataFrame:
         return t[name].where("fund_id IS NOT NULL").groupBy("fund_id").agg(F.count("*").alias(count))

@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.functions.event_records import listed_files
 from fundflow.operators import curate, events
+from fundflow.schemas import FUNDRAISER_COLUMNS, all_strings
 from fundflow.session import stored
 
 DIM_NAMES = ["date_created", "n_donors", "progress", "goal", "tag", "organizer_city", "city", "state"]
@@ -42,6 +43,12 @@ def build_fundraiser_tables(raw_fundraisers: DataFrame) -> FundraiserTables:
     return _split(stored(kept, "kept-fundraisers"))
 
 
+def empty_fundraiser_tables(spark: SparkSession) -> FundraiserTables:
+    """Tables without rows, for their schemas."""
+    none = spark.createDataFrame([], all_strings(FUNDRAISER_COLUMNS))
+    return _split(curate.keep_first(none, curate.dim_columns() + curate.text_columns()))
+
+
 def _split(kept: DataFrame) -> FundraiserTables:
     return FundraiserTables(
         dim=kept.select("fund_id", *DIM_NAMES),
@@ -50,30 +57,38 @@ def _split(kept: DataFrame) -> FundraiserTables:
     )
 
 
-def merge_fundraisers(existing: FundraiserTables, batch_lines: DataFrame) -> FundraiserTables:
-    """Merge later export lines: new ids are inserted; an id is replaced only when the batch line sorts first."""
+def winning_lines(line_order: DataFrame, batch_lines: DataFrame) -> DataFrame:
+    """The lines of a later batch that belong in the tables: first of a new id, or before the line now kept."""
     candidates = curate.keep_first(batch_lines, curate.dim_columns() + curate.text_columns())
-    old = existing.line_order.withColumnRenamed(curate.ORDER, "_old_order")
+    old = line_order.withColumnRenamed(curate.ORDER, "_old_order")
     winners = (
         candidates.join(old, "fund_id", "left")
         .where(F.col("_old_order").isNull() | (F.col(curate.ORDER) < F.col("_old_order")))
         .drop("_old_order")
     )
-    # Read three times below.
-    winners = stored(winners, "replaced-fundraisers")
-    won = _split(winners)
-    replaced = winners.select("fund_id")
+    # Read several times from here on.
+    return stored(winners, "replaced-fundraisers")
+
 
-    def keep_unreplaced(df: DataFrame) -> DataFrame:
-        return df.join(replaced, "fund_id", "left_anti")
+def with_winners(existing: FundraiserTables, winners: DataFrame) -> FundraiserTables:
+    """The tables with each winning line in place of the one kept before."""
+    won, replaced = _split(winners), winners.select("fund_id")
+
+    def replace(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.join(replaced, "fund_id", "left_anti").unionByName(new)
 
     return FundraiserTables(
-        dim=keep_unreplaced(existing.dim).unionByName(won.dim),
-        text=keep_unreplaced(existing.text).unionByName(won.text),
-        line_order=keep_unreplaced(existing.line_order).unionByName(won.line_order),
+        dim=replace(existing.dim, won.dim),
+        text=replace(existing.text, won.text),
+        line_order=replace(existing.line_order, won.line_order),
     )
 
 
+def merge_fundraisers(existing: FundraiserTables, batch_lines: DataFrame) -> FundraiserTables:
+    """Merge later export lines: new ids are inserted; an id is replaced only when the batch line sorts first."""
+    return with_winners(existing, winning_lines(existing.line_order, batch_lines))
+
+
 def merge_membership(existing: DataFrame, batch_ids: DataFrame) -> DataFrame:
     """Merge raw ids of later event files into a membership table; rows ordered by event_id, fund_id."""
     new = events.membership_links(batch_ids).select(

@@ -1,19 +1,19 @@
-"""Append donation export files to the fact table as they arrive.
+"""Append donation export files to the curated facts as they arrive.
 
 CSV files landing in a folder are read as a stream with the fixed 13-column
-all-string schema and the fact cleaning rules, and appended to the fact table
-with the Parquet file sink.  The query keeps no state; the checkpoint and the
-sink's commit log make every file's rows land exactly once across stops and
-restarts, and rows are only ever appended, never rewritten.
+all-string schema and the fact cleaning rules.  Every batch is committed as a
+part of the facts beside those of the curated runs, so its rows stay when the
+curated tables are merged or built again.  The checkpoint and the commit
+markers make every file's rows land exactly once across stops and restarts.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fundflow.operators.curate import fact_donations
+from fundflow.plans.facts import STREAMED, once_per_batch, write_part
 from fundflow.schemas import RAW_DONATIONS
 from fundflow.session import prepare
 from fundflow.sources.csv_exports import export_reader
@@ -25,64 +25,34 @@ from fundflow.sources.csv_exports import export_reader
 KEEP_EVERY_FILE = "36500d"
 
 
-def appended_path(fact_path: str) -> str:
-    """Where streamed rows of the fact table at ``fact_path`` lie.
-
-    The file sink keeps a log of its own files, and readers of a folder with
-    such a log see no other file.  So streamed rows get a folder beside the
-    table, and ``read_facts`` puts both together.
-    """
-    return f"{fact_path.rstrip('/')}_appended"
-
-
-def read_facts(spark: SparkSession, fact_path: str) -> DataFrame:
-    """All fact rows: those of the table at ``fact_path`` and those streamed to it, each once."""
-    found = []
-    for path in (fact_path, appended_path(fact_path)):
-        try:
-            found.append(spark.read.parquet(path))
-        except AnalysisException as error:
-            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
-    if not found:
-        raise FileNotFoundError(f"no fact table at {fact_path}")
-    return found[0] if len(found) == 1 else found[0].unionByName(found[1])
-
-
-def donation_stream(
+def raw_donation_stream(
     spark: SparkSession, folder: str, *, max_files_per_trigger: int | None = None, multi_line: bool = True
 ) -> DataFrame:
-    """Streaming fact rows of the donation CSV files arriving in ``folder``; all waiting files make one batch by default."""
+    """Streaming raw lines of the donation CSV files arriving in ``folder``; all waiting files make one batch by default."""
     reader = export_reader(spark.readStream, RAW_DONATIONS, "FAILFAST", multi_line).option("maxFileAge", KEEP_EVERY_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return fact_donations(reader.csv(folder))
+    return reader.csv(folder)
 
 
 def start_donation_append(
     spark: SparkSession,
     folder: str,
-    fact_path: str,
+    root: str,
     checkpoint: str,
     *,
-    available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     multi_line: bool = True,
 ) -> StreamingQuery:
-    """Start appending to the fact table at ``fact_path``; progress is kept at ``checkpoint``.
+    """Start appending to the facts under ``root``; progress is kept at ``checkpoint``.
 
-    Read the table with ``read_facts``.
+    All waiting files are read and the stream stops, unless it is given a
+    ``processing_time`` to go on with.  Files read here must not be delivered
+    to the raw stage as well.
     """
     prepare(spark)
-    writer = (
-        donation_stream(spark, folder, max_files_per_trigger=max_files_per_trigger, multi_line=multi_line)
-        .writeStream.format("parquet")
-        .option("compression", "zstd")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
-        availableNow=available_now
-    )
-    return writer.start(appended_path(fact_path))
+    lines = raw_donation_stream(spark, folder, max_files_per_trigger=max_files_per_trigger, multi_line=multi_line)
+    append = once_per_batch(root, STREAMED, checkpoint, lambda facts, run_id: write_part(facts, root, STREAMED, run_id))
+    writer = fact_donations(lines).writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
+    return (writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)).start()

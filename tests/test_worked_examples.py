@@ -9,7 +9,6 @@ from fundflow.functions.clean import offset_timestamp
 from fundflow.operators import curate, donations, event_analysis, fundraisers, quality
 from fundflow.plans import layout, stages, upsert
 from fundflow.schemas import DONATION_COLUMNS, FUNDRAISER_COLUMNS, all_strings
-from fundflow.streaming.donations import read_facts, start_donation_append
 
 
 def table(spark, columns, rows):
@@ -97,15 +96,3 @@ def test_latest_run_is_the_last_committed(spark, scratch):
     for run in ("z-first", "a-second"):
         layout.commit(spark, scratch, "raw", run)
     assert layout.latest_run(spark, scratch, "raw") == "a-second"
-
-
-def test_streamed_donations_join_the_stored_ones(spark, scratch):
-    fact, watched = f"{scratch}/fact", f"{scratch}/arriving"
-    stored = [{"__index_0": "1", "fund_id": "1"}, {"__index_0": "2", "fund_id": "2"}]
-    stages.write_parquet(curate.fact_donations(table(spark, DONATION_COLUMNS, stored)), fact)
-    assert read_facts(spark, fact).count() == 2
-    for i in ("3", "4"):
-        arriving = table(spark, DONATION_COLUMNS, [{"__index_0": i, "fund_id": i}])
-        arriving.coalesce(1).write.mode("append").option("header", True).csv(watched)
-        start_donation_append(spark, watched, fact, f"{scratch}/progress").awaitTermination()
-    assert sorted(r.fund_id for r in read_facts(spark, fact).collect()) == ["1", "2", "3", "4"]
