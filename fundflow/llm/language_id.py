@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import unicodedata
 import zlib
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.llm.texts import whole_text
+from fundflow.llm.texts import passage, whole_text
 from fundflow.llm.word_encoder import groups
 
 #: Characters of labelled text that each language's automaton holds, and the most taken from one document.
@@ -27,8 +26,6 @@ SAMPLE_CHARS = 40_000
 DOCUMENT_CHARS = 1_000
 #: Languages learned, those with most distinct labelled texts first.
 MAX_LANGUAGES = 500
-#: Distinct letters told apart; rarer ones share one symbol.
-MAX_LETTERS = 250
 #: A text is parsed in pieces of this length, each beginning a phrase, so that long texts parse side by side.
 PIECE = 1_024
 #: Characters parsed side by side.
@@ -43,8 +40,8 @@ def plain(text: str) -> str:
     return " ".join(letters.split())
 
 
-def suffix_automaton(codes: list[int], width: int) -> np.ndarray:
-    """Transitions (state x symbol) of the automaton of all substrings of ``codes``; 0 where none, state 0 the root."""
+def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
+    """Transitions by symbol from each state of the automaton of all substrings of ``codes``; state 0 is the root."""
     following: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for code in codes:
@@ -70,81 +67,100 @@ def suffix_automaton(codes: list[int], width: int) -> np.ndarray:
                     following[at][code] = clone
                     at = link[at]
         last = new
-    table = np.zeros((len(following), width), dtype=np.int64)
-    for state, steps in enumerate(following):
-        table[state, list(steps)] = list(steps.values())
-    return table
+    return following
+
+
+def interleaved(following: list[dict[int, int]], symbols: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The transitions in rows that overlap where others have gaps: base per state, and owner and target per place.
+
+    A state's transition by a symbol lies at its base plus the symbol, if the
+    state owns that place.  So only transitions that exist take room.
+    """
+    cells: dict[int, tuple[int, int]] = {}
+    base, place, fewest = np.zeros(len(following), dtype=np.int64), 0, 2
+    # States with many transitions come first; those with one fill the gaps from the beginning.
+    for state in sorted(range(len(following)), key=lambda s: -len(following[s])):
+        steps = following[state]
+        if len(steps) < fewest:
+            place, fewest = 0, 0
+        low = min(steps, default=0)
+        place = max(place, low) if len(steps) > 1 else place
+        while place in cells or place < low or any(place - low + c in cells for c in steps):
+            place += 1
+        base[state] = place - low
+        cells.update((place - low + c, (state, to)) for c, to in steps.items())
+    size = max(max(cells, default=0), int(base.max())) + symbols + 1
+    owner, target = np.full(size, -1, dtype=np.int64), np.zeros(size, dtype=np.int64)
+    if cells:
+        owner[list(cells)], target[list(cells)] = np.array(list(cells.values())).T
+    return base, owner, target
 
 
 @dataclass
 class CrossParser:
-    """Automata of several languages in one table, and the symbols they read.
+    """Automata of several languages side by side, and the symbols they read.
 
-    ``steps[state * width + symbol]`` holds the next state's row offset twice,
-    plus one where the match ends and a new phrase begins.
+    States and places are numbered over all languages; ``first`` holds the
+    state after a phrase's first symbol, for each language and symbol.
     """
 
     languages: list[str]
     letters: str
-    width: int
     pointer_bits: np.ndarray
-    roots: np.ndarray
-    steps: np.ndarray
+    first: np.ndarray
+    base: np.ndarray
+    owner: np.ndarray
+    target: np.ndarray
 
     @classmethod
     def learn(cls, samples: dict[str, str]) -> CrossParser:
         """Build the automata from plain text per language."""
-        letters = "".join(c for c, _ in Counter("".join(samples.values())).most_common() if c != " ")[:MAX_LETTERS]
+        letters = "".join(sorted(set("".join(samples.values())) - {" "}))
         symbol = {c: i + 2 for i, c in enumerate(letters)} | {" ": GAP}
-        width = len(letters) + 2
-        tables, roots, offset = [], [], 0
+        first, tables, states, places = [], [], 0, 0
         for text in samples.values():
-            to = suffix_automaton([symbol.get(c, OTHER) for c in text], width)
-            # A symbol that the sample lacks is a phrase of its own: after it, in the added last state, another begins.
-            first = np.where(to[0] == 0, len(to), to[0])
-            to = np.vstack([to, np.zeros((1, width), dtype=np.int64)])
-            restart = to == 0
-            rows = np.where(restart, first, to) * width + offset
-            restart[0] = False
-            tables.append(2 * rows + restart)
-            roots.append(offset)
-            offset += to.size
-        steps = np.concatenate([t.ravel() for t in tables]) if tables else np.zeros(0)
-        kind = np.int32 if 2 * offset < 2**31 else np.int64
+            following = suffix_automaton([symbol[c] for c in text])
+            # A symbol that the sample lacks is a phrase of its own: from the added last state, nothing goes on.
+            row = np.full(len(letters) + 2, len(following), dtype=np.int64)
+            row[list(following[0])] = list(following[0].values())
+            base, owner, target = interleaved([*following, {}], len(letters) + 2)
+            first.append(row + states)
+            tables.append((base + places, np.where(owner < 0, -1, owner + states), target + states))
+            states, places = states + len(base), places + len(owner)
+        base, owner, target = (np.concatenate([np.zeros(0, int), *(t[i] for t in tables)]).astype(np.int32) for i in range(3))
         bits = np.array([np.log2(max(len(t), 2)) for t in samples.values()])
-        return cls(list(samples), letters, width, bits, np.array(roots, dtype=kind), steps.astype(kind))
+        return cls(list(samples), letters, bits, np.array(first, dtype=np.int32).reshape(len(first), len(letters) + 2), base, owner, target)
 
-    def symbols(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Symbols of all texts, lower-cased, one after another, and where each text ends."""
+    def symbols(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Symbols of all texts, lower-cased, one after another, where each text ends, and its number of letters."""
         lowered = [t.lower() for t in texts]
         codes = np.frombuffer("".join(lowered).encode("utf-32-le", "replace"), dtype="<u4")
-        out = self._table()[np.minimum(codes, 0x10FFFF)]
+        table, is_letter = self._tables()
+        out = table[codes]
         ends = np.cumsum([len(t) for t in lowered])
+        letters = np.diff(np.concatenate([[0], np.cumsum(is_letter[codes])])[np.concatenate([[0], ends])])
         gap = out == GAP
         repeated = np.zeros(len(out), dtype=bool)
         repeated[1:] = gap[1:] & gap[:-1]
         kept = np.concatenate([[0], np.cumsum(~repeated)])
-        return out[~repeated], kept[ends]
+        return out[~repeated], kept[ends], letters
 
-    def _table(self) -> np.ndarray:
+    def _tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """The symbol of every character, and whether it is a letter and not only a mark."""
         if not hasattr(self, "_by_code"):
-            table = np.full(0x110000, GAP, dtype=np.uint8)
-            for code in range(0x80, 0x20000):
-                if unicodedata.category(chr(code))[0] in "LM":
-                    table[code] = OTHER
-            table[0x20000:0x32000] = OTHER
-            for i, letter in enumerate(self.letters):
-                table[ord(letter)] = i + 2
-            for code in range(ord("a"), ord("z") + 1):
-                table[code] = table[code] if table[code] != GAP else OTHER
-            self._by_code = table
+            table, is_letter = np.full(0x110000, GAP, dtype=np.int32), np.zeros(0x110000, dtype=bool)
+            for code in range(0x32400):
+                kind = unicodedata.category(chr(code))[0]
+                if kind in "LM":
+                    table[code], is_letter[code] = OTHER, kind == "L"
+            table[[ord(c) for c in self.letters]] = np.arange(len(self.letters)) + 2
+            self._by_code = table, is_letter
         return self._by_code
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases needed per text and language, and each text's number of letters."""
-        symbols, ends = self.symbols(texts)
+        symbols, ends, letters = self.symbols(texts)
         starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-        letters = np.concatenate([[0], np.cumsum(symbols != GAP)])
         pieces = -(-(ends - starts) // PIECE)
         owner = np.repeat(np.arange(len(texts)), pieces)
         first = np.repeat(starts - PIECE * np.concatenate([[0], np.cumsum(pieces)[:-1]]), pieces)
@@ -152,17 +168,20 @@ class CrossParser:
         size = np.minimum(PIECE, ends[owner] - begin)
         order = np.argsort(-size, kind="stable")
         begin, size, owner = begin[order], size[order], owner[order]
-        state = np.repeat(self.roots[:, None], len(owner), axis=1)
+        state = self.first[:, symbols[begin]] if len(begin) else self.first[:, :0]
         count = np.zeros(state.shape, dtype=np.int32)
-        for i in range(int(size[0]) if len(size) else 0):
+        for i in range(1, int(size[0]) if len(size) else 0):
             active = int(np.searchsorted(-size, -i, side="left"))
-            step = self.steps.take(state[:, :active] + symbols[begin[:active] + i])
-            count[:, :active] += step & 1
-            state[:, :active] = step >> 1
+            here = symbols[begin[:active] + i]
+            before = state[:, :active]
+            place = self.base.take(before) + here
+            ends_here = self.owner.take(place) != before
+            count[:, :active] += ends_here
+            state[:, :active] = np.where(ends_here, self.first[:, here], self.target.take(place))
         out = np.zeros((len(texts), len(self.languages)), dtype=np.int64)
         for k in range(len(self.languages)):
             out[:, k] = np.bincount(owner, weights=count[k] + 1, minlength=len(texts))
-        return out, letters[ends] - letters[starts]
+        return out, letters
 
 
 def labelled_samples(docs: DataFrame, sample_chars: int = SAMPLE_CHARS) -> dict[str, str]:
@@ -181,7 +200,7 @@ def labelled_samples(docs: DataFrame, sample_chars: int = SAMPLE_CHARS) -> dict[
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     chosen = labelled.join(share, "lang").where(draw < F.col("share"))
     found: dict[str, list[str]] = {}
-    for row in chosen.select("lang", F.substring("text", 1, DOCUMENT_CHARS).alias("text")).distinct().collect():
+    for row in chosen.select("lang", passage(F.col("text"), DOCUMENT_CHARS).alias("text")).distinct().collect():
         found.setdefault(row.lang, []).append(row.text)
     samples = {}
     for lang in sorted(found):

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.llm.texts import whole_text
+from fundflow.llm.texts import passage, whole_text
 from fundflow.llm.word_encoder import groups
 
 #: Learned vectors (a power of two), numbers in each, and lengths of the character n-grams.
@@ -143,7 +143,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROW
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     # Bounded by ``rows``, so it is sent to the documents rather than the documents to it.
     chosen = F.broadcast(usable.where(draw < share))
-    text = F.substring(F.coalesce("text", F.lit("")), 1, TRAINING_CHARS).alias("text")
+    text = passage(F.coalesce("text", F.lit("")), TRAINING_CHARS).alias("text")
     found = docs.select("doc_id", text).join(chosen, "doc_id").orderBy("doc_id", "text").collect()
     return [r.text for r in found], [r.quality for r in found]
 

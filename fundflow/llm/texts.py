@@ -17,3 +17,9 @@ def whole_text(docs: DataFrame) -> Column:
     """
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return F.coalesce("text", F.lit(""))
+
+
+def passage(text: Column, chars: int) -> Column:
+    """``chars`` characters of a text column from a place that a hash of the text picks; a shorter text as it is."""
+    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - chars, F.lit(0)) + 1) + 1
+    return F.substring(text, start.cast("int"), F.lit(chars))

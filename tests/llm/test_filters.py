@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
@@ -79,7 +80,7 @@ def test_cross_parsing_counts_longest_matches():
     samples = {lang: prose(300, lang)[:-1] for lang in ("de", "en")}
     parser = language_id.CrossParser.learn(samples)
     texts = [prose(n, lang, 9)[:-1] for n in (1, 5, 60) for lang in samples]
-    found, letters = parser.phrases([*texts, "", "123"])
+    found, letters = parser.phrases([*texts, "", "\u0301 123"])
     assert found[: len(texts)].tolist() == [[phrases_by_hand(t, s) for s in samples.values()] for t in texts]
     assert letters[-2:].tolist() == [0, 0]
 
@@ -94,6 +95,16 @@ def test_languages_are_told_apart(spark, odd_documents, no_documents):
     assert {r.lang_pred for r in language_id.identify_languages(labelled, no_documents).collect()} == {"und"}
 
 
+def test_automata_grow_with_the_samples_alone():
+    draw = random.Random(6)
+    # Made-up languages with thousands of letters each.
+    samples = {f"x{k}": "".join(chr(0x4E00 + 3_000 * k + int(draw.expovariate(0.002)) % 3_000) for _ in range(9_000)) for k in range(6)}
+    parser = language_id.CrossParser.learn(samples)
+    assert sum(x.nbytes for x in (parser.first, parser.base, parser.owner, parser.target)) < 4_000_000
+    texts = [text[500:560] + text[7_000:7_030] for text in samples.values()]
+    assert parser.phrases(texts)[0].argmin(axis=1).tolist() == list(range(6))
+
+
 def test_copies_do_not_crowd_out_a_language(spark):
     texts = [prose(60, "de", i) for i in range(40)]
     rows = [(text, "de") for text in texts + texts[:1] * 8_000]
