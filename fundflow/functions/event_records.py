@@ -81,20 +81,25 @@ def record_text(line: ColumnOrName) -> Column:
     return F.regexp_replace(_col(line), r"\r\z", "")
 
 
-def record_cells(record: ColumnOrName, strip: bool = True) -> Column:
-    """The cells of one CSV record: unquoted, inner quotes undoubled, then (by default) stripped."""
-    raw_cells = F.regexp_extract_all(F.concat(F.lit(","), _col(record)), F.lit(CELL), 1)
+def raw_cells(record: ColumnOrName) -> Column:
+    """The cells of one CSV record as they are written, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(record)), F.lit(CELL), 1)
+
 
-    def unquote(cell: Column) -> Column:
-        inner = F.regexp_extract(cell, QUOTED_CELL, 1)
-        rest = F.regexp_extract(cell, QUOTED_CELL, 2)
-        return F.when(
-            cell.rlike(QUOTED_CELL), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
-        ).otherwise(cell)
+def unquoted(cell: Column) -> Column:
+    """The text of a cell: without its quotes, inner quotes undoubled."""
+    inner = F.regexp_extract(cell, QUOTED_CELL, 1)
+    rest = F.regexp_extract(cell, QUOTED_CELL, 2)
+    return F.when(
+        cell.rlike(QUOTED_CELL), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+    ).otherwise(cell)
 
+
+def record_cells(record: ColumnOrName, strip: bool = True) -> Column:
+    """The cells of one CSV record: unquoted, inner quotes undoubled, then (by default) stripped."""
     if not strip:
-        return F.transform(raw_cells, unquote)
-    return F.transform(raw_cells, lambda cell: F.regexp_replace(unquote(cell), STRIP_EDGES, ""))
+        return F.transform(raw_cells(record), unquoted)
+    return F.transform(raw_cells(record), lambda cell: F.regexp_replace(unquoted(cell), STRIP_EDGES, ""))
 
 
 def last_nonblank_cell(record: ColumnOrName) -> Column:

@@ -23,13 +23,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fundflow.operators import curate, deliveries, events, quality
+from fundflow.operators import curate, deliveries, events, history, quality
+from fundflow.operators.shareable_text import shareable_fundraiser_text
 from fundflow.plans import layout, upsert
 from fundflow.plans.facts import SUMMARY, read_parts, write_part
 from fundflow.schemas import CURATED_TABLES, DONATION_COLUMNS, FUNDRAISER_COLUMNS
 from fundflow.session import prepare, stored
 from fundflow.sources import manifest
 from fundflow.sources.csv_exports import read_export, read_export_with_quarantine
+from fundflow.sources.delivered_files import read_delivered_files
 from fundflow.sources.event_files import list_folder, read_event_records
 
 RAW = "raw"
@@ -118,6 +120,20 @@ def ingest_export(
     return write_parquet(rows, target)
 
 
+def delivered_files_stage(spark: SparkSession, name: str, folder: str, root: str, run_id: str) -> DataFrame:
+    """Load export files with differing headers by column name, as a committed run of stage ``raw_<name>``.
+
+    Files whose header does not fit are listed in the table
+    ``<name>_set_aside``.  Returns the rows loaded, each with its file_name.
+    """
+    prepare(spark)
+    rows, set_aside = read_delivered_files(spark, folder, EXPORT_COLUMNS[name])
+    write_parquet(rows, layout.table_location(root, RAW, run_id, name))
+    write_parquet(set_aside, layout.table_location(root, RAW, run_id, f"{name}_set_aside"))
+    layout.commit(spark, root, f"{RAW}_{name}", run_id)
+    return read_export_run(spark, name, root)
+
+
 def export_stage(spark: SparkSession, name: str, csv_path: str, root: str, run_id: str, *, multi_line: bool = True) -> DataFrame:
     """Copy one export alone, with its row-count log, as a committed run of stage ``raw_<name>``; returns its rows.
 
@@ -326,6 +342,22 @@ def count_donations_once(raw_donations: DataFrame, folder: str) -> DataFrame:
     return raw_donations.sparkSession.read.parquet(f"{folder}/donations")
 
 
+def write_history(raw_fundraisers: DataFrame, folder: str) -> DataFrame:
+    """Write every version of each fundraiser to ``folder``/versions and the lines without a place to ``folder``/unnumbered.
+
+    Returns the versions as written.
+    """
+    write_parquet(history.fundraiser_versions(raw_fundraisers), f"{folder}/versions")
+    write_parquet(history.unnumbered_lines(raw_fundraisers), f"{folder}/unnumbered")
+    return raw_fundraisers.sparkSession.read.parquet(f"{folder}/versions")
+
+
+def share_text(text: DataFrame, path: str) -> DataFrame:
+    """Write a copy of the fundraiser text table that can be shared to ``path``; returns it as written."""
+    write_parquet(shareable_fundraiser_text(text), path)
+    return text.sparkSession.read.parquet(path)
+
+
 def validation_stage(spark: SparkSession, root: str, run_id: str, curated_run: str | None = None) -> DataFrame:
     """Compute and save the eleven quality counts over the newest committed curated run.
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from fundflow.functions.event_records import event_id_from_file_name
 from fundflow.operators import curate, deliveries, donations, event_analysis, events, fundraisers, quality
+from fundflow.operators.comparison_funds import ambiguous_funds, comparison_funds
+from fundflow.operators.shared_donors import funds_with_shared_donors as shared_donors
 from fundflow.plans import stages
 from fundflow.session import new_work_folder, prepare, stored
 from fundflow.sources.tables import read_table
@@ -368,3 +370,25 @@ def export_header_check(spark: SparkSession, folder: str) -> DataFrame:
 def donations_counted_once(spark: SparkSession, folder: str) -> DataFrame:
     """One row per real donation; the lines passed over are written to a review table beside it."""
     return stages.count_donations_once(Inputs(spark, folder).raw_donations, new_work_folder(spark, "counted-once"))
+
+
+def fundraiser_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every exported version of each fundraiser, written beside the lines that have no place in it."""
+    return stages.write_history(Inputs(spark, folder).raw_fundraisers, new_work_folder(spark, "fundraiser-history"))
+
+
+def funds_with_shared_donors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten fundraisers whose donors overlap most with those of each fundraiser."""
+    return shared_donors(Inputs(spark, folder).fact)
+
+
+def event_comparison_funds(spark: SparkSession, folder: str) -> DataFrame:
+    """The most similar fundraiser outside the event for each event member whose attributes are certain."""
+    i = Inputs(spark, folder)
+    certain = i.dim.join(ambiguous_funds(i.raw_fundraisers), "fund_id", "left_anti")
+    return comparison_funds(events.membership_links(events.raw_event_fund_ids(i.event_lines)), certain)
+
+
+def shareable_fundraiser_text(spark: SparkSession, folder: str) -> DataFrame:
+    """A copy of titles and stories without links, addresses and organizers' names, written as a table of its own."""
+    return stages.share_text(Inputs(spark, folder).text, new_work_folder(spark, "shareable-text"))
