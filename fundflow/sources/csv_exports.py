@@ -50,16 +50,16 @@ def _cells(record: Column, schema: T.StructType, mode: str) -> Column:
     return F.from_csv(record, ", ".join(f"`{name}` string" for name in schema.names), options)
 
 
-def export_records(spark: SparkSession, path: str) -> DataFrame:
+def export_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The data records of export files, as ``read_csv_records`` finds them; record_no does not count the header."""
     found = read_csv_records(spark, path).withColumn("record", record_text("record"))
     return found.where("record_no > 1 AND record != ''").withColumn("record_no", F.col("record_no") - 1)
 
 
 def read_export(
-    spark: SparkSession, path: str, columns: list[str], *, multi_line: bool = True
+    spark: SparkSession, path: str | list[str], columns: list[str], *, multi_line: bool = True
 ) -> DataFrame:
-    """Read an export file or folder with the fixed all-string schema; an unparseable record fails the read."""
+    """Read an export file or folder, or several, with the fixed all-string schema; an unparseable record fails the read."""
     schema = all_strings(columns)
     if not multi_line:
         return export_reader(spark.read, schema, "FAILFAST", False).csv(path)

@@ -197,7 +197,7 @@ class _Joined:
         return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in RECORDS.split(", ")])
 
 
-def read_csv_records(spark: SparkSession, path: str, name_pattern: str | None = None) -> DataFrame:
+def read_csv_records(spark: SparkSession, path: str | list[str], name_pattern: str | None = None) -> DataFrame:
     """Every record of the CSV files at ``path``, headers and blank lines included.
 
     Columns: path (a URI), record_no (from 1 in each file), byte_start and
@@ -234,7 +234,7 @@ def read_csv_records(spark: SparkSession, path: str, name_pattern: str | None =
     return found.where("whole").drop("whole").withColumn("record", F.col("record").cast("string")).unionByName(over_splits)
 
 
-def _read(spark: SparkSession, path: str, name_pattern: str | None) -> DataFrame:
+def _read(spark: SparkSession, path: str | list[str], name_pattern: str | None) -> DataFrame:
     reader = spark.read.option("lineSep", "\n")
     if name_pattern:
         reader = reader.option("pathGlobFilter", name_pattern)
