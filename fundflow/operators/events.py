@@ -69,8 +69,9 @@ def event_records(lines: DataFrame, loose: bool = False) -> DataFrame:
     line_no = F.col("line_no") if has_numbers else F.lit(None).cast("bigint")
     candidate = last_nonblank_cell(record_text("line"))
     accepted = is_loose_event_file if loose else is_strict_event_file
+    # Taken out of an array, the cell is looked for once; else it would be for each use below and in later filters.
     records = lines.where(accepted("source_file")).select(
-        "source_file", line_no.alias("line_no"), first.alias("first_line"), candidate.alias("candidate")
+        "source_file", line_no.alias("line_no"), first.alias("first_line"), F.explode(F.array(candidate)).alias("candidate")
     )
     cand = F.col("candidate")
     fund_id = list_id(cand)

@@ -17,7 +17,7 @@ from fundflow.sources.csv_records import read_csv_records
 
 def file_name(path: Column) -> Column:
     """The last segment of a plain path (as in the ``path`` column of binary file scans)."""
-    return F.regexp_extract(path, r"([^/]*)\z", 1)
+    return F.substring_index(path, "/", -1)
 
 
 def decoded_file_name(uri: Column) -> Column:

@@ -73,3 +73,12 @@ def test_file_names_with_spaces_and_signs(spark, scratch):
     assert got == [("all_50%_fund_ids", "6"), ("all_San Juan+Co_fund_ids.csv", "5")]
     names = {r.file_name for r in list_folder(spark, folder).collect()}
     assert names == {"all_San Juan+Co_fund_ids.csv", "all_50%_fund_ids"}
+
+
+def test_the_last_cell_of_a_record_is_looked_for_once(spark):
+    from fundflow.operators.events import raw_event_fund_ids
+
+    lines = spark.createDataFrame([("all_A_fund_ids", 1, "x,5")], "source_file string, line_no long, line string")
+    ids = raw_event_fund_ids(lines)
+    assert [tuple(r) for r in ids.collect()] == [("all_A_fund_ids", "5")]
+    assert ids._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
