@@ -186,6 +186,8 @@ def raw_stage(
 LINE_ORDER = "fundraiser_line_order"
 #: Fundraisers in each part of their tables.  A merge rewrites only the parts that it changes.
 PART_FUNDS = 250_000
+#: Shares of a part that different tasks can write.
+PART_SLICES = 16
 
 
 def fund_part(parts: int) -> Column:
@@ -228,13 +230,15 @@ def _write_curated(
     """
     place = {name: layout.table_location(root, CURATED, run_id, name) for name in [*CURATED_TABLES, LINE_ORDER]}
     write_part(facts, root, CURATED, run_id)
+    # Parts hold much text, so several tasks write each.
+    part_slice = F.pmod(F.crc32("fund_id"), F.lit(PART_SLICES))
     counts = [("fact_donations", spark.read.parquet(place["fact_donations"]).count())]
     for name, df in (
         ("dim_fundraisers", fundraisers.dim),
         ("fundraiser_text", fundraisers.text),
         (LINE_ORDER, fundraisers.line_order),
     ):
-        dealt = df.withColumn("part", fund_part(len(fund_parts))).repartition(max(len(changed), 1), "part")
+        dealt = df.withColumn("part", fund_part(len(fund_parts))).repartition("part", part_slice)
         counts.append((name, write_parquet(dealt, place[name], partition_by=["part"])))
     counts.append(("event_membership", write_parquet(membership, place["event_membership"])))
     filled = {r.part for r in fundraisers.line_order.select(fund_part(len(fund_parts)).alias("part")).distinct().collect()}

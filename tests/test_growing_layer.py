@@ -134,3 +134,17 @@ def test_a_large_arriving_file_is_read_by_many_tasks(spark, scratch):
         assert len(facts.inputFiles()) > 1
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_part_of_the_fundraisers_is_written_by_many_tasks(spark, scratch):
+    root, run = f"{scratch}/out", layout.new_run_id()
+    deliver(spark, root, "r1", [], [{"__index_0": str(i), "fund_id": str(i)} for i in range(10, 90)])
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, False)
+    try:
+        stages.curated_stage_from_raw_run(spark, root, run)
+    finally:
+        spark.conf.unset(setting)
+    text = spark.read.parquet(f"{layout.table_location(root, stages.CURATED, run, 'fundraiser_text')}/part=0")
+    assert text.count() == 80
+    assert len(text.inputFiles()) > 1
