@@ -53,6 +53,16 @@ def test_shared_donors_by_definition(spark, paired_funds):
     assert rows(funds_with_shared_donors(fact, 3, paired_funds)) == sorted(expected, key=repr)
 
 
+def test_many_pairs_of_funds_are_dealt_to_many_tasks(spark, capsys):
+    gifts = [(str(f), f"d{d}") for f in range(12) for d in range(6) if (f + d) % 3]
+    fact = spark.createDataFrame(gifts, "fund_id string, profile_url string")
+    found = funds_with_shared_donors(fact, 3, task_pairs=10)
+    found.explain()
+    # Six donors of eight fundraisers each make 336 pairs.
+    assert "hashpartitioning(fund_id" in (plan := capsys.readouterr().out) and ", 34), REPARTITION_BY_NUM" in plan
+    assert rows(found) == rows(funds_with_shared_donors(fact, 3))
+
+
 def test_comparison_funds_by_definition(spark):
     rng = random.Random(8)
     first = dt.date(2020, 1, 1)
