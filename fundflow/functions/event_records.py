@@ -90,9 +90,14 @@ def unquoted(cell: Column) -> Column:
     """The text of a cell: without its quotes, inner quotes undoubled."""
     inner = F.regexp_extract(cell, QUOTED_CELL, 1)
     rest = F.regexp_extract(cell, QUOTED_CELL, 2)
-    return F.when(
-        cell.rlike(QUOTED_CELL), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
-    ).otherwise(cell)
+    # Most cells have no quotes but those around them, and need no pattern.
+    plain = cell.startswith('"') & (F.locate('"', cell, 2) == F.length(cell))
+    return (
+        F.when(~cell.startswith('"'), cell)
+        .when(plain, F.substring(cell, F.lit(2), F.length(cell) - 2))
+        .when(cell.rlike(QUOTED_CELL), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest))
+        .otherwise(cell)
+    )
 
 
 def record_cells(record: ColumnOrName, strip: bool = True) -> Column:

@@ -244,8 +244,9 @@ def _read(spark: SparkSession, path: str, name_pattern: str | None) -> DataFrame
         F.col("_metadata.file_size").alias("file_size"),
         F.col("value").cast("binary").alias("line"),
     )
-    places = lines.mapInArrow(_survey, SURVEY).groupBy("path").applyInPandas(_chain, PLACES)
-    # Most files are a single split, which begins where it must.
+    # Most files are a single split, which begins where it must; there may be very many of them.
+    splits = lines.mapInArrow(_survey, SURVEY).where("block > 0 OR bytes < file_size")
+    places = splits.groupBy("path").applyInPandas(_chain, PLACES)
     known = {(r.path, r.block): r for r in places.where("block > 0 OR marked").collect()}
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fundflow.functions.event_records import raw_cells, record_text, unquoted
 from fundflow.operators.deliveries import header_names
+from fundflow.session import stored
 from fundflow.sources.csv_records import read_csv_records
 from fundflow.sources.event_files import decoded_file_name, list_folder
 
@@ -36,6 +37,8 @@ def read_delivered_files(spark: SparkSession, folder: str, columns: list[str]) -
         F.transform(F.filter(times, lambda t: t["n"] == 0), lambda t: t["name"]).alias("missing"),
         F.transform(F.filter(times, lambda t: t["n"] > 1), lambda t: t["name"]).alias("repeated"),
     )
+    # A stored table is seen to be small, one row per file, and sent to the records.
+    judged = stored(judged, "judged-files")
     fits = (F.size("missing") == 0) & (F.size("repeated") == 0)
 
     text = record_text("record")

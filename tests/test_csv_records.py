@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from fundflow.sources import csv_records
 from fundflow.sources.csv_exports import read_export, read_export_with_quarantine, record_positions
 from fundflow.sources.csv_records import read_csv_records
 
@@ -95,3 +96,16 @@ def test_positions_of_records(spark, scratch):
         file.write(EXPORT)
     rows = sorted(tuple(r) for r in record_positions(spark, scratch, ["__index_0", "a", "b"], ["__index_0", "b"]).collect())
     assert rows == [(5, 11, 2, 2, "1", None), (16, 15, 4, 1, "2", None), (32, 11, 6, 1, "3", "z")]
+
+
+def test_files_of_one_split_are_not_chained(spark, scratch, monkeypatch):
+    def fail(splits):
+        raise AssertionError("a file of one split was chained")
+
+    monkeypatch.setattr(csv_records, "_chain", fail)
+    os.makedirs(f"{scratch}/small")
+    for i, end in enumerate(["\n", ""]):
+        with open(f"{scratch}/small/{i}.csv", "w") as file:
+            file.write(f'a,b\n{i},"x\ny"{end}')
+    found = csv_records.read_csv_records(spark, f"{scratch}/small")
+    assert sorted((r.record_no, r.record) for r in found.collect()) == [(1, "a,b"), (1, "a,b"), (2, '0,"x\ny"'), (2, '1,"x\ny"')]
