@@ -1,7 +1,8 @@
 """Append donation export files to the curated facts as they arrive.
 
-CSV files landing in a folder are read as a stream with the fixed 13-column
-all-string schema and the fact cleaning rules.  Every batch is committed as a
+The stream only finds the files landing in a folder.  Each batch of them is
+read like any export, by many tasks however large a file is, with the fixed
+13-column all-string schema and the fact cleaning rules, and committed as a
 part of the facts beside those of the curated runs, so its rows stay when the
 curated tables are merged or built again.  The checkpoint and the commit
 markers make every file's rows land exactly once across stops and restarts.
@@ -9,30 +10,38 @@ markers make every file's rows land exactly once across stops and restarts.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fundflow.operators.curate import fact_donations
 from fundflow.plans.facts import STREAMED, once_per_batch, write_part
-from fundflow.schemas import RAW_DONATIONS
+from fundflow.schemas import DONATION_COLUMNS, RAW_DONATIONS
 from fundflow.session import prepare
-from fundflow.sources.csv_exports import export_reader
+from fundflow.sources.csv_exports import read_export
 
 # Spark's file source skips files older than maxFileAge (relative to the
 # newest file seen) after its first batch; a file that arrives with an old
 # modification time must still be read, so the age limit is effectively off.
 # The source then remembers every file name it has read: one entry per file.
 KEEP_EVERY_FILE = "36500d"
+FILES = "path string, modificationTime timestamp, length long, content binary"
+
+
+def arriving_files(spark: SparkSession, folder: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming ``path`` of the files arriving in ``folder``; their content is not read."""
+    limit = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+    reader = spark.readStream.format("binaryFile").schema(FILES).options(maxFileAge=KEEP_EVERY_FILE, **limit)
+    return reader.load(folder).select("path")
 
 
-def raw_donation_stream(
-    spark: SparkSession, folder: str, *, max_files_per_trigger: int | None = None, multi_line: bool = True
-) -> DataFrame:
-    """Streaming raw lines of the donation CSV files arriving in ``folder``; all waiting files make one batch by default."""
-    reader = export_reader(spark.readStream, RAW_DONATIONS, "FAILFAST", multi_line).option("maxFileAge", KEEP_EVERY_FILE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(folder)
+def arrived_lines(files: DataFrame, *, multi_line: bool = True) -> DataFrame:
+    """The raw lines of one batch of ``arriving_files``, read by many tasks however large a file is."""
+    # A path is read as a pattern, in which these characters are special.
+    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", f.path) for f in files.collect()]
+    spark = files.sparkSession
+    return read_export(spark, paths, DONATION_COLUMNS, multi_line=multi_line) if paths else spark.createDataFrame([], RAW_DONATIONS)
 
 
 def start_donation_append(
@@ -52,7 +61,11 @@ def start_donation_append(
     to the raw stage as well.
     """
     prepare(spark)
-    lines = raw_donation_stream(spark, folder, max_files_per_trigger=max_files_per_trigger, multi_line=multi_line)
-    append = once_per_batch(root, STREAMED, checkpoint, lambda facts, run_id: write_part(facts, root, STREAMED, run_id))
-    writer = fact_donations(lines).writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
+
+    def write(files: DataFrame, run_id: str) -> None:
+        write_part(fact_donations(arrived_lines(files, multi_line=multi_line)), root, STREAMED, run_id)
+
+    files = arriving_files(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    append = once_per_batch(root, STREAMED, checkpoint, write)
+    writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
     return (writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)).start()

@@ -9,7 +9,7 @@ import pytest
 from fundflow.plans import layout, stages
 from fundflow.plans.facts import STREAMED
 from fundflow.schemas import DONATION_COLUMNS, FUNDRAISER_COLUMNS
-from fundflow.streaming.donations import start_donation_append
+from fundflow.streaming.donations import arrived_lines, start_donation_append
 from fundflow.streaming.event_totals import read_event_totals, start_event_totals
 
 
@@ -118,6 +118,30 @@ def test_event_totals_count_repeated_lines_once(spark, scratch):
     assert found == {("A", "USD", 2, 1, 5.0), ("A", None, 1, 1, 2.5), ("B", "USD", 1, 1, 5.0), ("B", None, 1, 1, 2.5)}
 
 
+def test_lines_that_another_stream_reads_again_count_once(spark, scratch):
+    members = spark.createDataFrame([("A", "1")], "event_id string, fund_id string")
+    # Equal but for a cell that is quoted and empty in one and missing in the other.
+    arrive(f"{scratch}/arriving", "a [1].csv", [line("1", "1"), line("1", "1"), line("1", "1") + '""'])
+    for progress in ("first", "second"):
+        start_event_totals(spark, f"{scratch}/arriving", members, f"{scratch}/out", f"{scratch}/{progress}").awaitTermination()
+    assert [tuple(r)[:5] for r in read_event_totals(spark, f"{scratch}/out").collect()] == [("A", "USD", 2, 2, 10.0)]
+
+
+def test_a_large_arriving_file_is_read_by_many_tasks(spark, scratch):
+    # Made-up names with a line break inside.
+    lines = [line(str(i), str(i)) for i in range(2000)]
+    lines = [",".join([*cells[:6], '"A\nB"', *cells[7:]]) for cells in (x.split(",") for x in lines)]
+    arrive(f"{scratch}/arriving", "a [1].csv", lines)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        found = arrived_lines(spark.read.format("binaryFile").load(f"{scratch}/arriving").select("path"))
+        assert found.where("name = 'A\nB'").count() == found.select("fund_id").distinct().count() == 2000
+        assert len(found.inputFiles()) > 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_a_part_of_the_fundraisers_is_written_by_many_tasks(spark, scratch):
     root, run = f"{scratch}/out", layout.new_run_id()
     deliver(spark, root, "r1", [], [{"__index_0": str(i), "fund_id": str(i)} for i in range(10, 90)])
